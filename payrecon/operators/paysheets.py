@@ -13,12 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrecon.functions.parsing import clean_currency
-from payrecon.sources.paysheets import (
-    DEFAULT_MAX_COLUMNS,
-    DEFAULT_PREAMBLE_RECORDS,
-    csv_cells,
-    split_records,
-)
+from payrecon.sources.paysheets import DEFAULT_PREAMBLE_RECORDS, csv_cells, split_records
 
 INVOICE_HEADER = "INVOICE NO."
 AMOUNT_HEADER = "AMOUNT PAID"
@@ -28,13 +23,12 @@ class PaysheetHeaderError(ValueError):
     """A paysheet file lacks a header the reconciliation needs."""
 
 
-def header_problems(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECORDS,
-                    max_columns: int = DEFAULT_MAX_COLUMNS) -> DataFrame:
+def header_problems(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECORDS) -> DataFrame:
     """Files whose header lacks ``INVOICE NO.`` or ``AMOUNT PAID``.
 
     ``missing`` lists the missing names in that order, comma separated.
     """
-    heads = _header_positions(files, preamble, max_columns)
+    heads = _header_positions(files, preamble)
     missing = F.concat_ws(
         ", ",
         F.when(F.col("invoice_pos") == 0, F.lit(INVOICE_HEADER)),
@@ -54,10 +48,10 @@ def validate_headers(problems: DataFrame, sample: int = 20) -> None:
         raise PaysheetHeaderError(f"Paysheet files without the needed headers: {listed}")
 
 
-def _header_positions(files: DataFrame, preamble: int, max_columns: int) -> DataFrame:
+def _header_positions(files: DataFrame, preamble: int) -> DataFrame:
     records = split_records(F.col("content"))
     header = F.get(records, preamble)
-    cells = F.when(header.isNotNull(), csv_cells(header, max_columns))
+    cells = F.when(header.isNotNull(), csv_cells(header))
     return files.select(
         "file_name",
         F.coalesce(F.array_position(cells, INVOICE_HEADER), F.lit(0)).cast("int").alias("invoice_pos"),
@@ -65,8 +59,7 @@ def _header_positions(files: DataFrame, preamble: int, max_columns: int) -> Data
     )
 
 
-def data_records(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECORDS,
-                 max_columns: int = DEFAULT_MAX_COLUMNS) -> DataFrame:
+def data_records(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECORDS) -> DataFrame:
     """Every data record of every file with its raw invoice and amount cells.
 
     Columns: ``file_name``, ``record`` (1 for the first data record),
@@ -75,7 +68,7 @@ def data_records(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECORDS,
     """
     records = split_records(F.col("content"))
     header = F.get(records, preamble)
-    head_cells = F.when(header.isNotNull(), csv_cells(header, max_columns))
+    head_cells = F.when(header.isNotNull(), csv_cells(header))
     per_file = files.select(
         "file_name",
         F.slice(records, preamble + 2, F.greatest(F.size(records) - preamble - 1, F.lit(0))).alias("data"),
@@ -86,7 +79,7 @@ def data_records(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECORDS,
         "file_name", "invoice_pos", "amount_pos",
         F.posexplode("data").alias("pos", "text"),
     )
-    cells = csv_cells(F.col("text"), max_columns)
+    cells = csv_cells(F.col("text"))
     return exploded.select(
         "file_name",
         (F.col("pos") + 1).cast("int").alias("record"),
@@ -149,8 +142,7 @@ def invoice_totals(file_totals: DataFrame) -> DataFrame:
     )
 
 
-def checked_file_totals(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECORDS,
-                        max_columns: int = DEFAULT_MAX_COLUMNS) -> DataFrame:
+def checked_file_totals(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECORDS) -> DataFrame:
     """Per-file invoice totals and header problems from one reading of the files.
 
     Rows with a NULL ``missing`` are totals as in :func:`file_invoice_totals`;
@@ -160,7 +152,7 @@ def checked_file_totals(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECOR
     """
     records = split_records(F.col("content"))
     header = F.get(records, preamble)
-    head_cells = F.when(header.isNotNull(), csv_cells(header, max_columns))
+    head_cells = F.when(header.isNotNull(), csv_cells(header))
     per_file = files.select(
         "file_name",
         F.slice(records, preamble + 2, F.greatest(F.size(records) - preamble - 1, F.lit(0))).alias("data"),
@@ -178,7 +170,7 @@ def checked_file_totals(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECOR
         F.explode_outer("data").alias("text"),
     )
     ok = F.col("missing").isNull()
-    cells = csv_cells(F.col("text"), max_columns)
+    cells = csv_cells(F.col("text"))
     recs = flagged.select(
         "file_name",
         "missing",

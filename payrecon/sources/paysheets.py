@@ -21,13 +21,12 @@ RECORD_PATTERN = r'(?!\z)((?:"[^"]*+"|[^"\r\n]++)*+)(?:\r?\n|\z)'
 # A byte-order mark at the very start of a file.
 BOM_PATTERN = "\\A\ufeff"
 
-# CSV options: fields split on commas, a double quote quotes, a doubled
-# double quote escapes; an unquoted empty cell is NULL while a quoted empty
-# cell stays empty text (the NUL character never occurs in a paysheet).
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "PERMISSIVE"}
+# One cell of a CSV record and the comma or end that closes it: a quoted
+# cell may hold commas, line breaks and doubled quotes; a cell that is not
+# quoted runs to the next comma.  Java regex syntax.
+CELL_PATTERN = r'(?!\z)("(?:[^"]|"")*+"|[^,]*+)(?:,|\z)'
 
 DEFAULT_PREAMBLE_RECORDS = 3
-DEFAULT_MAX_COLUMNS = 32
 
 
 class PaysheetFolderError(RuntimeError):
@@ -75,15 +74,21 @@ def paysheet_files_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def csv_cells(record: Column, max_columns: int = DEFAULT_MAX_COLUMNS) -> Column:
-    """The cells of one CSV record as an array of ``max_columns`` strings.
+def csv_cells(record: Column) -> Column:
+    """The cells of one CSV record as an array of strings.
 
-    Missing trailing cells are NULL; cells beyond ``max_columns`` are dropped.
+    An unquoted empty cell is NULL; a quoted cell loses its quotes and its
+    doubled quotes become single ones, so a quoted empty cell is empty text.
+    Cells past the end of a record read as NULL (``get`` beyond the array).
     """
-    names = [f"c{i}" for i in range(max_columns)]
-    schema = ", ".join(f"{n} STRING" for n in names)
-    parsed = F.from_csv(record, schema, CSV_OPTIONS)
-    return F.array(*[parsed[n] for n in names])
+    raw = F.regexp_extract_all(record, F.lit(CELL_PATTERN), 1)
+
+    def unquote(cell: Column) -> Column:
+        quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
+        inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell == F.lit(""), F.lit(None).cast("string")).when(quoted, inner).otherwise(cell)
+
+    return F.transform(raw, unquote)
 
 
 def split_records(content: Column) -> Column:

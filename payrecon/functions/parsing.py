@@ -61,32 +61,34 @@ def lenient_double(col) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
+def _clock_parts(c: Column) -> tuple[Column, Column]:
+    # Taken by position from text the pattern accepted (``h:mm AM`` or
+    # ``hh:mm AM``), which is much cheaper than extracting regex groups;
+    # only evaluated on accepted text, so the casts cannot fail.
+    hour = F.substring_index(c, ":", 1).cast("int") % 12
+    minute = F.substring(c, -5, 2).cast("int")
+    pm = F.upper(F.substring(c, -2, 2)) == F.lit("PM")
+    return hour + F.when(pm, F.lit(12)).otherwise(F.lit(0)), minute
+
+
 def clock_minutes(col) -> Column:
     """Minutes after midnight of a 12-hour clock time, NULL when malformed."""
     c = as_column(col)
-    ok = c.rlike(CLOCK_PATTERN)
-    hour = F.regexp_extract(c, CLOCK_PATTERN, 1).try_cast("int") % 12
-    minute = F.regexp_extract(c, CLOCK_PATTERN, 2).try_cast("int")
-    pm = F.upper(F.regexp_extract(c, CLOCK_PATTERN, 3)) == F.lit("PM")
-    hour24 = hour + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    return F.when(ok, hour24 * 60 + minute)
-
-
-def minutes_to_clock(minutes) -> Column:
-    """A minute-of-day number as a timestamp without zone on 1970-01-01."""
-    m = as_column(minutes)
-    return F.when(
-        m.isNotNull(),
-        F.make_timestamp_ntz(
-            F.lit(1970), F.lit(1), F.lit(1),
-            F.floor(m / 60).cast("int"), (m % 60).cast("int"), F.lit(0),
-        ),
-    )
+    hour, minute = _clock_parts(c)
+    return F.when(c.rlike(CLOCK_PATTERN), hour * 60 + minute)
 
 
 def parse_clock_time(col) -> Column:
-    """Parse ``08:30 PM``-style text into a time on 1970-01-01 (NTZ)."""
-    return minutes_to_clock(clock_minutes(col))
+    """Parse ``08:30 PM``-style text into a time on 1970-01-01 (NTZ).
+
+    Hour 1-12 with an optional leading zero, a colon, a two-digit minute,
+    one space and AM or PM in any case; 12 AM is midnight.  Anything else,
+    padded or 24-hour text included, is NULL.
+    """
+    c = as_column(col)
+    hour, minute = _clock_parts(c)
+    stamp = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), hour, minute, F.lit(0))
+    return F.when(c.rlike(CLOCK_PATTERN), stamp)
 
 
 def clock_of(ts) -> Column:

@@ -41,9 +41,7 @@ def read_paysheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = folder.rstrip("/")
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(root)
+        spark.read.text(root, wholetext=True, recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
     )
     return _relative_names(files, root)

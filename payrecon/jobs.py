@@ -348,3 +348,19 @@ def parse_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.parse_failure_counts(inputs.bookings, inputs.financials, inputs.jobs,
                                         (BOOKINGS, FINANCIALS, JOBS))
 
+
+
+# --- Added reports -------------------------------------------------------------
+
+
+def repeated_paysheet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Paysheet files whose content equals another file's, with the first copy."""
+    path = f"{folder.rstrip('/')}/paysheet_files.parquet"
+    return quality.repeated_paysheet_files(spark.read.parquet(path))
+
+
+def job_pay_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reconciled job row with its invoice's paid total and the gaps to it."""
+    inputs = _inputs(spark, folder)
+    rows = reconciliation.job_rows(inputs.priced(), inputs.clean_financials, inputs.clean_jobs)
+    return reconciliation.job_pay_differences(rows, sheets.invoice_totals(_checked_totals(inputs)))

@@ -122,7 +122,7 @@ def join_tables(
 ) -> DataFrame:
     """Equi-join on one key with a fixed column layout.
 
-    ``how`` is ``inner``, ``left_semi`` or ``left_anti``.  For an inner join
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  For an inner or left join
     the result has the left columns in order, then the right columns except
     its key, a clashing name taking ``suffix``.  NULL keys never match; empty
     strings match each other.  ``hot`` lists keys to salt (see

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payrecon.operators.cleaning import clean_bookings, clean_financials, clean_jobs
 from payrecon.operators.joins import NO_HOT_KEYS, HotKeys, SkewPolicy, find_hot_keys
 from payrecon.operators.pricing import price_bookings
-from payrecon.sources.paysheets import paysheet_files_table, read_paysheet_folder
+from payrecon.sources.paysheets import paysheet_files_table, read_paysheet_folder, spread_files
 from payrecon.sources.staging import (
     BOOKINGS,
     FINANCIALS,
@@ -65,9 +65,10 @@ class Inputs:
     @cached_property
     def paysheet_files(self) -> DataFrame:
         if self.paysheet_folder is not None:
-            return read_paysheet_folder(self.spark, self.paysheet_folder)
+            return spread_files(read_paysheet_folder(self.spark, self.paysheet_folder))
         if isinstance(self.source, ParquetStaging):
-            return paysheet_files_table(self.spark, self.source.path(PAYSHEET_FILES)).select("file_name", "content")
+            table = paysheet_files_table(self.spark, self.source.path(PAYSHEET_FILES))
+            return spread_files(table.select("file_name", "content"))
         raise ValueError("paysheet_folder is required when staging tables come from a database")
 
     @cached_property

@@ -195,3 +195,25 @@ def unpriced_bookings(bookings: DataFrame, financials: DataFrame, hot_jobs: HotK
     no_rates = join_tables(numbered, financials.select("job_number"), "job_number",
                            how="left_anti", hot=hot_jobs).withColumn("reason", F.lit("no financials"))
     return no_number.unionByName(no_rates)
+
+
+def repeated_paysheet_files(files: DataFrame) -> DataFrame:
+    """Paysheet files whose whole content equals another file's.
+
+    A file sent twice under a new name doubles its invoices' rows in the
+    summary.  One row per such file: ``file_name``, ``received_at``,
+    ``first_copy`` (the earliest received file with that content, ties by
+    name) and ``copies`` (files with that content).  Contents are compared
+    by SHA-256; each group is reduced to one row map-side and joined back,
+    so a content shared by many files never gathers in one task's memory.
+    """
+    hashed = files.select("file_name", "received_at", F.sha2(F.col("content"), 256).alias("__content"))
+    groups = (
+        hashed.groupBy("__content")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min_by(F.col("file_name"), F.struct("received_at", "file_name")).alias("first_copy"),
+        )
+        .where(F.col("copies") > 1)
+    )
+    return hashed.join(groups, "__content").select("file_name", "received_at", "first_copy", "copies")

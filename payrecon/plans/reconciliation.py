@@ -127,3 +127,24 @@ def paysheet_invoices_without_job(file_totals: DataFrame, jobs: DataFrame) -> Da
     """Per-file invoice totals whose invoice matches no reconciled job row."""
     return join_tables(file_totals.select("file_name", "invoice_number", "stocktake_totals"),
                        jobs.select("invoice_number"), "invoice_number", how="left_anti")
+
+
+def job_pay_differences(jobs: DataFrame, invoice_totals: DataFrame) -> DataFrame:
+    """Each reconciled job row with its invoice's paid total and the gaps.
+
+    ``invoice_totals`` holds one row per invoice (``files`` and ``paid``
+    across all paysheet files).  Adds ``paid_files`` and ``invoice_paid``
+    (NULL when no paysheet carries the invoice), ``computed_minus_recorded``
+    (``updates_totals - updates_amount``) and ``computed_minus_paid``
+    (``updates_totals - invoice_paid``).  Jobs sharing an invoice each see
+    the invoice's whole paid total, as in the summary.
+    """
+    paid = invoice_totals.select(
+        "invoice_number", F.col("files").alias("paid_files"), F.col("paid").alias("invoice_paid")
+    )
+    joined = join_tables(jobs.select(*JOB_ROW_COLUMNS), paid, "invoice_number", how="left")
+    return joined.select(
+        *JOB_ROW_COLUMNS, "paid_files", "invoice_paid",
+        (F.col("updates_totals") - F.col("updates_amount")).alias("computed_minus_recorded"),
+        (F.col("updates_totals") - F.col("invoice_paid")).alias("computed_minus_paid"),
+    )

@@ -405,6 +405,21 @@ def _parse_failures() -> str:
 
 PARSE_FAILURE_COUNTS_SQL = _parse_failures()
 
+REPEATED_PAYSHEET_FILES_SQL = """
+WITH hashed AS (SELECT file_name, received_at, sha256(content) AS h FROM paysheet_files),
+groups AS (
+  SELECT h, count(*) AS copies, arg_min(file_name, (received_at, file_name)) AS first_copy
+  FROM hashed GROUP BY h HAVING count(*) > 1
+)
+SELECT file_name, received_at, first_copy, copies FROM hashed JOIN groups USING (h)"""
+
+JOB_PAY_DIFFERENCES_SQL = f"""WITH {JOB_ROWS_CTE},{PAYSHEET_RECORDS_CTE},
+paid AS (SELECT invoice_number, count(*) AS paid_files, sum(stocktake_totals) AS invoice_paid
+         FROM file_totals GROUP BY invoice_number)
+SELECT r.*, p.paid_files, p.invoice_paid, r.updates_totals - r.updates_amount AS computed_minus_recorded,
+  r.updates_totals - p.invoice_paid AS computed_minus_paid
+FROM job_rows r LEFT JOIN paid p ON r.invoice_number = p.invoice_number"""
+
 # Query name -> SQL stating its rows.  Streams are stated by the batch
 # result they must end with.
 QUERY_SQL: dict[str, str] = {
@@ -444,6 +459,8 @@ QUERY_SQL: dict[str, str] = {
     "duration_sources": DURATION_SOURCES_SQL,
     "shift_clock_hours": SHIFT_CLOCK_HOURS_SQL,
     "parse_failure_counts": PARSE_FAILURE_COUNTS_SQL,
+    "repeated_paysheet_files": REPEATED_PAYSHEET_FILES_SQL,
+    "job_pay_differences": JOB_PAY_DIFFERENCES_SQL,
     "bookings_stream_pricing": PRICED_BOOKINGS_SQL,
     "job_totals_stream": JOB_PAY_TOTALS_SQL,
     "paysheet_stream_totals": PAYSHEET_FILE_TOTALS_SQL,

@@ -93,3 +93,19 @@ def split_records(content: Column) -> Column:
     """The records of a file's text, byte-order mark removed."""
     text = F.regexp_replace(content, BOM_PATTERN, "")
     return F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1)
+
+
+def spread_files(files: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread paysheet files over the cluster's cores when the scan gives too few tasks.
+
+    A file is the unit of parsing work and may explode into thousands of
+    records, while a Parquet row group or a packed text split can hold many
+    files, so a small table can land in one task.  Only then are the files
+    hashed by name over ``parallelism`` tasks (the default parallelism);
+    a scan that already has enough partitions is left alone, so large inputs
+    pay no extra shuffle.
+    """
+    target = parallelism or files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= target:
+        return files
+    return files.repartition(target, "file_name")

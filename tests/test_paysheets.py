@@ -124,3 +124,17 @@ def test_stream_reader_sees_the_same_files(spark, tmp_path):
     stream = read_paysheet_stream(spark, str(folder))
     assert stream.isStreaming
     assert stream.columns == ["file_name", "content"]
+
+
+def test_repeated_files_point_at_first_copy(spark):
+    import datetime as dt
+
+    from payrecon.plans.quality import repeated_paysheet_files
+
+    t = dt.datetime(2025, 5, 1)
+    df = spark.createDataFrame(
+        [("a.csv", t, FILE_A), ("a_again.csv", t + dt.timedelta(days=40), FILE_A), ("b.csv", t, FILE_B)],
+        "file_name string, received_at timestamp_ntz, content string",
+    )
+    got = rows_of(repeated_paysheet_files(df), "file_name", "first_copy", "copies")
+    assert got == [("a.csv", "a.csv", 2), ("a_again.csv", "a.csv", 2)]

@@ -20,6 +20,7 @@ from payrecon.sources.staging import (
     ParquetStaging,
     StagingSource,
     read_staging_table,
+    spread_narrow_scan,
 )
 
 
@@ -48,7 +49,7 @@ class Inputs:
 
     @cached_property
     def bookings(self) -> DataFrame:
-        return self.table(BOOKINGS)
+        return spread_narrow_scan(self.table(BOOKINGS))
 
     @cached_property
     def financials(self) -> DataFrame:

@@ -109,3 +109,19 @@ def read_staging_table(spark: SparkSession, table: str, source: StagingSource |
     except Exception as exc:
         raise StagingReadError(f"Reading staging table {table} failed: {exc}") from exc
     return df
+
+
+def spread_narrow_scan(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a table over the cluster's cores when its scan gives too few tasks.
+
+    A Parquet file is split by row groups, so a small fact table stored as
+    one file can arrive in a couple of partitions and leave most cores idle
+    through cleaning and pricing.  Only then are the rows dealt round-robin
+    over ``parallelism`` tasks (the default parallelism); a scan that
+    already has enough partitions, as any large table has, is returned
+    unchanged and pays no shuffle.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

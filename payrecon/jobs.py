@@ -148,7 +148,9 @@ def booking_detail(spark: SparkSession, folder: str, output: str | None = None,
     """Priced bookings of known workers on jobs inside the window, with job totals."""
     inputs = _inputs(spark, folder)
     priced = inputs.priced()
-    rows = reconciliation.job_rows(priced, inputs.clean_financials, inputs.clean_jobs)
+    # Job rows are small and feed a join whose strategy depends on their size,
+    # so they are computed once and kept in the shared folder.
+    rows = materialize(reconciliation.job_rows(priced, inputs.clean_financials, inputs.clean_jobs))
     detail = reconciliation.booking_detail(priced, inputs.workers, rows, start, end,
                                            inputs.hot_workers, inputs.hot_jobs)
     if output is None:

@@ -11,13 +11,16 @@ Two concerns live here:
 * **Skew.**  One job (or one worker) may hold a large share of all bookings.
   A sort-merge join sends every row of a key to one task, so such a key
   would stall the stage.  :func:`find_hot_keys` spots keys above a row budget
-  with one partially aggregated count over the key column, and
-  :func:`join_tables` then spreads each hot key's left rows over several
-  splits with a deterministic salt, replicating only the few matching right
-  rows per split.  The hot-key list is bounded by ``max_keys``, so the small
-  table carrying it is safe to broadcast.  Identical copies of one row are
-  split by the input partition they come from; Spark's adaptive skew-join
-  splitting covers what remains.
+  with one partially aggregated count over the key column.  When there are
+  hot keys, :func:`join_tables` first checks the right side: if it holds at
+  most ``broadcast_rows`` rows (counted with a bounded ``limit``), it is
+  broadcast and the big side is never shuffled, so skew cannot matter.
+  Otherwise each hot key's left rows are spread over several splits with a
+  salt, and only the few matching right rows are replicated per split.  The
+  hot-key list is bounded by ``max_keys``, so the small table carrying it is
+  safe to broadcast.  Identical copies of one row are split by the input
+  partition they come from; Spark's adaptive skew-join splitting covers
+  what remains.
 """
 
 from __future__ import annotations
@@ -47,10 +50,13 @@ class SkewPolicy:
     splits.  ``max_keys`` bounds how many hot keys are tracked, which bounds
     the size of the broadcast hot-key table.  Keys beyond the bound hold
     fewer rows than every tracked key and are left to adaptive execution.
+    A right side of at most ``broadcast_rows`` rows is broadcast instead of
+    salting.
     """
 
     split_rows: int = 2_000_000
     max_keys: int = 1_000
+    broadcast_rows: int = 500_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +64,7 @@ class HotKeys:
     """Hot values of one join key and the number of splits for each."""
 
     splits: dict = field(default_factory=dict)
+    broadcast_rows: int = SkewPolicy.broadcast_rows
 
     def __bool__(self) -> bool:
         return bool(self.splits)
@@ -85,7 +92,13 @@ def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy | None = SkewPolic
         .limit(policy.max_keys)
         .collect()
     )
-    return HotKeys({r[_HOT_KEY]: int(math.ceil(r["count"] / policy.split_rows)) for r in rows})
+    splits = {r[_HOT_KEY]: int(math.ceil(r["count"] / policy.split_rows)) for r in rows}
+    return HotKeys(splits, policy.broadcast_rows)
+
+
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """Whether ``df`` holds at most ``rows`` rows; reads no more than ``rows + 1``."""
+    return df.limit(rows + 1).count() <= rows
 
 
 def _hot_table(df: DataFrame, hot: HotKeys, key_type: T.DataType) -> DataFrame:
@@ -138,7 +151,9 @@ def join_tables(
     if how in ("left_semi", "left_anti"):
         r = r.select(_RIGHT_KEY).distinct()
 
-    if hot:
+    if hot and has_at_most(r, hot.broadcast_rows):
+        joined = left.join(F.broadcast(r), left[left_on] == r[_RIGHT_KEY], how)
+    elif hot:
         l_salted = _salt_left(left, left_on, hot)
         r_salted = _salt_right(r, _RIGHT_KEY, hot)
         cond = (l_salted[left_on] == r_salted[_RIGHT_KEY]) & (l_salted[_SALT] == r_salted[_SALT])

@@ -78,16 +78,9 @@ def _validated_priced(inputs: Inputs) -> DataFrame:
 def _checked_totals(inputs: Inputs) -> DataFrame:
     """Per-file invoice totals, after checking every file's header.
 
-    The header check is its own small scan (one record per file), so no
-    shared folder is needed; :func:`run_reconciliation` instead keeps the
-    checked totals in the checkpoint folder and reads the files once.
+    Totals and header problems come from one reading of the files; the
+    small result is kept in the shared folder, checked, then used.
     """
-    files = inputs.paysheet_files
-    sheets.validate_headers(sheets.header_problems(files))
-    return sheets.file_invoice_totals(sheets.payments(sheets.data_records(files)))
-
-
-def _checked_totals_once(inputs: Inputs) -> DataFrame:
     checked = materialize(sheets.checked_file_totals(inputs.paysheet_files))
     sheets.validate_headers(checked.where(F.col("missing").isNotNull()).select("file_name", "missing"))
     return checked.where(F.col("missing").isNull()).select("file_name", "invoice_number", "stocktake_totals")
@@ -180,7 +173,7 @@ def run_reconciliation(inputs: Inputs, output: str, start: dt.date = SEASON_STAR
     spark = inputs.spark
     out = output.rstrip("/")
     validate_domains(staging_domain_violations(inputs.bookings, inputs.financials))
-    totals = _checked_totals_once(inputs)
+    totals = _checked_totals(inputs)
     financials = materialize(inputs.clean_financials)
     priced = inputs.priced_with(financials)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrecon.functions.parsing import clean_currency
-from payrecon.sources.paysheets import DEFAULT_PREAMBLE_RECORDS, csv_cells, split_records
+from payrecon.sources.paysheets import DEFAULT_PREAMBLE_RECORDS, csv_cells, header_record, split_records
 
 INVOICE_HEADER = "INVOICE NO."
 AMOUNT_HEADER = "AMOUNT PAID"
@@ -49,9 +49,7 @@ def validate_headers(problems: DataFrame, sample: int = 20) -> None:
 
 
 def _header_positions(files: DataFrame, preamble: int) -> DataFrame:
-    records = split_records(F.col("content"))
-    header = F.get(records, preamble)
-    cells = F.when(header.isNotNull(), csv_cells(header))
+    cells = csv_cells(header_record(F.col("content"), preamble))
     return files.select(
         "file_name",
         F.coalesce(F.array_position(cells, INVOICE_HEADER), F.lit(0)).cast("int").alias("invoice_pos"),

@@ -89,6 +89,17 @@ def csv_cells(record: Column) -> Column:
     return F.transform(raw, unquote)
 
 
+def header_record(content: Column, preamble: int = DEFAULT_PREAMBLE_RECORDS) -> Column:
+    """The record after the preamble, read from the start of the file only.
+
+    Empty text when the file has fewer records; the rest of the file is
+    never scanned, so checking headers costs little even for large files.
+    """
+    one = r'(?:"[^"]*+"|[^"\r\n]++)*+(?:\r?\n|\z)'
+    pattern = r"\A(?:" + one + "){" + str(preamble) + r'}(?!\z)((?:"[^"]*+"|[^"\r\n]++)*+)'
+    return F.regexp_extract(F.regexp_replace(content, BOM_PATTERN, ""), pattern, 1)
+
+
 def split_records(content: Column) -> Column:
     """The records of a file's text, byte-order mark removed."""
     text = F.regexp_replace(content, BOM_PATTERN, "")

@@ -37,9 +37,22 @@ def copy_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
 
 
+def row_digest(df: DataFrame):
+    """A SHA-256 digest of a row's whole content, NULLs told apart from values.
+
+    The JSON form names every non-NULL field, so two rows share a digest
+    only if they agree on every column.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def repeated_rows(table_name: str, df: DataFrame) -> DataFrame:
-    """One row: contents occurring more than once, and rows beyond the first copy."""
-    counts = copy_counts(df)
+    """One row: contents occurring more than once, and rows beyond the first copy.
+
+    Rows are grouped by their digest, so the shuffle carries 32 bytes and a
+    count per distinct content instead of whole rows with long free text.
+    """
+    counts = df.groupBy(row_digest(df).alias("__digest")).agg(F.count(F.lit(1)).alias("__copies"))
     return counts.agg(
         F.count(F.when(F.col("__copies") > 1, F.lit(1))).alias("repeated"),
         F.coalesce(F.sum(F.col("__copies") - 1), F.lit(0)).cast("bigint").alias("extra_copies"),

@@ -54,14 +54,21 @@ def worker_month_pay(priced: DataFrame, clean_jobs: DataFrame, hot_jobs: HotKeys
     """Per worker and month of the job date: bookings and pay.
 
     Every jobs row of the booking's job is paired in, so repeated jobs rows
-    multiply; the month of a NULL date is NULL.
+    multiply; the month of a NULL date is NULL.  Bookings are first reduced
+    to one row per worker and job (map-side), so the join moves one row per
+    pair instead of one per booking; pairing that row with each jobs row
+    gives the same counts and sums as pairing every booking.
     """
-    jobs = clean_jobs.select("job_number", "date_of_job")
-    dated = join_tables(priced.select("job_number", "student_number", "amount_paid"), jobs, "job_number", hot=hot_jobs)
-    return dated.groupBy("student_number", month_of().alias("month")).agg(
+    per_job = priced.groupBy("student_number", "job_number").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.sum("amount_paid").alias("pay"),
     )
+    jobs = clean_jobs.select("job_number", "date_of_job")
+    dated = join_tables(per_job, jobs, "job_number", hot=hot_jobs)
+    return dated.groupBy("student_number", month_of().alias("month")).agg(
+        F.sum("bookings").alias("bookings"),
+        F.sum("pay").alias("pay"),
+    )
 
 
 def job_role_breakdown(priced: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Sources and sinks: staging tables, paysheet files, Parquet outputs."""
 
 from payrecon.sources.paysheets import (
-    PaysheetFolderError,
     paysheet_files_table,
     read_paysheet_folder,
     read_paysheet_stream,
@@ -30,7 +29,6 @@ __all__ = [
     "WORKERS",
     "JdbcStaging",
     "ParquetStaging",
-    "PaysheetFolderError",
     "StagingReadError",
     "StagingSource",
     "checkpoint_folder",

@@ -11,6 +11,8 @@ whichever task holds them, and never pass through the driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +31,11 @@ CELL_PATTERN = r'(?!\z)("(?:[^"]|"")*+"|[^,]*+)(?:,|\z)'
 DEFAULT_PREAMBLE_RECORDS = 3
 
 
-class PaysheetFolderError(RuntimeError):
-    """The paysheet folder holds no file to read."""
-
-
 def read_paysheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder`` as ``(file_name, content)``.
 
     ``file_name`` is the path relative to ``folder``.  Spark skips hidden
-    files and names starting with ``_`` or ``.``; an empty folder is an error.
+    files and names starting with ``_`` or ``.``; an empty folder gives no rows.
     """
     root = folder.rstrip("/")
     files = (
@@ -59,11 +57,25 @@ def read_paysheet_stream(spark: SparkSession, folder: str, max_files_per_trigger
     return _relative_names(files, root)
 
 
+def _root_prefix(root: str) -> str:
+    # The text that starts every file path under ``root`` as Spark reports it:
+    # local folders come back as ``file:/abs/path``, other stores keep their URI.
+    if root.startswith("file://"):
+        return root[len("file://"):]
+    if root.startswith("file:"):
+        return root[len("file:"):]
+    if "://" in root:
+        return root
+    return os.path.abspath(root)
+
+
 def _relative_names(files: DataFrame, root: str) -> DataFrame:
-    # Paths come back as URIs (file:/..., s3a://...); keep what follows the root folder.
-    leaf = root.rsplit("/", 1)[-1]
-    marker = f"/{leaf}/"
-    name = F.substring_index(F.col("path"), marker, -1)
+    prefix = _root_prefix(root).rstrip("/") + "/"
+    path = F.col("path")
+    at = F.locate(prefix, path)
+    name = F.when(at > 0, path.substr(at + F.lit(len(prefix)), F.length(path))).otherwise(
+        F.substring_index(path, "/", -1)
+    )
     return files.select(name.alias("file_name"), "content")
 
 

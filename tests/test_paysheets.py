@@ -107,7 +107,7 @@ def test_header_check_names_missing_columns(spark):
 
 
 def test_folder_read_keeps_relative_names_and_exact_content(spark, tmp_path):
-    folder = tmp_path / "paysheets"
+    folder = tmp_path / "paysheets" / "paysheets"  # a folder named like its parent
     (folder / "2025-04").mkdir(parents=True)
     (folder / "2025-04" / "sheet_1.csv").write_bytes(FILE_A.encode("utf-8"))
     (folder / "sheet_2.csv").write_bytes(FILE_B.encode("utf-8"))

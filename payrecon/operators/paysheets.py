@@ -132,6 +132,16 @@ def file_invoice_totals(kept_payments: DataFrame) -> DataFrame:
     )
 
 
+def union_file_totals(*totals: DataFrame) -> DataFrame:
+    """Stack per-file invoice totals computed separately (UNION ALL, no re-aggregation)."""
+    if not totals:
+        raise ValueError("No paysheet totals to combine")
+    out = totals[0]
+    for part in totals[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def invoice_totals(file_totals: DataFrame) -> DataFrame:
     """Each invoice across all files: how many files hold it and their sum."""
     return file_totals.groupBy("invoice_number").agg(

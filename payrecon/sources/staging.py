@@ -50,6 +50,8 @@ class ParquetStaging(StagingSource):
 class JdbcStaging(StagingSource):
     """Staging tables in a database reachable over JDBC.
 
+    ``schema_overrides`` maps a table to ``{column: Spark SQL type}`` for
+    columns whose database type should not be taken as is.
     ``partition_columns`` names, per table, a numeric, date or timestamp
     column used to split the read into ``num_partitions`` range slices; its
     bounds are looked up with one small ``min``/``max`` query.  Tables
@@ -62,16 +64,21 @@ class JdbcStaging(StagingSource):
     properties: Mapping[str, str] = field(default_factory=dict)
     partition_columns: Mapping[str, str] = field(default_factory=dict)
     predicates: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    schema_overrides: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     num_partitions: int = 64
     fetch_size: int = 10_000
 
-    def _props(self) -> dict[str, str]:
+    def _props(self, table: str) -> dict[str, str]:
         props = {"fetchsize": str(self.fetch_size)}
         props.update(self.properties)
+        overrides = self.schema_overrides.get(table)
+        if overrides:
+            # Spark's JDBC reader types the named columns as given and infers the rest.
+            props["customSchema"] = ", ".join(f"{c} {t}" for c, t in overrides.items())
         return props
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        props = self._props()
+        props = self._props(table)
         column = self.partition_columns.get(table)
         if column is not None:
             bounds = spark.read.jdbc(
@@ -96,6 +103,18 @@ class JdbcStaging(StagingSource):
         return spark.read.jdbc(self.url, table, properties=props)
 
 
+def with_schema_overrides(df: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
+    """Cast the named columns to the given Spark SQL types; other columns stay as read.
+
+    Casts use ``try_cast``, so a value that does not fit becomes NULL
+    rather than failing the whole read.
+    """
+    missing = sorted(set(overrides) - set(df.columns))
+    if missing:
+        raise ValueError(f"Schema overrides name unknown columns: {', '.join(missing)}")
+    return df.withColumns({c: df[c].try_cast(t) for c, t in overrides.items()})
+
+
 def read_staging_table(spark: SparkSession, table: str, source: StagingSource | str) -> DataFrame:
     """Read one whole staging table as stored.
 

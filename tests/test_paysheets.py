@@ -138,3 +138,13 @@ def test_repeated_files_point_at_first_copy(spark):
     )
     got = rows_of(repeated_paysheet_files(df), "file_name", "first_copy", "copies")
     assert got == [("a.csv", "a.csv", 2), ("a_again.csv", "a.csv", 2)]
+
+
+def test_totals_of_separate_batches_stack_without_merging(spark, files):
+    from payrecon.operators.paysheets import union_file_totals
+
+    a = file_invoice_totals(payments(data_records(files.where(F.col("file_name") == "a.csv"))))
+    b = file_invoice_totals(payments(data_records(files.where(F.col("file_name") == "b.csv"))))
+    whole = file_invoice_totals(payments(data_records(files)))
+    cols = ("file_name", "invoice_number", "stocktake_totals")
+    assert rows_of(union_file_totals(a, b), *cols) == rows_of(whole, *cols)

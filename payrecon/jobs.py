@@ -71,7 +71,7 @@ def clean_jobs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _validated_priced(inputs: Inputs) -> DataFrame:
-    validate_domains(staging_domain_violations(inputs.bookings, inputs.financials))
+    validate_domains(staging_domain_violations(inputs.stored_bookings, inputs.financials))
     return inputs.priced()
 
 
@@ -172,7 +172,7 @@ def run_reconciliation(inputs: Inputs, output: str, start: dt.date = SEASON_STAR
     """
     spark = inputs.spark
     out = output.rstrip("/")
-    validate_domains(staging_domain_violations(inputs.bookings, inputs.financials))
+    validate_domains(staging_domain_violations(inputs.stored_bookings, inputs.financials))
     totals = _checked_totals(inputs)
     financials = materialize(inputs.clean_financials)
     priced = inputs.priced_with(financials)
@@ -297,7 +297,7 @@ def unknown_worker_bookings(spark: SparkSession, folder: str) -> DataFrame:
 def enum_domain_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Values outside the closed label domains, with their row counts."""
     inputs = _inputs(spark, folder)
-    return staging_domain_violations(inputs.bookings, inputs.financials)
+    return staging_domain_violations(inputs.stored_bookings, inputs.financials)
 
 
 def unpriced_bookings(spark: SparkSession, folder: str) -> DataFrame:

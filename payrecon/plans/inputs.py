@@ -47,9 +47,19 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_staging_table(self.spark, name, self.source)
 
+    @cached_property
+    def stored_bookings(self) -> DataFrame:
+        """Bookings as scanned, for passes that only count a few columns.
+
+        Such passes are aggregated map-side in whatever tasks the scan gives,
+        so spreading the rows first would only add a shuffle.
+        """
+        return self.table(BOOKINGS)
+
     @cached_property
     def bookings(self) -> DataFrame:
-        return spread_narrow_scan(self.table(BOOKINGS))
+        """Bookings spread over the cores, for the row-by-row parsing work."""
+        return spread_narrow_scan(self.stored_bookings)
 
     @cached_property
     def financials(self) -> DataFrame:
@@ -87,12 +97,12 @@ class Inputs:
     @cached_property
     def hot_jobs(self) -> HotKeys:
         """Job numbers holding more bookings than one task should join."""
-        return find_hot_keys(self.bookings, "job_number", self.skew) if self.skew else NO_HOT_KEYS
+        return find_hot_keys(self.stored_bookings, "job_number", self.skew) if self.skew else NO_HOT_KEYS
 
     @cached_property
     def hot_workers(self) -> HotKeys:
         """Worker numbers holding more bookings than one task should join."""
-        return find_hot_keys(self.bookings, "student_number", self.skew) if self.skew else NO_HOT_KEYS
+        return find_hot_keys(self.stored_bookings, "student_number", self.skew) if self.skew else NO_HOT_KEYS
 
     def priced(self) -> DataFrame:
         """Bookings priced against their job's rate card."""

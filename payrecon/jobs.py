@@ -359,3 +359,9 @@ def job_pay_differences(spark: SparkSession, folder: str) -> DataFrame:
     inputs = _inputs(spark, folder)
     rows = reconciliation.job_rows(inputs.priced(), inputs.clean_financials, inputs.clean_jobs)
     return reconciliation.job_pay_differences(rows, sheets.invoice_totals(_checked_totals(inputs)))
+
+
+def late_bookings(spark: SparkSession, folder: str, days: int = reports.DEFAULT_LATE_DAYS) -> DataFrame:
+    """Per job and month, bookings that reached staging more than ``days`` days after the job."""
+    inputs = _inputs(spark, folder)
+    return reports.late_bookings(inputs.priced(), inputs.clean_jobs, days)

@@ -290,6 +290,17 @@ SELECT p.student_number, date_trunc('month', j.date_of_job)::DATE AS month, coun
 FROM priced p JOIN clean_jobs j ON p.job_number = j.job_number
 GROUP BY 1, 2"""
 
+LATE_BOOKINGS_SQL = f"""WITH {PRICED_CTE},{CLEAN_JOBS_CTE},
+paired AS (
+  SELECT p.job_number, j.date_of_job, p.amount_paid, CAST(p.loaded_at AS DATE) - j.date_of_job AS delay
+  FROM priced p JOIN clean_jobs j ON p.job_number = j.job_number
+  WHERE j.date_of_job IS NOT NULL)
+SELECT job_number, date_trunc('month', date_of_job)::DATE AS month, count(*) AS bookings,
+  count(*) FILTER (WHERE delay > 14) AS late_bookings,
+  sum(amount_paid) FILTER (WHERE delay > 14) AS late_pay,
+  max(delay) FILTER (WHERE delay > 14) AS max_days_late
+FROM paired GROUP BY 1, 2 HAVING count(*) FILTER (WHERE delay > 14) > 0"""
+
 JOB_ROLE_BREAKDOWN_SQL = f"""WITH {PRICED_CTE}
 SELECT job_number, job_position, count(*) AS bookings, sum({_zero('duration')}) AS hours,
   sum(amount_paid) AS pay
@@ -446,6 +457,7 @@ QUERY_SQL: dict[str, str] = {
     "worker_pay_totals": WORKER_PAY_TOTALS_SQL,
     "top_workers_by_pay": TOP_WORKERS_BY_PAY_SQL,
     "worker_month_pay": WORKER_MONTH_PAY_SQL,
+    "late_bookings": LATE_BOOKINGS_SQL,
     "job_role_breakdown": JOB_ROLE_BREAKDOWN_SQL,
     "monthly_job_pay": MONTHLY_JOB_PAY_SQL,
     "status_pay_totals": STATUS_PAY_TOTALS_SQL,

@@ -115,3 +115,38 @@ def unknown_worker_bookings(priced: DataFrame, workers: DataFrame, hot_workers:
     """Priced bookings whose worker number matches no worker row exactly."""
     return join_tables(priced, workers.select("staff_number"), "student_number", "staff_number",
                        how="left_anti", hot=hot_workers)
+
+
+# Calendar days after the job date beyond which a booking counts as late.
+DEFAULT_LATE_DAYS = 14
+
+
+def late_bookings(priced: DataFrame, clean_jobs: DataFrame, days: int = DEFAULT_LATE_DAYS) -> DataFrame:
+    """Per job and month of the job date: bookings that reached staging late.
+
+    A booking is late when the calendar date of ``loaded_at`` is more than
+    ``days`` days after the job date; a payroll run closed ``days`` days
+    after the job would have missed it.  Every jobs row of the booking's job
+    is paired in (repeated jobs rows multiply) and jobs without a date are
+    skipped.  Columns: ``bookings`` (all priced bookings of the pairing),
+    ``late_bookings``, ``late_pay`` (their computed pay) and
+    ``max_days_late``; only groups with a late booking are listed.
+
+    Bookings are first reduced to one row per job and load date, so the join
+    moves a handful of rows per job however many bookings it holds.
+    """
+    per_day = priced.groupBy("job_number", F.to_date(F.col("loaded_at")).alias("load_date")).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.sum("amount_paid").alias("pay"),
+    )
+    jobs = clean_jobs.where(F.col("date_of_job").isNotNull()).select("job_number", "date_of_job")
+    dated = join_tables(per_day, jobs, "job_number")
+    delay = F.datediff(F.col("load_date"), F.col("date_of_job"))
+    late = delay > F.lit(days)
+    grouped = dated.groupBy("job_number", month_of().alias("month")).agg(
+        F.sum("bookings").alias("bookings"),
+        F.sum(F.when(late, F.col("bookings")).otherwise(F.lit(0))).alias("late_bookings"),
+        F.sum(F.when(late, F.col("pay"))).alias("late_pay"),
+        F.max(F.when(late, delay)).alias("max_days_late"),
+    )
+    return grouped.where(F.col("late_bookings") > 0)

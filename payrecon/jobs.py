@@ -70,6 +70,11 @@ def clean_jobs(spark: SparkSession, folder: str) -> DataFrame:
 # --- The reconciliation -----------------------------------------------------
 
 
+def _broadcast_rows(inputs: Inputs) -> int | None:
+    """The row bound under which a stored side table is broadcast."""
+    return inputs.skew.broadcast_rows if inputs.skew else None
+
+
 def _validated_priced(inputs: Inputs) -> DataFrame:
     validate_domains(staging_domain_violations(inputs.stored_bookings, inputs.financials))
     return inputs.priced()
@@ -145,7 +150,7 @@ def booking_detail(spark: SparkSession, folder: str, output: str | None = None,
     # so they are computed once and kept in the shared folder.
     rows = materialize(reconciliation.job_rows(priced, inputs.clean_financials, inputs.clean_jobs))
     detail = reconciliation.booking_detail(priced, inputs.workers, rows, start, end,
-                                           inputs.hot_workers, inputs.hot_jobs)
+                                           inputs.hot_workers, inputs.hot_jobs, _broadcast_rows(inputs))
     if output is None:
         return detail
     write_parquet(detail, output)
@@ -183,7 +188,7 @@ def run_reconciliation(inputs: Inputs, output: str, start: dt.date = SEASON_STAR
 
     write_parquet(reconciliation.stocktake_summary(rows, totals), f"{out}/stocktake_summary")
     detail = reconciliation.booking_detail(written, inputs.workers, rows, start, end,
-                                           inputs.hot_workers, inputs.hot_jobs)
+                                           inputs.hot_workers, inputs.hot_jobs, _broadcast_rows(inputs))
     write_parquet(detail, f"{out}/booking_detail")
 
     counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in OUTPUTS]

@@ -132,6 +132,7 @@ def join_tables(
     how: str = "inner",
     hot: HotKeys = NO_HOT_KEYS,
     suffix: str = RIGHT_SUFFIX,
+    broadcast_at_most: int | None = None,
 ) -> DataFrame:
     """Equi-join on one key with a fixed column layout.
 
@@ -139,7 +140,11 @@ def join_tables(
     the result has the left columns in order, then the right columns except
     its key, a clashing name taking ``suffix``.  NULL keys never match; empty
     strings match each other.  ``hot`` lists keys to salt (see
-    :func:`find_hot_keys`).
+    :func:`find_hot_keys`).  ``broadcast_at_most`` asks for the right side
+    to be counted (reading at most that many rows plus one) and broadcast
+    when it is no bigger, for a right side whose size the optimizer cannot
+    estimate, such as a checkpointed table; pass it only for a right side
+    that is cheap to read twice.
     """
     right_on = right_on or left_on
     left_cols = list(left.columns)
@@ -151,7 +156,8 @@ def join_tables(
     if how in ("left_semi", "left_anti"):
         r = r.select(_RIGHT_KEY).distinct()
 
-    if hot and has_at_most(r, hot.broadcast_rows):
+    limit = hot.broadcast_rows if hot else broadcast_at_most
+    if limit is not None and has_at_most(r, limit):
         joined = left.join(F.broadcast(r), left[left_on] == r[_RIGHT_KEY], how)
     elif hot:
         l_salted = _salt_left(left, left_on, hot)

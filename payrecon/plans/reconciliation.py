@@ -99,15 +99,20 @@ def with_workers(priced: DataFrame, workers: DataFrame, hot_workers: HotKeys = N
 
 def booking_detail(priced: DataFrame, workers: DataFrame, jobs: DataFrame,
                    start: dt.date = SEASON_START, end: dt.date = SEASON_END,
-                   hot_workers: HotKeys = NO_HOT_KEYS, hot_jobs: HotKeys = NO_HOT_KEYS) -> DataFrame:
+                   hot_workers: HotKeys = NO_HOT_KEYS, hot_jobs: HotKeys = NO_HOT_KEYS,
+                   broadcast_jobs_at_most: int | None = None) -> DataFrame:
     """Priced bookings of known workers on jobs inside the window, with job totals.
 
     ``jobs`` are reconciled job rows (see :func:`job_rows`).  Every windowed
     row of the booking's job is added, so k financials rows give k x k
-    copies; job totals still count bookings of unknown workers.
+    copies; job totals still count bookings of unknown workers.  When
+    ``jobs`` is stored (checkpointed or written), ``broadcast_jobs_at_most``
+    lets the windowed rows be counted and broadcast if they are at most that
+    many, so the wide booking rows are not shuffled by job number.
     """
     windowed = in_window(jobs.select(*JOB_ROW_COLUMNS), start, end)
-    return join_tables(with_workers(priced, workers, hot_workers), windowed, "job_number", hot=hot_jobs)
+    return join_tables(with_workers(priced, workers, hot_workers), windowed, "job_number", hot=hot_jobs,
+                       broadcast_at_most=broadcast_jobs_at_most)
 
 
 def bookings_with_job(priced: DataFrame, workers: DataFrame, clean_jobs: DataFrame,

@@ -64,3 +64,11 @@ def test_scans_read_only_needed_columns(spark, small_tables):
     text = plan_text(jobs.job_headcount(spark, small_tables))
     assert "comments" not in text.split("ReadSchema")[1].split("\n")[0]
     assert inputs.bookings.columns[-2] == "comments"
+
+
+def test_detail_does_not_shuffle_bookings_by_job_when_job_rows_are_small(spark, small_tables):
+    # The stored job rows are counted and broadcast, so the wide booking rows
+    # never pass through a shuffle keyed by job number.
+    text = plan_text(jobs.booking_detail(spark, small_tables))
+    assert "SortMergeJoin" not in text
+    assert "hashpartitioning(job_number" not in text

@@ -29,7 +29,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,6 +96,39 @@ def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy | None = SkewPolic
     return HotKeys(splits, policy.broadcast_rows)
 
 
+def find_hot_keys_of(df: DataFrame, keys: Sequence[str],
+                     policy: SkewPolicy | None = SkewPolicy()) -> dict[str, HotKeys]:
+    """:func:`find_hot_keys` for several key columns of one table in one pass.
+
+    The key columns must share one type.  Each row is expanded into one
+    (column, value) pair per key and the pairs are counted map-side, so the
+    table is scanned once however many keys are checked.  At most
+    ``policy.max_keys`` hot values per column reach the driver.
+    """
+    if policy is None:
+        return {k: NO_HOT_KEYS for k in keys}
+    types = {df.schema[k].dataType for k in keys}
+    if len(types) != 1:
+        raise ValueError(f"Key columns must share one type, got {sorted(map(str, types))}")
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("__column"), F.col(k).alias(_HOT_KEY)) for i, k in enumerate(keys)
+    ])).alias("__pair")
+    counts = (
+        df.select(pairs)
+        .select("__pair.__column", f"__pair.{_HOT_KEY}")
+        .where(F.col(_HOT_KEY).isNotNull())
+        .groupBy("__column", _HOT_KEY)
+        .count()
+        .where(F.col("count") > policy.split_rows)
+    )
+    rank = F.row_number().over(Window.partitionBy("__column").orderBy(F.desc("count"), F.col(_HOT_KEY)))
+    rows = counts.withColumn("__rank", rank).where(F.col("__rank") <= policy.max_keys).collect()
+    splits: dict[str, dict] = {k: {} for k in keys}
+    for r in rows:
+        splits[keys[r["__column"]]][r[_HOT_KEY]] = int(math.ceil(r["count"] / policy.split_rows))
+    return {k: HotKeys(splits[k], policy.broadcast_rows) for k in keys}
+
+
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """Whether ``df`` holds at most ``rows`` rows; reads no more than ``rows + 1``."""
     return df.limit(rows + 1).count() <= rows

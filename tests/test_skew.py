@@ -41,3 +41,32 @@ def test_salted_left_join_keeps_unmatched_rows(spark):
     plain = join_tables(left, right, "key", how="left")
     assert multiset(salted) == multiset(plain)
     assert salted.count() == 41
+
+
+def test_one_pass_hot_keys_equal_separate_counts(spark, small_tables):
+    from payrecon.operators.joins import find_hot_keys_of
+
+    bookings = Inputs.from_folder(spark, small_tables).stored_bookings
+    for policy in (SkewPolicy(split_rows=20, max_keys=4), SkewPolicy(split_rows=3, max_keys=1_000)):
+        together = find_hot_keys_of(bookings, ("job_number", "student_number"), policy)
+        for key in ("job_number", "student_number"):
+            alone = find_hot_keys(bookings, key, policy)
+            assert len(together[key].splits) == len(alone.splits)
+            if policy.max_keys > len(alone.splits):
+                assert together[key].splits == alone.splits
+            for value, n in together[key].splits.items():
+                assert n == -(-bookings.where(bookings[key] == value).count() // policy.split_rows)
+
+
+def test_one_pass_hot_keys_skip_nulls_and_keep_the_biggest(spark):
+    df = spark.createDataFrame(
+        [("a", "x")] * 9 + [("b", "x")] * 6 + [("c", None)] * 5 + [(None, "y")] * 8,
+        "j string, w string",
+    )
+    from payrecon.operators.joins import find_hot_keys_of
+
+    hot = find_hot_keys_of(df, ("j", "w"), SkewPolicy(split_rows=4, max_keys=2))
+    assert hot["j"].splits == {"a": 3, "b": 2}
+    assert hot["w"].splits == {"x": 4, "y": 2}
+    capped = find_hot_keys_of(df, ("j", "w"), SkewPolicy(split_rows=4, max_keys=1))
+    assert capped["j"].splits == {"a": 3} and capped["w"].splits == {"x": 4}

@@ -308,7 +308,7 @@ def enum_domain_violations(spark: SparkSession, folder: str) -> DataFrame:
 def unpriced_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Raw bookings the pricing drops, with the reason."""
     inputs = _inputs(spark, folder)
-    return quality.unpriced_bookings(inputs.bookings, inputs.financials, inputs.hot_jobs)
+    return quality.unpriced_bookings(inputs.stored_bookings, inputs.financials, inputs.hot_jobs)
 
 
 def repeated_financials_jobs(spark: SparkSession, folder: str) -> DataFrame:

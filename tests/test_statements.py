@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from payrecon import jobs
-from payrecon.plans.reference_sql import QUERY_SQL
+from payrecon.plans.statements import QUERY_SQL
 
 TABLES = ("staging_booking_tb", "staging_financials_tb", "staging_jobs_tb", "staging_stocktaker_tb", "paysheet_files")
 

@@ -1,6 +1,7 @@
 """Sources and sinks: staging tables, paysheet files, Parquet outputs."""
 
 from payrecon.sources.paysheets import (
+    EmptyPaysheetFolderError,
     paysheet_files_table,
     read_paysheet_folder,
     read_paysheet_stream,
@@ -22,6 +23,7 @@ from payrecon.sources.staging import (
 
 __all__ = [
     "BOOKINGS",
+    "EmptyPaysheetFolderError",
     "FINANCIALS",
     "JOBS",
     "PAYSHEET_FILES",

@@ -31,17 +31,26 @@ CELL_PATTERN = r'(?!\z)("(?:[^"]|"")*+"|[^,]*+)(?:,|\z)'
 DEFAULT_PREAMBLE_RECORDS = 3
 
 
+class EmptyPaysheetFolderError(ValueError):
+    """A paysheet folder holds no file to reconcile against."""
+
+
 def read_paysheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder`` as ``(file_name, content)``.
 
     ``file_name`` is the path relative to ``folder``.  Spark skips hidden
-    files and names starting with ``_`` or ``.``; an empty folder gives no rows.
+    files and names starting with ``_`` or ``.``; when no file is left the
+    read raises :class:`EmptyPaysheetFolderError`, since a reconciliation
+    against no paysheets would silently report nothing as paid.  The check
+    reads at most one file.
     """
     root = folder.rstrip("/")
     files = (
         spark.read.text(root, wholetext=True, recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
     )
+    if files.select("path").limit(1).count() == 0:
+        raise EmptyPaysheetFolderError(f"No paysheet file under {folder}")
     return _relative_names(files, root)
 
 

@@ -14,7 +14,7 @@ from payrecon.operators.paysheets import (
     quarantine,
     validate_headers,
 )
-from payrecon.sources.paysheets import read_paysheet_folder, read_paysheet_stream
+from payrecon.sources.paysheets import EmptyPaysheetFolderError, read_paysheet_folder, read_paysheet_stream
 
 PREAMBLE = "Stocktake paysheet\nRegion: North\n\n"
 
@@ -117,6 +117,15 @@ def test_folder_read_keeps_relative_names_and_exact_content(spark, tmp_path):
     assert df.select(F.col("file_name")).count() == 2
 
 
+def test_folder_without_visible_files_raises(spark, tmp_path):
+    folder = tmp_path / "paysheets"
+    (folder / "_staging").mkdir(parents=True)
+    (folder / ".partial.csv").write_bytes(FILE_A.encode("utf-8"))
+    (folder / "_staging" / "sheet_1.csv").write_bytes(FILE_A.encode("utf-8"))
+    with pytest.raises(EmptyPaysheetFolderError, match="No paysheet file"):
+        read_paysheet_folder(spark, str(folder))
+
+
 def test_stream_reader_sees_the_same_files(spark, tmp_path):
     folder = tmp_path / "incoming"
     folder.mkdir()

@@ -45,9 +45,9 @@ def secret_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def encoding_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents as token ids, with their number and a digest of the decoded text."""
     send_code(spark)
-    path = bpe.rank_path()
-    encoded = bpe.with_decoded_digest(bpe.with_tokens(docs, path).drop("text", "n_chars"), path)
-    return encoded.withColumnRenamed("_tokens", "tokens").withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long"))
+    encoded = bpe.with_tokens(docs, bpe.rank_path()).drop("text", "n_chars")
+    return encoded.withColumnsRenamed({"_tokens": "tokens", "_decoded_sha256": "decoded_sha256"}).withColumn(
+        "n_tokens", (F.octet_length("tokens") / 4).cast("long"))
 
 
 STAGES = [

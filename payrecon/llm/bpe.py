@@ -18,6 +18,7 @@ import base64
 import codecs
 import hashlib
 import os
+import struct
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -175,7 +176,8 @@ class Encoding:
             ids = []
             for piece in self._split(chunk):
                 if piece not in known:
-                    known[piece] = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
+                    ids_of = self.transducer.encode(piece.encode())
+                    known[piece] = struct.pack(f"<{len(ids_of)}I", *ids_of)
                 ids.append(known[piece])
             out.append(b"".join(ids))
         return out
@@ -204,9 +206,11 @@ def rank_path(folder: str | None = None) -> str:
 
 
 def with_tokens(docs: DataFrame, path: str, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``_tokens``: the text's token ids as little-endian 32-bit integers.
+    """``docs`` with ``_tokens`` and ``_decoded_sha256``.
 
-    A null or empty text has no tokens.  All other columns stay as they are.
+    The first holds the text's token ids as little-endian 32-bit integers, the
+    second a digest of the bytes that they decode to, for checking the round
+    trip.  A null or empty text has no tokens.  Other columns stay as they are.
     """
     at = docs.columns.index(text_column)
 
@@ -215,35 +219,24 @@ def with_tokens(docs: DataFrame, path: str, text_column: str = "text") -> DataFr
         for batch in batches:
             for start, texts in text_slices(batch.column(at)):
                 part = batch.slice(start, len(texts))
-                ids = pa.array(encoding.encode(texts), pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "_tokens"])
+                ids = encoding.encode(texts)
+                digests = [_decoded_digest(encoding, i) for i in ids]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary()), pa.array(digests, pa.string())],
+                                                 [*part.schema.names, "_tokens", "_decoded_sha256"])
 
-    return docs.mapInArrow(run, docs.select("*", F.lit(None).cast("binary").alias("_tokens")).schema)
+    return docs.mapInArrow(run, docs.schema.add("_tokens", "binary").add("_decoded_sha256", "string"))
 
 
-def with_decoded_digest(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` (with ``_tokens``) with ``decoded_sha256``, a digest of the decoded text's bytes."""
-    at = rows.columns.index("_tokens")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(path)
-        for batch in batches:
-            digests = []
-            for ids in batch.column(at):
-                digest = hashlib.sha256()
-                for text in encoding.decode(ids.as_py()):
-                    digest.update(text.encode())
-                digests.append(digest.hexdigest())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.string())],
-                                             [*batch.schema.names, "decoded_sha256"])
-
-    return rows.mapInArrow(run, rows.select("*", F.lit(None).cast("string").alias("decoded_sha256")).schema)
+def _decoded_digest(encoding: Encoding, ids: bytes) -> str:
+    digest = hashlib.sha256()
+    for text in encoding.decode(ids):
+        digest.update(text.encode())
+    return digest.hexdigest()
 
 
 def encoded_documents(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of both."""
-    path = path or rank_path()
-    encoded = with_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), path)
-    return with_decoded_digest(encoded.drop("text"), path).select(
+    encoded = with_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), path or rank_path())
+    return encoded.select(
         "doc_id", (F.octet_length("_tokens") / 4).cast("long").alias("n_tokens"),
-        F.sha2("_tokens", 256).alias("ids_sha256"), "decoded_sha256")
+        F.sha2("_tokens", 256).alias("ids_sha256"), F.col("_decoded_sha256").alias("decoded_sha256"))

@@ -23,15 +23,16 @@ class ChunkEncoder:
 
     def __init__(self, encode: Callable[[list[str]], list], limit: int = CACHED_CHUNKS):
         self.encode, self.limit = encode, limit
-        self.known: dict[str, object] = {}
+        self._first: dict[str, object] = {}
+        self._spaced: dict[str, object] = {}
 
-    def _learn(self, chunks: set[str]) -> None:
-        new = [c for c in chunks if c not in self.known]
-        if len(self.known) + len(new) > self.limit:
-            self.known = {}
-            new = list(chunks)
+    def _learn(self, known: dict[str, object], chunks: set[str], before: str) -> None:
+        new = chunks.difference(known)
+        if len(known) + len(new) > self.limit:
+            known.clear()
+            new = chunks
         if new:
-            self.known.update(zip(new, self.encode(new), strict=True))
+            known.update(zip(new, self.encode([before + chunk for chunk in new]), strict=True))
 
     def __call__(self, texts: list[str]) -> list[list]:
         """For each text the values of its chunks in order.
@@ -39,19 +40,19 @@ class ChunkEncoder:
         All chunks but the first of a text keep the space before them.
         """
         parts = [text.split(" ") for text in texts]
-        firsts = [p[0] for p in parts]
+        firsts = [p.pop(0) for p in parts]
         rest = set().union(*parts)
         # Runs of white space belong together: such chunks stay with the one before.
         odd = {c for c in rest if not c or c[0].isspace()}
         if odd:
             for i, p in enumerate(parts):
-                if not odd.isdisjoint(p[1:]):
-                    parts[i] = _rejoined(p)
-                    firsts[i] = parts[i][0]
+                if not odd.isdisjoint(p):
+                    firsts[i], *parts[i] = _rejoined([firsts[i], *p])
             rest = set().union(*parts)
-        self._learn({" " + c for c in rest} | set(firsts))
-        known = {c: self.known[" " + c] for c in rest}
-        return [[self.known[f], *map(known.__getitem__, p[1:])] for f, p in zip(firsts, parts, strict=True)]
+        self._learn(self._first, set(firsts), "")
+        self._learn(self._spaced, rest, " ")
+        value = self._spaced.__getitem__
+        return [[self._first[f], *map(value, p)] for f, p in zip(firsts, parts, strict=True)]
 
 
 def _rejoined(parts: list[str]) -> list[str]:

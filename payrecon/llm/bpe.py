@@ -27,6 +27,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payrecon.llm.chunks import CACHED_CHUNKS, ChunkEncoder, text_slices
 from payrecon.llm.tables import read_table
@@ -224,7 +225,8 @@ def with_tokens(docs: DataFrame, path: str, text_column: str = "text") -> DataFr
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary()), pa.array(digests, pa.string())],
                                                  [*part.schema.names, "_tokens", "_decoded_sha256"])
 
-    return docs.mapInArrow(run, docs.schema.add("_tokens", "binary").add("_decoded_sha256", "string"))
+    return docs.mapInArrow(run, T.StructType(
+        [*docs.schema, T.StructField("_tokens", T.BinaryType()), T.StructField("_decoded_sha256", T.StringType())]))
 
 
 def _decoded_digest(encoding: Encoding, ids: bytes) -> str:

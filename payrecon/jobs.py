@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from payrecon.operators import paysheets as sheets
 from payrecon.operators.domains import (
     FINANCIAL_DOMAINS,
+    PRICING_COLUMNS,
     domain_violations,
+    require_columns,
     staging_domain_violations,
     validate_domains,
 )
@@ -75,8 +77,15 @@ def _broadcast_rows(inputs: Inputs) -> int | None:
     return inputs.skew.broadcast_rows if inputs.skew else None
 
 
-def _validated_priced(inputs: Inputs) -> DataFrame:
+def _check_inputs(inputs: Inputs) -> None:
+    """Fail before any work if a pricing column is missing or a label is outside its domain."""
+    present = {*inputs.stored_bookings.columns, *inputs.financials.columns}
+    require_columns(present, PRICING_COLUMNS)
     validate_domains(staging_domain_violations(inputs.stored_bookings, inputs.financials))
+
+
+def _validated_priced(inputs: Inputs) -> DataFrame:
+    _check_inputs(inputs)
     return inputs.priced()
 
 
@@ -107,7 +116,7 @@ def priced_bookings(spark: SparkSession, folder: str, output: str | None = None)
 
 def job_pay_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Computed pay per job, in descending job number order."""
-    priced = _inputs(spark, folder).priced()
+    priced = _validated_priced(_inputs(spark, folder))
     return reconciliation.order_jobs_descending(reconciliation.job_pay_totals(priced))
 
 
@@ -132,6 +141,7 @@ def stocktake_summary(spark: SparkSession, folder: str, output: str | None = Non
     rows are written there as Parquet, replacing the previous version.
     """
     inputs = _inputs(spark, folder)
+    _check_inputs(inputs)
     totals = _checked_totals(inputs)
     rows = reconciliation.job_rows(inputs.priced(), inputs.clean_financials, inputs.clean_jobs)
     summary = reconciliation.stocktake_summary(rows, totals)
@@ -145,7 +155,7 @@ def booking_detail(spark: SparkSession, folder: str, output: str | None = None,
                    start: dt.date = SEASON_START, end: dt.date = SEASON_END) -> DataFrame:
     """Priced bookings of known workers on jobs inside the window, with job totals."""
     inputs = _inputs(spark, folder)
-    priced = inputs.priced()
+    priced = _validated_priced(inputs)
     # Job rows are small and feed a join whose strategy depends on their size,
     # so they are computed once and kept in the shared folder.
     rows = materialize(reconciliation.job_rows(priced, inputs.clean_financials, inputs.clean_jobs))
@@ -177,7 +187,7 @@ def run_reconciliation(inputs: Inputs, output: str, start: dt.date = SEASON_STAR
     """
     spark = inputs.spark
     out = output.rstrip("/")
-    validate_domains(staging_domain_violations(inputs.stored_bookings, inputs.financials))
+    _check_inputs(inputs)
     totals = _checked_totals(inputs)
     financials = materialize(inputs.clean_financials)
     priced = inputs.priced_with(financials)
@@ -227,7 +237,9 @@ def paysheet_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def paysheet_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Paysheet data records without a usable amount, with the reason."""
-    return sheets.quarantine(sheets.data_records(_inputs(spark, folder).paysheet_files))
+    files = _inputs(spark, folder).paysheet_files
+    sheets.validate_headers(sheets.header_problems(files))
+    return sheets.quarantine(sheets.data_records(files))
 
 
 def invoice_totals_all_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrecon.functions.pricing import RATE_COLUMNS
@@ -36,11 +36,11 @@ class DomainViolation(ValueError):
     """A label column holds a value outside its domain."""
 
 
-def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
-    """Raise ``ValueError`` naming every column of ``columns`` missing from ``df``."""
-    missing = sorted(set(columns) - set(df.columns))
+def require_columns(present: Iterable[str], columns: Iterable[str]) -> None:
+    """Raise ``ValueError`` naming every column of ``columns`` that is not ``present``."""
+    missing = sorted(set(columns) - set(present))
     if missing:
-        raise ValueError(f"Missing required columns in DataFrame: {', '.join(missing)}")
+        raise ValueError(f"Bookings cannot be priced without the columns {', '.join(missing)}")
 
 
 def domain_violations(table_name: str, df: DataFrame, domains: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -73,7 +73,7 @@ def staging_domain_violations(bookings: DataFrame, financials: DataFrame,
 
 def validate_domains(violations: DataFrame, sample: int = 20) -> None:
     """Raise :class:`DomainViolation` if ``violations`` has any row."""
-    rows = violations.orderBy(F.desc("rows")).limit(sample).collect()
+    rows = violations.withColumn("values", F.count("*").over(Window.partitionBy())).orderBy(F.desc("rows")).limit(sample).collect()
     if rows:
         listed = "; ".join(f"{r['table_name']}.{r['column_name']}={r['value']!r} ({r['rows']} rows)" for r in rows)
-        raise DomainViolation(f"Values outside their closed domains: {listed}")
+        raise DomainViolation(f"{rows[0]['values']} values outside their closed domains, the most frequent: {listed}")

@@ -145,7 +145,9 @@ def _hot_table(df: DataFrame, hot: HotKeys, key_type: T.DataType) -> DataFrame:
 def _salt_left(left: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     table = F.broadcast(_hot_table(left, hot, left.schema[key].dataType))
     tagged = left.join(table, left[key] == table[_HOT_KEY], "left").drop(_HOT_KEY)
-    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in left.columns])
+    # A row id keeps the salt to one narrow column, so unused columns stay unread.
+    spread_by = ["id"] if "id" in left.columns and key != "id" else left.columns
+    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in spread_by])
     salt = F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_SALTS)).cast("int"))
     return tagged.withColumn(_SALT, salt).drop(_SALTS)
 
@@ -203,20 +205,3 @@ def join_tables(
     if how in ("left_semi", "left_anti"):
         return joined.select(*[F.col(c) for c in left_cols])
     return joined.select(*[F.col(c) for c in left_cols], *[F.col(renames[c]) for c in right_rest])
-
-
-def semi_join_keys(left: DataFrame, keys: DataFrame, left_on: str, right_on: str,
-                   hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
-    """Rows of ``left`` whose key appears in ``keys``."""
-    return join_tables(left, keys.select(right_on), left_on, right_on, "left_semi", hot)
-
-
-def anti_join_keys(left: DataFrame, keys: DataFrame, left_on: str, right_on: str,
-                   hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
-    """Rows of ``left`` whose key appears nowhere in ``keys`` (NULL keys kept)."""
-    return join_tables(left, keys.select(right_on), left_on, right_on, "left_anti", hot)
-
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Project ``df`` onto ``columns`` in that order."""
-    return df.select(*[F.col(c) for c in columns])

@@ -28,7 +28,7 @@ def amount_paid(df: DataFrame) -> DataFrame:
 
     Raises ``ValueError`` naming any missing input column.
     """
-    require_columns(df, PRICING_COLUMNS)
+    require_columns(df.columns, PRICING_COLUMNS)
     pay = pay_formula(role_rate(F.col("job_position")), F.col("duration"), F.col("bonuses"), F.col("deductions"))
     return df.withColumn("amount_paid", pay)
 

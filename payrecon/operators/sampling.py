@@ -12,10 +12,14 @@ DEFAULT_SEED = 2025
 def sample_rows(df: DataFrame, n: int = DEFAULT_SAMPLE_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn uniformly without replacement.
 
-    Each row, repeated rows included, gets a seeded random key and the ``n``
-    smallest keys win.  Spark plans this as a per-partition top-n and one
-    merge of at most ``n`` rows per partition, so the table is never sorted
-    or gathered.  The same seed over the same input files gives the same rows.
+    Rows are drawn by a seeded hash of their content and a copy number, so
+    repeated rows are drawn one by one and the result does not depend on how the
+    table is split into files or tasks.  Only digests and counts are shuffled.
     """
-    key = "__sample_key"
-    return df.withColumn(key, F.rand(seed)).orderBy(key).limit(n).drop(key)
+    content = F.xxhash64(F.lit(seed), F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    counts = df.groupBy(content.alias("__row")).agg(F.count("*").alias("__copies"))
+    copies = counts.select("__row", F.explode(F.sequence(F.lit(1).cast("long"), "__copies")).alias("__copy"))
+    drawn = copies.orderBy(F.xxhash64("__row", "__copy"), "__row", "__copy").limit(n).groupBy("__row").agg(F.count("*").alias("__drawn"))
+    # At most n rows were drawn, so their list is small.
+    found = df.withColumn("__row", content).join(F.broadcast(drawn), "__row").dropDuplicates(["__row"])
+    return found.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), "__drawn"))).select(*df.columns)

@@ -41,9 +41,10 @@ def row_digest(df: DataFrame):
     """A SHA-256 digest of a row's whole content, NULLs told apart from values.
 
     The JSON form names every non-NULL field, so two rows share a digest
-    only if they agree on every column.
+    only if they agree on every column; times count to the microsecond.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    whole = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), whole), 256)
 
 
 def repeated_rows(table_name: str, df: DataFrame) -> DataFrame:

@@ -17,8 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # One CSV record: quoted fields may hold commas, quotes and line breaks;
-# records end in LF, CRLF or the end of the text.  Java regex syntax.
-RECORD_PATTERN = r'(?!\z)((?:"[^"]*+"|[^"\r\n]++)*+)(?:\r?\n|\z)'
+# records end in LF, CRLF or the end of the text.  A quote opens a field only at
+# the start of a cell and only if another one ends the cell; any other quote, and
+# a carriage return without a line feed, is data.  Java regex syntax.
+_CELL = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+_RECORD = _CELL + "(?:," + _CELL + ")*+"
+_RECORD_END = r"(?:\r?\n|\z)"
+RECORD_PATTERN = r"(?!\z)(" + _RECORD + ")" + _RECORD_END
 
 # A byte-order mark at the very start of a file.
 BOM_PATTERN = "\\A\ufeff"
@@ -116,8 +121,7 @@ def header_record(content: Column, preamble: int = DEFAULT_PREAMBLE_RECORDS) ->
     Empty text when the file has fewer records; the rest of the file is
     never scanned, so checking headers costs little even for large files.
     """
-    one = r'(?:"[^"]*+"|[^"\r\n]++)*+(?:\r?\n|\z)'
-    pattern = r"\A(?:" + one + "){" + str(preamble) + r'}(?!\z)((?:"[^"]*+"|[^"\r\n]++)*+)'
+    pattern = r"\A(?:" + _RECORD + _RECORD_END + "){" + str(preamble) + r"}(?!\z)(" + _RECORD + ")"
     return F.regexp_extract(F.regexp_replace(content, BOM_PATTERN, ""), pattern, 1)
 
 

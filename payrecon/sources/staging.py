@@ -88,15 +88,11 @@ class JdbcStaging(StagingSource):
             ).first()
             if bounds is None or bounds["lo"] is None:
                 return spark.read.jdbc(self.url, table, properties=props)
-            return spark.read.jdbc(
-                self.url,
-                table,
-                column=column,
-                lowerBound=bounds["lo"],
-                upperBound=bounds["hi"],
-                numPartitions=self.num_partitions,
-                properties=props,
-            )
+            # Bounds go as text, which the source reads as numbers, dates or timestamps.
+            return spark.read.format("jdbc").options(**props, **{
+                "url": self.url, "dbtable": table, "partitionColumn": column,
+                "lowerBound": str(bounds["lo"]), "upperBound": str(bounds["hi"]), "numPartitions": str(self.num_partitions),
+            }).load()
         slices = self.predicates.get(table)
         if slices:
             return spark.read.jdbc(self.url, table, predicates=list(slices), properties=props)

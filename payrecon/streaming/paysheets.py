@@ -17,6 +17,9 @@ query before its batch is written.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,11 +29,18 @@ from payrecon.plans.reconciliation import stocktake_summary
 from payrecon.streaming.sinks import read_appended, write_batch
 
 
-def checked_batch_totals(files: DataFrame) -> DataFrame:
-    """Per-file invoice totals of a batch of files, after checking their headers."""
+@contextmanager
+def checked_batch_totals(files: DataFrame) -> Iterator[DataFrame]:
+    """Per-file invoice totals of a batch of files, after checking their headers.
+
+    The totals are cached within the block and released at its end.
+    """
     checked = checked_file_totals(files).persist()
-    validate_headers(checked.where(F.col("missing").isNotNull()).select("file_name", "missing"))
-    return checked.where(F.col("missing").isNull()).select("file_name", "invoice_number", "stocktake_totals")
+    try:
+        validate_headers(checked.where(F.col("missing").isNotNull()).select("file_name", "missing"))
+        yield checked.where(F.col("missing").isNull()).select("file_name", "invoice_number", "stocktake_totals")
+    finally:
+        checked.unpersist()
 
 
 def _start(files: DataFrame, checkpoint: str, available_now: bool, name: str | None):
@@ -51,11 +61,8 @@ def start_paysheet_totals(files: DataFrame, output: str, checkpoint: str, availa
     """
 
     def total_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = checked_batch_totals(batch)
-        try:
+        with checked_batch_totals(batch) as totals:
             write_batch(totals, output, batch_id)
-        finally:
-            totals.unpersist()
 
     return _start(files, checkpoint, available_now, name).foreachBatch(total_batch).start()
 
@@ -70,11 +77,8 @@ def start_summary_extension(files: DataFrame, job_rows: DataFrame, output: str,
     """
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        totals = checked_batch_totals(batch)
-        try:
+        with checked_batch_totals(batch) as totals:
             write_batch(stocktake_summary(job_rows, totals), output, batch_id)
-        finally:
-            totals.unpersist()
 
     return _start(files, checkpoint, available_now, name).foreachBatch(extend).start()
 

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrecon.llm.chunks import ChunkEncoder, text_slices
+from payrecon.llm.chunks import CACHED_CHUNKS, ChunkEncoder, text_slices
 from payrecon.llm.integer_blocks import PARTS, pack, unpack
 from payrecon.llm.tables import read_table
 from payrecon.sources.sinks import fresh_folder
@@ -42,7 +42,8 @@ def _encoder(path: str) -> ChunkEncoder:
     tokenizer.no_padding()
     tokenizer.no_truncation()
     return ChunkEncoder(lambda chunks: [
-        np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+        np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)],
+        limit=2 * CACHED_CHUNKS)
 
 
 def write_token_files(docs: DataFrame, folder: str, path: str, id_column: str = "doc_id", text_column: str = "text") -> None:

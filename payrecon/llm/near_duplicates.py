@@ -16,7 +16,11 @@ is 0.8 or more, and a class is everything connected by links.
    is still unconnected is compared again from other nodes, until all pairs are
    in one class or known to differ.  So a bucket that is one class, however
    large, costs about one comparison a member, and no link is given up.
-5. Comparisons use the exact shingle sets, not the signatures.
+5. Texts made from one template may all be a little too different.  Their rare
+   shingles tell so without comparing them: nodes that share a rare shingle are
+   compared, and for all others the shingles that are not rare bound what two
+   nodes can have in common.  Only pairs within that bound are left for step 4.
+6. Comparisons use the exact shingle sets, not the signatures.
 
 Words are separated by spaces and the ASCII controls 9 to 13.  A text of fewer
 than five words is one shingle.  A null text or one without words is a class of
@@ -29,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +52,8 @@ LONG_BANDS = (60, 8)
 SMALL_BUCKET = 12
 #: Nodes of a larger bucket that are compared with all its others in one round.
 CENTRES = 32
+#: Nodes that may hold a shingle for it to count as rare.
+RARE = 128
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -119,9 +125,9 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     return stored(members.join(sizes, "bucket").select("bucket", "node", "size", centre), "buckets")
 
 
-def _linked(similarity: float) -> Column:
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return both >= similarity * (F.size("set_a") + F.size("set_b") - both) - 1e-9
+def _alike(both: Column, size_a: Column, size_b: Column, similarity: float) -> Column:
+    """Whether sets of these sizes with ``both`` elements in common are similar enough."""
+    return both >= similarity * (size_a + size_b - both) - 1e-9
 
 
 class _Links:
@@ -134,7 +140,8 @@ class _Links:
         a = self.sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
         b = self.sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        return stored(pairs.join(a, "a").join(b, "b").where(_linked(self.similarity)).select("a", "b"), "links")
+        alike = _alike(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b"), self.similarity)
+        return stored(pairs.join(a, "a").join(b, "b").where(alike).select("a", "b"), "links")
 
 
 def _first_pairs(shared: DataFrame) -> DataFrame:
@@ -145,6 +152,45 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
     return a.join(b, "bucket").where((small & (F.col("a") < F.col("b"))) | (~small & (F.col("a") != F.col("b")))).select("a", "b")
 
 
+def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` with their ``root``, of buckets that hold more than one."""
+    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    return stored(rooted.join(mixed, "bucket", "left_semi"), "mixed-buckets")
+
+
+def _rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rare shingles of ``nodes``: ``shingle``, ``node``, ``root``, ``total`` and ``common``.
+
+    ``total`` counts all shingles of the node, ``common`` those that are not rare.
+    """
+    held = sets.join(nodes, "node").select("node", "root", F.size("shingles").alias("total"), F.explode("shingles").alias("shingle"))
+    rare = held.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE)
+    common = F.col("total") - F.count("*").over(Window.partitionBy("node"))
+    return stored(held.join(rare.select("shingle"), "shingle").withColumn("common", common), "rare-shingles")
+
+
+def _pairs_by_rare_shingles(rare: DataFrame, similarity: float) -> DataFrame:
+    """Pairs that share a rare shingle and can be similar enough, not yet in one class."""
+    sides = [rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "total", "common"))) for side in "ab"]
+    pairs = sides[0].join(sides[1], "shingle").where("node_a < node_b and root_a != root_b")
+    counted = pairs.groupBy("node_a", "node_b", "total_a", "total_b", "common_a", "common_b").agg(F.count("*").alias("both"))
+    most = F.col("both") + F.least("common_a", "common_b")
+    return counted.where(_alike(most, F.col("total_a"), F.col("total_b"), similarity)).select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
+def _with_possible_partners(members: DataFrame, similarity: float) -> DataFrame:
+    """``members`` that can be similar to one of their bucket without sharing a rare shingle.
+
+    A bucket is summed up by the most common shingles of its nodes of each size.
+    """
+    kinds = members.groupBy("bucket", "total").agg(F.max("common").alias("common"))
+    kinds = kinds.groupBy("bucket").agg(F.collect_list(F.struct("total", "common")).alias("kinds"))
+    possible = F.exists("kinds", lambda k: _alike(F.least("common", k["common"]), F.col("total"), k["total"], similarity))
+    return members.join(kinds, "bucket").where(possible).drop("kinds")
+
+
 def _connect(shared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Components over all links within the buckets: ``node`` and ``root``."""
     links = _Links(sets, similarity)
@@ -153,7 +199,18 @@ def _connect(shared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     shared = _buckets(_long_bands(sets.join(crowded, "node", "left_semi")))
     edges = links.among(_first_pairs(small).union(_first_pairs(shared)))
     roots = components(edges)
-    rest = shared.where((F.col("size") > SMALL_BUCKET) & ~F.col("centre")).select("bucket", "node")
+    rest = _in_mixed_buckets(shared.where((F.col("size") > SMALL_BUCKET) & ~F.col("centre")).select("bucket", "node"), roots)
+    if rest.isEmpty():
+        return roots
+    rare = _rare_shingles(rest.select("node", "root").distinct(), sets)
+    found = links.among(_pairs_by_rare_shingles(rare, similarity))
+    if not found.isEmpty():
+        edges = edges.union(found)
+        roots = components(edges)
+    sizes = sets.select("node", F.size("shingles").alias("total")).join(rare.select("node", "common").distinct(), "node", "left")
+    rest = rest.drop("root").join(sizes.withColumn("common", F.coalesce("common", "total")), "node")
+    rest = _with_possible_partners(rest, similarity)
+    possible = _alike(F.least("common", "common_a"), F.col("total"), F.col("total_a"), similarity)
     turn = 0
     while True:
         turn += 1
@@ -166,14 +223,14 @@ def _connect(shared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             return roots
         chosen = F.pmod(F.xxhash64("root", "bucket", F.lit(turn)), F.col("groups")) < CENTRES
         centres = stored(rest.join(groups, ["bucket", "root"]).where(chosen & (draw == F.col("draw")))
-                         .select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a")), "centres")
-        pairs = centres.join(rest.select("bucket", F.col("node").alias("b"), "root"), "bucket").where("root != root_a")
-        found = links.among(pairs.select("a", "b"))
+                         .select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("node", "root", "total", "common"))), "centres")
+        pairs = centres.join(rest, "bucket").where((F.col("root") != F.col("root_a")) & possible)
+        found = links.among(pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")))
         if not found.isEmpty():
             edges = edges.union(found)
             roots = components(edges)
-        rest = rest.join(centres, (rest["bucket"] == centres["bucket"]) & (rest["node"] == centres["a"]), "left_anti") \
-            .select("bucket", "node")
+        rest = rest.join(centres, (rest["bucket"] == centres["bucket"]) & (rest["node"] == centres["node_a"]), "left_anti") \
+            .select("bucket", "node", "total", "common")
 
 
 def find_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -1,88 +1,71 @@
 """Merging a fresh staging load into the stored priced bookings.
 
 Rewriting every priced booking for each day's load would cost a full pass
-over the history.  Instead the stored table is partitioned into job buckets
-(a hash of ``job_number``), and a merge rewrites only the buckets it
-touches: those receiving fresh rows and those holding an older version of
-a fresh booking.  A booking is identified by its ``id``; every stored row
-of a fresh id is replaced by the fresh rows of that id (all its rate-card
-copies), and ids not seen before are added.
-
-The new content of the touched buckets is first written to a staging folder
-and then swapped in with a dynamic partition overwrite, so the stored table
-is never read and written by the same job, and a failed merge leaves the
-stored table as it was; rerunning it gives the same result.
+over the history.  Instead the stored table is cut by ranges of the booking
+``id``.  Staging numbers its bookings in the order they arrive, so a day's load
+touches the newest ranges and those of the few bookings it corrects; only
+these are written again.
+
+A merge replaces every stored row of a loaded booking, also when the booking
+no longer has a price, for example after it moved to a job without a rate card.
+
+The table is a folder with two parts.  ``rows`` holds each range under the
+version that wrote it, and ``versions`` lists the versions of every range, of
+which the latest counts.  A merge writes its rows first and lists them last, in
+one file, so a merge that stops midway leaves the table as it was.  Superseded
+versions stay until the owner of the table deletes them.  Run one merge at a time.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.sources.sinks import fresh_folder
+RANGE_COLUMN = "id_range"
+VERSION_COLUMN = "version"
+#: Booking ids in one range.
+IDS_PER_RANGE = 1_000_000
+
+
+def id_range(ids_per_range: int = IDS_PER_RANGE) -> Column:
+    """The range of a booking id; bookings without an id have the range -1."""
+    return F.coalesce(F.floor(F.col("id") / ids_per_range), F.lit(-1)).cast("long").alias(RANGE_COLUMN)
 
-BUCKET_COLUMN = "job_bucket"
-DEFAULT_BUCKETS = 256
 
+def _add_version(path: str, rows: DataFrame, ranges: DataFrame) -> None:
+    """Write ``rows`` as the new content of ``ranges``."""
+    version = time.time_ns()
+    rows.hint("rebalance", RANGE_COLUMN).write.partitionBy(RANGE_COLUMN).parquet(f"{path}/rows/{VERSION_COLUMN}={version}")
+    ranges.withColumn(VERSION_COLUMN, F.lit(version)).coalesce(1).write.mode("append").parquet(f"{path}/versions")
 
-def job_bucket(buckets: int = DEFAULT_BUCKETS) -> Column:
-    """The storage bucket of a priced row, from its job number."""
-    return F.pmod(F.xxhash64(F.col("job_number")), F.lit(buckets)).cast("int")
 
+def _current_rows(spark: SparkSession, path: str) -> DataFrame:
+    newest = spark.read.parquet(f"{path}/versions").groupBy(RANGE_COLUMN).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+    rows = spark.read.parquet(f"{path}/rows")
+    return rows.join(newest, [RANGE_COLUMN, VERSION_COLUMN], "left_semi").drop(VERSION_COLUMN)
 
-def write_priced_table(priced: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store priced bookings partitioned by job bucket, replacing the table."""
-    (priced.withColumn(BUCKET_COLUMN, job_bucket(buckets))
-     .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path))
+
+def write_priced_table(priced: DataFrame, path: str, ids_per_range: int = IDS_PER_RANGE) -> None:
+    """Store priced bookings as a new table at ``path``."""
+    _add_version(path, priced.withColumn(RANGE_COLUMN, id_range(ids_per_range)), priced.select(id_range(ids_per_range)).distinct())
 
 
 def read_priced_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored priced bookings, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    """The stored priced bookings."""
+    return _current_rows(spark, path).drop(RANGE_COLUMN)
 
 
-def merged_buckets(stored: DataFrame, fresh: DataFrame, buckets: int = DEFAULT_BUCKETS) -> tuple[DataFrame, DataFrame]:
-    """The new content of every touched bucket, and the touched bucket numbers.
+def upsert_priced_bookings(spark: SparkSession, path: str, loaded: DataFrame, priced: DataFrame,
+                           ids_per_range: int = IDS_PER_RANGE) -> None:
+    """Merge a fresh load into the table at ``path``.
 
-    ``stored`` carries the bucket column; ``fresh`` holds newly priced rows.
-    The touched list has at most ``buckets`` rows, so it is broadcast.
-    """
-    fresh = fresh.withColumn(BUCKET_COLUMN, job_bucket(buckets))
-    fresh_ids = fresh.select("id").distinct()
-    old_versions = stored.select("id", BUCKET_COLUMN).join(fresh_ids, "id", "left_semi")
-    touched = fresh.select(BUCKET_COLUMN).unionByName(old_versions.select(BUCKET_COLUMN)).distinct()
-    kept = (
-        stored.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
-        .join(fresh_ids, "id", "left_anti")
-    )
-    merged = kept.select(*fresh.columns).unionByName(fresh)
-    return merged, touched
-
-
-def upsert_priced_bookings(spark: SparkSession, stored_path: str, fresh_priced: DataFrame,
-                           buckets: int = DEFAULT_BUCKETS) -> dict[str, int]:
-    """Merge freshly priced bookings into the table at ``stored_path``.
-
-    ``buckets`` must be the number the table was written with.  Returns the
-    number of touched and of all buckets.  When a touched bucket ends up
-    empty (every row of it moved to another job), a partition overwrite
-    cannot clear it, so the whole table is rewritten instead.
+    ``loaded`` holds the bookings as loaded, of which only ``id`` is read, and
+    ``priced`` their priced rows.  ``ids_per_range`` must be the number the
+    table was written with.  Bookings without an id are added, never replaced.
     """
-    stored = spark.read.parquet(stored_path)
-    merged, touched = merged_buckets(stored, fresh_priced, buckets)
-    staging = fresh_folder(spark, "priced-merge")
-    merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
-
-    staged = spark.read.parquet(staging)
-    touched_ids = {r[0] for r in touched.collect()}
-    written_ids = {r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()}
-    if touched_ids <= written_ids:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET_COLUMN).parquet(stored_path))
-    else:
-        whole = fresh_folder(spark, "priced-rewrite")
-        untouched = stored.join(F.broadcast(touched), BUCKET_COLUMN, "left_anti")
-        untouched.select(*staged.columns).unionByName(staged).write.mode("overwrite") \
-            .partitionBy(BUCKET_COLUMN).parquet(whole)
-        spark.read.parquet(whole).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(stored_path)
-    return {"touched_buckets": len(touched_ids), "buckets": buckets}
+    ids = loaded.select("id").distinct()
+    ranges = ids.select(id_range(ids_per_range)).distinct()
+    kept = _current_rows(spark, path).join(ranges, RANGE_COLUMN, "left_semi").join(ids, "id", "left_anti")
+    _add_version(path, kept.unionByName(priced.withColumn(RANGE_COLUMN, id_range(ids_per_range))), ranges)

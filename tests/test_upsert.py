@@ -1,40 +1,56 @@
-"""Merging a fresh load into stored priced bookings rewrites only touched buckets."""
+"""Merging a fresh load into stored priced bookings."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
 from payrecon.operators.cleaning import clean_bookings, clean_financials
 from payrecon.operators.pricing import price_bookings
 from payrecon.plans.upsert import read_priced_table, upsert_priced_bookings, write_priced_table
 from test_reconciliation import BOOKING_DDL, BOOKINGS, FIN_DDL, FINANCIALS, booking
 
 
-def priced(spark, rows_):
-    financials = clean_financials(spark.createDataFrame(FINANCIALS, FIN_DDL))
-    return price_bookings(clean_bookings(spark.createDataFrame(rows_, BOOKING_DDL)), financials)
+def load(spark, rows):
+    """Bookings as loaded, and priced."""
+    loaded = spark.createDataFrame(rows, BOOKING_DDL)
+    return loaded, price_bookings(clean_bookings(loaded), clean_financials(spark.createDataFrame(FINANCIALS, FIN_DDL)))
 
 
 def test_changed_bookings_are_replaced_and_new_ones_added(spark, tmp_path):
     stored = str(tmp_path / "priced")
-    write_priced_table(priced(spark, BOOKINGS), stored, buckets=8)
-    fresh_rows = [
+    write_priced_table(load(spark, BOOKINGS)[1], stored, ids_per_range=2)
+    fresh = [
         booking(3, "W1", "STK2", "COUNTER", duration="9"),  # corrected hours for booking 3
         booking(7, "W3", "STK1", "AUDITOR", duration="2"),  # a new booking
     ]
-    stats = upsert_priced_bookings(spark, stored, priced(spark, fresh_rows), buckets=8)
-    assert 1 <= stats["touched_buckets"] <= 2
+    upsert_priced_bookings(spark, stored, *load(spark, fresh), ids_per_range=2)
+    last = max(Path(stored, "rows").iterdir())
+    assert {p.name for p in last.glob("id_range=*")} <= {"id_range=1", "id_range=3"}
 
-    kept = [r for r in BOOKINGS if r[0] != 3]
-    expected = priced(spark, kept + fresh_rows)
+    expected = load(spark, [r for r in BOOKINGS if r[0] != 3] + fresh)[1]
     got = read_priced_table(spark, stored)
     assert got.columns == expected.columns
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
-def test_booking_moved_to_another_job_leaves_no_stale_copy(spark, tmp_path):
+def test_moved_bookings_leave_no_stale_copy(spark, tmp_path):
     stored = str(tmp_path / "priced")
-    base = [booking(1, "W1", "STK1", "COUNTER", duration="8")]
-    write_priced_table(priced(spark, base), stored, buckets=8)
-    moved = [booking(1, "W1", "STK2", "COUNTER", duration="8")]
-    upsert_priced_bookings(spark, stored, priced(spark, moved), buckets=8)
+    write_priced_table(load(spark, [booking(i, "W1", "STK1", "COUNTER", duration="8") for i in (1, 2)])[1], stored)
+    moved = [booking(1, "W1", "STK2", "COUNTER", duration="8"), booking(2, "W1", "no rate card", "COUNTER", duration="8")]
+    upsert_priced_bookings(spark, stored, *load(spark, moved))
     got = sorted((r.id, r.job_number, r.amount_paid) for r in read_priced_table(spark, stored).collect())
     assert got == [(1, "STK2", 80.0), (1, "STK2", 96.0)]
+
+
+def test_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
+    stored = str(tmp_path / "priced")
+    loaded, priced = load(spark, BOOKINGS)
+    write_priced_table(priced, stored)
+    before = sorted(read_priced_table(spark, stored).collect())
+    broken = priced.withColumn("amount_paid", F.raise_error(F.lit("stopped")).cast("double"))
+    with pytest.raises(Exception, match="stopped"):
+        upsert_priced_bookings(spark, stored, loaded, broken)
+    assert sorted(read_priced_table(spark, stored).collect()) == before

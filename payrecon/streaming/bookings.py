@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payrecon.operators.cleaning import clean_bookings
-from payrecon.operators.domains import BOOKING_DOMAINS, domain_violations, validate_domains
+from payrecon.operators.domains import BOOKING_DOMAINS, FINANCIAL_DOMAINS, domain_violations, validate_domains
 from payrecon.operators.pricing import price_bookings
 from payrecon.streaming.sinks import read_appended, read_latest, write_batch
 
@@ -35,11 +35,30 @@ def _start(stream: DataFrame, checkpoint: str, available_now: bool, name: str |
     return writer
 
 
+def _check_status(clean_financials: DataFrame) -> None:
+    validate_domains(domain_violations("staging_financials_tb", clean_financials, FINANCIAL_DOMAINS))
+
+
+def _with_known_labels(bookings: DataFrame) -> DataFrame:
+    """``bookings``, failing on a label outside its domain.
+
+    The check is part of ``job_position``, which every price depends on, so it
+    always runs.
+    """
+    failure = F.lit("Bookings hold a value outside its closed domain:")
+    known = F.lit(True)
+    for column, values in BOOKING_DOMAINS.items():
+        known = known & (F.col(column).isNull() | F.col(column).isin(list(values)))
+        failure = F.concat(failure, F.lit(f" {column}="), F.coalesce(column, F.lit("NULL")))
+    return bookings.withColumn("job_position", F.when(known, F.col("job_position")).otherwise(F.raise_error(failure)))
+
+
 def start_booking_pricing(bookings: DataFrame, clean_financials: DataFrame, output: str, checkpoint: str,
                           available_now: bool = False, name: str | None = None,
                           bookings_table: str = "staging_booking_tb") -> StreamingQuery:
     """Price a stream of raw staging bookings against cleaned financials.
 
+    An unknown ``status`` in the financials fails the call.
     Each micro-batch is checked first: a ``booked`` or ``job_position``
     value outside its domain fails the query before the batch is written.
     The batch is then cleaned, paired with every rate card of its job and
@@ -55,6 +74,7 @@ def start_booking_pricing(bookings: DataFrame, clean_financials: DataFrame, outp
         finally:
             batch.unpersist()
 
+    _check_status(clean_financials)
     return _start(bookings, checkpoint, available_now, name).foreachBatch(price_batch).start()
 
 
@@ -65,9 +85,11 @@ def start_job_totals(bookings: DataFrame, clean_financials: DataFrame, output: s
     The running sums are streaming state, saved with every batch in the
     checkpoint folder; in update mode each batch appends the new totals of
     the jobs it touched.  :func:`current_job_totals` reads the latest total
-    of every job.
+    of every job.  Labels outside their domains fail the call or the query, as
+    in :func:`start_booking_pricing`.
     """
-    priced = price_bookings(clean_bookings(bookings), clean_financials)
+    _check_status(clean_financials)
+    priced = price_bookings(clean_bookings(_with_known_labels(bookings)), clean_financials)
     totals = priced.groupBy("job_number").agg(F.sum("amount_paid").alias("updates_totals"))
     writer = _start(totals, checkpoint, available_now, name).outputMode("update")
     return writer.foreachBatch(lambda batch, batch_id: write_batch(batch, output, batch_id)).start()

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from payrecon import jobs
 from payrecon.operators.cleaning import clean_financials
+from payrecon.operators.domains import DomainViolation
 from payrecon.sources.paysheets import read_paysheet_stream
 from payrecon.streaming import bookings as booking_streams
 from payrecon.streaming import paysheets as paysheet_streams
@@ -65,16 +67,26 @@ def test_job_totals_stream_keeps_running_sums(spark, tmp_path, financials):
     assert got == [("STK1", 330.0), ("STK2", 132.0)]
 
 
-def test_pricing_stream_fails_on_unknown_label(spark, tmp_path, financials):
+@pytest.mark.parametrize("start", [booking_streams.start_booking_pricing, booking_streams.start_job_totals])
+@pytest.mark.parametrize("labels", [("COUNTER", "Maybe"), ("MANAGER", "Booked")])
+def test_booking_streams_fail_on_unknown_labels(spark, tmp_path, financials, start, labels):
     landing = str(tmp_path / "landing")
-    land(spark, [booking(9, "W1", "STK1", "COUNTER", booked="Maybe")], landing)
+    land(spark, [booking(9, "W1", "STK1", labels[0], booked=labels[1])], landing)
     stream = spark.readStream.schema(spark.read.parquet(landing).schema).parquet(landing)
-    query = booking_streams.start_booking_pricing(stream, financials, str(tmp_path / "out"),
-                                                  str(tmp_path / "progress"), available_now=True)
-    with pytest.raises(StreamingQueryException, match="Maybe"):
+    query = start(stream, financials, str(tmp_path / "out"), str(tmp_path / "progress"), available_now=True)
+    with pytest.raises(StreamingQueryException, match="Maybe|MANAGER"):
         run(query)
 
 
+@pytest.mark.parametrize("start", [booking_streams.start_booking_pricing, booking_streams.start_job_totals])
+def test_booking_streams_refuse_unknown_status(spark, tmp_path, financials, start):
+    landing = str(tmp_path / "landing")
+    land(spark, BOOKINGS, landing)
+    stream = spark.readStream.schema(spark.read.parquet(landing).schema).parquet(landing)
+    with pytest.raises(DomainViolation, match="Lost"):
+        start(stream, financials.withColumn("status", F.lit("Lost")), str(tmp_path / "out"), str(tmp_path / "progress"))
+
+
 def test_paysheet_stream_picks_up_each_file_once(spark, tmp_path):
     incoming, out, progress = tmp_path / "incoming", str(tmp_path / "out"), str(tmp_path / "progress")
     incoming.mkdir()

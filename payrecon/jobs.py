@@ -24,6 +24,7 @@ from payrecon.operators.domains import (
     staging_domain_violations,
     validate_domains,
 )
+from payrecon.operators.joins import HotKeys, find_hot_keys
 from payrecon.operators.sampling import DEFAULT_SAMPLE_ROWS, DEFAULT_SEED, sample_rows
 from payrecon.plans import quality, reconciliation, reports
 from payrecon.plans.inputs import Inputs
@@ -72,9 +73,9 @@ def clean_jobs(spark: SparkSession, folder: str) -> DataFrame:
 # --- The reconciliation -----------------------------------------------------
 
 
-def _broadcast_rows(inputs: Inputs) -> int | None:
-    """The row bound under which a stored side table is broadcast."""
-    return inputs.skew.broadcast_rows if inputs.skew else None
+def _hot_invoices(inputs: Inputs, totals: DataFrame) -> HotKeys:
+    """Invoices on more paysheets than one task should join; ``totals`` are stored."""
+    return find_hot_keys(totals, "invoice_number", inputs.skew)
 
 
 def _check_inputs(inputs: Inputs) -> None:
@@ -144,7 +145,7 @@ def stocktake_summary(spark: SparkSession, folder: str, output: str | None = Non
     _check_inputs(inputs)
     totals = _checked_totals(inputs)
     rows = reconciliation.job_rows(inputs.priced(), inputs.clean_financials, inputs.clean_jobs)
-    summary = reconciliation.stocktake_summary(rows, totals)
+    summary = reconciliation.stocktake_summary(rows, totals, _hot_invoices(inputs, totals))
     if output is None:
         return summary
     write_parquet(summary, output)
@@ -155,12 +156,11 @@ def booking_detail(spark: SparkSession, folder: str, output: str | None = None,
                    start: dt.date = SEASON_START, end: dt.date = SEASON_END) -> DataFrame:
     """Priced bookings of known workers on jobs inside the window, with job totals."""
     inputs = _inputs(spark, folder)
-    priced = _validated_priced(inputs)
-    # Job rows are small and feed a join whose strategy depends on their size,
-    # so they are computed once and kept in the shared folder.
+    # Priced once for both the job totals and the detail.
+    priced = materialize(_validated_priced(inputs))
     rows = materialize(reconciliation.job_rows(priced, inputs.clean_financials, inputs.clean_jobs))
     detail = reconciliation.booking_detail(priced, inputs.workers, rows, start, end,
-                                           inputs.hot_workers, inputs.hot_jobs, _broadcast_rows(inputs))
+                                           inputs.hot_workers, inputs.hot_jobs)
     if output is None:
         return detail
     write_parquet(detail, output)
@@ -196,9 +196,10 @@ def run_reconciliation(inputs: Inputs, output: str, start: dt.date = SEASON_STAR
     written = spark.read.parquet(f"{out}/bookings")
     rows = materialize(reconciliation.job_rows(written, financials, inputs.clean_jobs))
 
-    write_parquet(reconciliation.stocktake_summary(rows, totals), f"{out}/stocktake_summary")
+    summary = reconciliation.stocktake_summary(rows, totals, _hot_invoices(inputs, totals))
+    write_parquet(summary, f"{out}/stocktake_summary")
     detail = reconciliation.booking_detail(written, inputs.workers, rows, start, end,
-                                           inputs.hot_workers, inputs.hot_jobs, _broadcast_rows(inputs))
+                                           inputs.hot_workers, inputs.hot_jobs)
     write_parquet(detail, f"{out}/booking_detail")
 
     counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in OUTPUTS]
@@ -258,7 +259,8 @@ def paysheet_invoices_without_job(spark: SparkSession, folder: str) -> DataFrame
     """Per-file paysheet invoice totals that match no reconciled job."""
     inputs = _inputs(spark, folder)
     rows = reconciliation.job_rows(inputs.priced(), inputs.clean_financials, inputs.clean_jobs)
-    return reconciliation.paysheet_invoices_without_job(_checked_totals(inputs), rows)
+    totals = _checked_totals(inputs)
+    return reconciliation.paysheet_invoices_without_job(totals, rows, _hot_invoices(inputs, totals))
 
 
 # --- Payroll reports -------------------------------------------------------

@@ -10,153 +10,87 @@ Two concerns live here:
 
 * **Skew.**  One job (or one worker) may hold a large share of all bookings.
   A sort-merge join sends every row of a key to one task, so such a key
-  would stall the stage.  :func:`find_hot_keys` spots keys above a row budget
-  with one partially aggregated count over the key column.  When there are
-  hot keys, :func:`join_tables` first checks the right side: if it holds at
-  most ``broadcast_rows`` rows (counted with a bounded ``limit``), it is
-  broadcast and the big side is never shuffled, so skew cannot matter.
-  Otherwise each hot key's left rows are spread over several splits with a
-  salt, and only the few matching right rows are replicated per split.  The
-  hot-key list is bounded by ``max_keys``, so the small table carrying it is
-  safe to broadcast.  Identical copies of one row are split by the input
-  partition they come from; Spark's adaptive skew-join splitting covers
-  what remains.
+  would stall the stage.  :func:`find_hot_keys` lists every key above a row
+  budget, with one partially aggregated count over the key column.
+  :func:`join_tables` spreads the left rows of a hot key over several splits
+  and repeats the few matching right rows for each split.  Left rows without a
+  key match nothing, but left and anti joins keep them, so they are spread as
+  well.  Whether a side is broadcast is left to Spark, which knows the sizes of
+  scanned and stored tables.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from payrecon.sources.sinks import materialize
 
 RIGHT_SUFFIX = "_right"
 
 _HOT_KEY = "__hot_key"
-_SALTS = "__salts"
+_SPLITS = "__splits"
 _SALT = "__salt"
 _RIGHT_KEY = "__right_key"
 
 
 @dataclass(frozen=True)
 class SkewPolicy:
-    """When a join key counts as hot, and how finely hot keys are split.
-
-    ``split_rows`` is the number of left rows one task should join for a
-    single key; keys above it are salted into ``ceil(rows / split_rows)``
-    splits.  ``max_keys`` bounds how many hot keys are tracked, which bounds
-    the size of the broadcast hot-key table.  Keys beyond the bound hold
-    fewer rows than every tracked key and are left to adaptive execution.
-    A right side of at most ``broadcast_rows`` rows is broadcast instead of
-    salting.
-    """
+    """``split_rows`` is the number of left rows that one task should join for a single key."""
 
     split_rows: int = 2_000_000
-    max_keys: int = 1_000
-    broadcast_rows: int = 500_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hot values of one join key and the number of splits for each."""
+    """A stored table of the hot values of one join key and the number of splits for each.
+
+    It has at most one row per ``split_rows`` rows of the table it was made from.
+    """
 
-    splits: dict = field(default_factory=dict)
-    broadcast_rows: int = SkewPolicy.broadcast_rows
+    table: DataFrame | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.splits)
+        return self.table is not None
 
 
 NO_HOT_KEYS = HotKeys()
 
 
 def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy | None = SkewPolicy()) -> HotKeys:
-    """Count rows per ``key`` and return the keys above the policy's budget.
+    """All values of ``key`` with more rows than the policy's budget.
 
     Only the key column is read; the count is aggregated map-side, so even a
     key holding a third of all rows costs one row per task in the shuffle.
-    At most ``policy.max_keys`` rows reach the driver.
     """
     if policy is None:
         return NO_HOT_KEYS
-    rows = (
-        df.select(F.col(key).alias(_HOT_KEY))
-        .where(F.col(_HOT_KEY).isNotNull())
-        .groupBy(_HOT_KEY)
-        .count()
-        .where(F.col("count") > policy.split_rows)
-        .orderBy(F.desc("count"))
-        .limit(policy.max_keys)
-        .collect()
-    )
-    splits = {r[_HOT_KEY]: int(math.ceil(r["count"] / policy.split_rows)) for r in rows}
-    return HotKeys(splits, policy.broadcast_rows)
-
-
-def find_hot_keys_of(df: DataFrame, keys: Sequence[str],
-                     policy: SkewPolicy | None = SkewPolicy()) -> dict[str, HotKeys]:
-    """:func:`find_hot_keys` for several key columns of one table in one pass.
-
-    The key columns must share one type.  Each row is expanded into one
-    (column, value) pair per key and the pairs are counted map-side, so the
-    table is scanned once however many keys are checked.  At most
-    ``policy.max_keys`` hot values per column reach the driver.
-    """
-    if policy is None:
-        return {k: NO_HOT_KEYS for k in keys}
-    types = {df.schema[k].dataType for k in keys}
-    if len(types) != 1:
-        raise ValueError(f"Key columns must share one type, got {sorted(map(str, types))}")
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("__column"), F.col(k).alias(_HOT_KEY)) for i, k in enumerate(keys)
-    ])).alias("__pair")
-    counts = (
-        df.select(pairs)
-        .select("__pair.__column", f"__pair.{_HOT_KEY}")
-        .where(F.col(_HOT_KEY).isNotNull())
-        .groupBy("__column", _HOT_KEY)
-        .count()
-        .where(F.col("count") > policy.split_rows)
-    )
-    rank = F.row_number().over(Window.partitionBy("__column").orderBy(F.desc("count"), F.col(_HOT_KEY)))
-    rows = counts.withColumn("__rank", rank).where(F.col("__rank") <= policy.max_keys).collect()
-    splits: dict[str, dict] = {k: {} for k in keys}
-    for r in rows:
-        splits[keys[r["__column"]]][r[_HOT_KEY]] = int(math.ceil(r["count"] / policy.split_rows))
-    return {k: HotKeys(splits[k], policy.broadcast_rows) for k in keys}
-
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """Whether ``df`` holds at most ``rows`` rows; reads no more than ``rows + 1``."""
-    return df.limit(rows + 1).count() <= rows
+    splits = F.ceil(F.count(F.lit(1)) / policy.split_rows)
+    keys = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(_HOT_KEY)).agg(splits.alias(_SPLITS))
+    table = materialize(keys.where(F.col(_SPLITS) > 1))
+    return NO_HOT_KEYS if table.isEmpty() else HotKeys(table)
 
 
-def _hot_table(df: DataFrame, hot: HotKeys, key_type: T.DataType) -> DataFrame:
-    schema = T.StructType([
-        T.StructField(_HOT_KEY, key_type, False),
-        T.StructField(_SALTS, T.IntegerType(), False),
-    ])
-    return df.sparkSession.createDataFrame(list(hot.splits.items()), schema)
+def _with_splits(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """``df`` with the number of splits of each row's key."""
+    if not hot:
+        return df.withColumn(_SPLITS, F.lit(1).cast("long"))
+    tagged = df.join(hot.table, df[key] == hot.table[_HOT_KEY], "left")
+    return tagged.drop(_HOT_KEY).withColumn(_SPLITS, F.coalesce(_SPLITS, F.lit(1)))
 
 
 def _salt_left(left: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    table = F.broadcast(_hot_table(left, hot, left.schema[key].dataType))
-    tagged = left.join(table, left[key] == table[_HOT_KEY], "left").drop(_HOT_KEY)
     # A row id keeps the salt to one narrow column, so unused columns stay unread.
-    spread_by = ["id"] if "id" in left.columns and key != "id" else left.columns
-    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in spread_by])
-    salt = F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_SALTS)).cast("int"))
-    return tagged.withColumn(_SALT, salt).drop(_SALTS)
+    row = F.xxhash64(*(["id"] if "id" in left.columns and key != "id" else left.columns))
+    salt = F.when(F.col(key).isNull(), row).otherwise(F.pmod(row, F.col(_SPLITS)))
+    return _with_splits(left, key, hot).withColumn(_SALT, salt).drop(_SPLITS)
 
 
 def _salt_right(right: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    table = F.broadcast(_hot_table(right, hot, right.schema[key].dataType))
-    tagged = right.join(table, right[key] == table[_HOT_KEY], "left").drop(_HOT_KEY)
-    splits = F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)
-    return tagged.withColumn(_SALT, F.explode(splits)).drop(_SALTS)
+    splits = F.sequence(F.lit(0).cast("long"), F.col(_SPLITS) - 1)
+    return _with_splits(right, key, hot).withColumn(_SALT, F.explode(splits)).drop(_SPLITS)
 
 
 def join_tables(
@@ -167,19 +101,14 @@ def join_tables(
     how: str = "inner",
     hot: HotKeys = NO_HOT_KEYS,
     suffix: str = RIGHT_SUFFIX,
-    broadcast_at_most: int | None = None,
 ) -> DataFrame:
     """Equi-join on one key with a fixed column layout.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  For an inner or left join
     the result has the left columns in order, then the right columns except
     its key, a clashing name taking ``suffix``.  NULL keys never match; empty
-    strings match each other.  ``hot`` lists keys to salt (see
-    :func:`find_hot_keys`).  ``broadcast_at_most`` asks for the right side
-    to be counted (reading at most that many rows plus one) and broadcast
-    when it is no bigger, for a right side whose size the optimizer cannot
-    estimate, such as a checkpointed table; pass it only for a right side
-    that is cheap to read twice.
+    strings match each other.  ``hot`` lists the left side's keys to split (see
+    :func:`find_hot_keys`).
     """
     right_on = right_on or left_on
     left_cols = list(left.columns)
@@ -191,14 +120,9 @@ def join_tables(
     if how in ("left_semi", "left_anti"):
         r = r.select(_RIGHT_KEY).distinct()
 
-    limit = hot.broadcast_rows if hot else broadcast_at_most
-    if limit is not None and has_at_most(r, limit):
-        joined = left.join(F.broadcast(r), left[left_on] == r[_RIGHT_KEY], how)
-    elif hot:
-        l_salted = _salt_left(left, left_on, hot)
-        r_salted = _salt_right(r, _RIGHT_KEY, hot)
-        cond = (l_salted[left_on] == r_salted[_RIGHT_KEY]) & (l_salted[_SALT] == r_salted[_SALT])
-        joined = l_salted.join(r_salted, cond, how)
+    if hot or how in ("left", "left_anti"):
+        left, r = _salt_left(left, left_on, hot), _salt_right(r, _RIGHT_KEY, hot)
+        joined = left.join(r, (left[left_on] == r[_RIGHT_KEY]) & (left[_SALT] == r[_SALT]), how)
     else:
         joined = left.join(r, left[left_on] == r[_RIGHT_KEY], how)
 

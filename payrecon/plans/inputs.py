@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from payrecon.operators.cleaning import clean_bookings, clean_financials, clean_jobs
-from payrecon.operators.joins import NO_HOT_KEYS, HotKeys, SkewPolicy, find_hot_keys, find_hot_keys_of
+from payrecon.operators.joins import HotKeys, SkewPolicy, find_hot_keys
 from payrecon.operators.pricing import price_bookings
 from payrecon.sources.paysheets import paysheet_files_table, read_paysheet_folder, spread_files
 from payrecon.sources.staging import (
@@ -95,25 +95,14 @@ class Inputs:
         return clean_jobs(self.jobs)
 
     @cached_property
-    def _hot_keys(self) -> dict[str, HotKeys]:
-        # Job and worker numbers are counted in one pass over the bookings.
-        keys = ("job_number", "student_number")
-        if not self.skew:
-            return {k: NO_HOT_KEYS for k in keys}
-        schema = self.stored_bookings.schema
-        if schema["job_number"].dataType == schema["student_number"].dataType:
-            return find_hot_keys_of(self.stored_bookings, keys, self.skew)
-        return {k: find_hot_keys(self.stored_bookings, k, self.skew) for k in keys}
-
-    @property
     def hot_jobs(self) -> HotKeys:
         """Job numbers holding more bookings than one task should join."""
-        return self._hot_keys["job_number"]
+        return find_hot_keys(self.stored_bookings, "job_number", self.skew)
 
-    @property
+    @cached_property
     def hot_workers(self) -> HotKeys:
         """Worker numbers holding more bookings than one task should join."""
-        return self._hot_keys["student_number"]
+        return find_hot_keys(self.stored_bookings, "student_number", self.skew)
 
     def priced(self) -> DataFrame:
         """Bookings priced against their job's rate card."""

@@ -77,15 +77,16 @@ def windowed_jobs(jobs: DataFrame, start: dt.date = SEASON_START, end: dt.date =
     return in_window(jobs, start, end).orderBy(F.col("date_of_job").asc(), F.col("job_number").asc())
 
 
-def stocktake_summary(jobs: DataFrame, file_totals: DataFrame) -> DataFrame:
+def stocktake_summary(jobs: DataFrame, file_totals: DataFrame, hot_invoices: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """Pair each reconciled job row with its invoice's total in every file.
 
     An invoice in f files gives f rows per job row; jobs sharing an invoice
     each get its full total; NULL invoices never match.  File names are not
-    output and totals are never summed across files.
+    output and totals are never summed across files.  An invoice on nearly every
+    paysheet has many totals and few jobs, so ``hot_invoices`` splits the totals.
     """
-    totals = file_totals.select("invoice_number", "stocktake_totals")
-    return join_tables(jobs.select(*JOB_ROW_COLUMNS), totals, "invoice_number")
+    joined = join_tables(file_totals, jobs.select(*JOB_ROW_COLUMNS), "invoice_number", hot=hot_invoices)
+    return joined.select(*JOB_ROW_COLUMNS, "stocktake_totals")
 
 
 def with_workers(priced: DataFrame, workers: DataFrame, hot_workers: HotKeys = NO_HOT_KEYS) -> DataFrame:
@@ -99,20 +100,17 @@ def with_workers(priced: DataFrame, workers: DataFrame, hot_workers: HotKeys = N
 
 def booking_detail(priced: DataFrame, workers: DataFrame, jobs: DataFrame,
                    start: dt.date = SEASON_START, end: dt.date = SEASON_END,
-                   hot_workers: HotKeys = NO_HOT_KEYS, hot_jobs: HotKeys = NO_HOT_KEYS,
-                   broadcast_jobs_at_most: int | None = None) -> DataFrame:
+                   hot_workers: HotKeys = NO_HOT_KEYS, hot_jobs: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """Priced bookings of known workers on jobs inside the window, with job totals.
 
     ``jobs`` are reconciled job rows (see :func:`job_rows`).  Every windowed
     row of the booking's job is added, so k financials rows give k x k
-    copies; job totals still count bookings of unknown workers.  When
-    ``jobs`` is stored (checkpointed or written), ``broadcast_jobs_at_most``
-    lets the windowed rows be counted and broadcast if they are at most that
-    many, so the wide booking rows are not shuffled by job number.
+    copies; job totals still count bookings of unknown workers.  Pass ``jobs``
+    as a stored table: Spark then knows its size and need not shuffle the wide
+    booking rows by job number when it is small.
     """
     windowed = in_window(jobs.select(*JOB_ROW_COLUMNS), start, end)
-    return join_tables(with_workers(priced, workers, hot_workers), windowed, "job_number", hot=hot_jobs,
-                       broadcast_at_most=broadcast_jobs_at_most)
+    return join_tables(with_workers(priced, workers, hot_workers), windowed, "job_number", hot=hot_jobs)
 
 
 def bookings_with_job(priced: DataFrame, workers: DataFrame, clean_jobs: DataFrame,
@@ -128,10 +126,11 @@ def invoices_without_paysheet(jobs: DataFrame, file_totals: DataFrame) -> DataFr
                        "invoice_number", how="left_anti")
 
 
-def paysheet_invoices_without_job(file_totals: DataFrame, jobs: DataFrame) -> DataFrame:
+def paysheet_invoices_without_job(file_totals: DataFrame, jobs: DataFrame,
+                                  hot_invoices: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """Per-file invoice totals whose invoice matches no reconciled job row."""
     return join_tables(file_totals.select("file_name", "invoice_number", "stocktake_totals"),
-                       jobs.select("invoice_number"), "invoice_number", how="left_anti")
+                       jobs.select("invoice_number"), "invoice_number", how="left_anti", hot=hot_invoices)
 
 
 def job_pay_differences(jobs: DataFrame, invoice_totals: DataFrame) -> DataFrame:

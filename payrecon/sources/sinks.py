@@ -34,13 +34,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` to a new folder under the shared work folder and read it back.
 
-    Used for small intermediates read by several steps, so each input is
-    read once and a lost executor does not force recomputing them.
+    Used for intermediates read by several steps, so each input is read once
+    and a lost executor does not force recomputing them.  Spark knows the size
+    of the result when it plans a join.
     """
-    sc = df.sparkSession.sparkContext
-    folder = checkpoint_folder(df.sparkSession)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    folder = fresh_folder(df.sparkSession, "intermediate")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

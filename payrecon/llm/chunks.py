@@ -8,7 +8,9 @@ another.  Words repeat so often that most chunks are found in a bounded cache.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 
@@ -18,6 +20,18 @@ CACHED_CHUNKS = 400_000
 SLICE_CHARS = 1 << 20
 
 
+@contextmanager
+def paused_cycle_search() -> Iterator[None]:
+    """Keep Python from searching large caches for reference cycles, which they never hold, as they grow."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
+
+
 class ChunkEncoder:
     """``encode`` maps a list of chunks to their values; calls give values by text."""
 
@@ -34,6 +48,7 @@ class ChunkEncoder:
         if new:
             known.update(zip(new, self.encode([before + chunk for chunk in new]), strict=True))
 
+    @paused_cycle_search()
     def __call__(self, texts: list[str]) -> list[list]:
         """For each text the values of its chunks in order.
 

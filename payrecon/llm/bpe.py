@@ -37,6 +37,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: States a transducer keeps; beyond it they are built afresh.
 MAX_STATES = 200_000
+#: Stands for the rank of bytes that are no token.
+NO_RANK = 1 << 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -53,6 +55,7 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.open = {token[:i] for token in ranks for i in range(1, len(token))}
         self._pairs: dict[tuple[int, int], bool] = {}
+        self._known_edges: dict[int, tuple[list[bytes], list[bytes]]] = {}
         self._reset()
 
     def _reset(self) -> None:
@@ -62,24 +65,59 @@ class Transducer:
         self._steps: dict[int, list] = {}
         self._state(b"", (0,))
 
-    def _merge(self, data: bytes) -> list[int]:
-        """Plain BPE: join the neighbours of least rank until none can be joined."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 40), i) for i in range(len(parts) - 1))
-            if rank == 1 << 40:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+    def _edges(self, token: int) -> tuple[list[bytes], list[bytes]]:
+        """The parts at the left and at the right end of a token while plain BPE merges it.
+
+        Both lists are empty for a token that merging its bytes does not give.
+        """
+        if token not in self._known_edges:
+            data = self.tokens[token]
+            parts = [data[i : i + 1] for i in range(len(data))]
+            left, right = [parts[0]], [parts[-1]]
+            while len(parts) > 1:
+                rank, at = min((self.ranks.get(parts[i] + parts[i + 1], NO_RANK), i) for i in range(len(parts) - 1))
+                if rank == NO_RANK:
+                    left, right = [], []
+                    break
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+                if at == 0:
+                    left.append(parts[0])
+                if at == len(parts) - 1:
+                    right.append(parts[-1])
+            self._known_edges[token] = left, right
+        return self._known_edges[token]
 
     def _may_follow(self, before: int, token: int) -> bool:
-        """Whether merging leaves the border between two tokens alone."""
+        """Whether merging leaves the border between two tokens alone.
+
+        Both tokens grow in the order of ranks.  The border falls if the parts
+        beside it can be joined before either of them grows.
+        """
         key = (before, token)
-        if key not in self._pairs:
+        known = self._pairs.get(key)
+        if known is None:
             if len(self._pairs) > 10 * self.max_states:
                 self._pairs.clear()
-            self._pairs[key] = self._merge(self.tokens[before] + self.tokens[token]) == [before, token]
-        return self._pairs[key]
+            known = self._pairs[key] = self._border_stays(self._edges(before)[1], self._edges(token)[0])
+        return known
+
+    def _border_stays(self, left: list[bytes], right: list[bytes]) -> bool:
+        if not left or not right:
+            return False
+        rank, i, j = self.ranks.get, 0, 0
+        while True:
+            left_grows = rank(left[i + 1]) if i + 1 < len(left) else NO_RANK
+            right_grows = rank(right[j + 1]) if j + 1 < len(right) else NO_RANK
+            joined = rank(left[i] + right[j], NO_RANK)
+            # Of equal ranks the leftmost pair is merged first.
+            if joined < left_grows and joined <= right_grows and joined != NO_RANK:
+                return False
+            if left_grows == right_grows == NO_RANK:
+                return True
+            if left_grows <= right_grows:
+                i += 1
+            else:
+                j += 1
 
     def _step(self, state: int, byte: int, follows: bool) -> tuple[int, tuple[int, ...]]:
         """Next state and tokens settled by one more byte.
@@ -91,14 +129,17 @@ class Transducer:
         """
         data, last = self._open_bytes[state]
         data += bytes((byte,))
-        tails = [data[start:] for start in range(len(data))]
-        open_starts = [i for i, tail in enumerate(tails) if last[i] is not None and tail in self.open]
-        token = None
-        for start, tail in enumerate(tails):
-            found = self.ranks.get(tail)
-            if found is not None and last[start] is not None and (self._may_follow(last[start], found) if start else follows):
-                token = found
-                break
+        open_starts, token = [], None
+        for start, before in enumerate(last):
+            if before is None:
+                continue
+            tail = data[start:]
+            if tail in self.open:
+                open_starts.append(start)
+            if token is None:
+                found = self.ranks.get(tail)
+                if found is not None and (self._may_follow(before, found) if start else follows):
+                    token = found
         last = (*last, token)
         # Tokens up to ``at`` are part of the encoding whichever bytes follow.
         borders = [] if token is None else self._borders(last)
@@ -129,14 +170,18 @@ class Transducer:
         """Token ids of one piece of text."""
         if len(self._open_bytes) > self.max_states:
             self._reset()
-        state, before, out, steps = 0, -1, [], self._steps
+        state, before, out, steps, pairs = 0, -1, [], self._steps, self._pairs
         for byte in data:
             key = state << 8 | byte
             step = steps.get(key)
             if step is None:
                 # The token that all open bytes would make, and the outcomes if it may not or may follow.
                 step = steps[key] = [self.ranks.get(self._open_bytes[state][0] + bytes((byte,))), None, None]
-            follows = step[0] is None or before < 0 or self._may_follow(before, step[0])
+            follows = True
+            if step[0] is not None and before >= 0:
+                follows = pairs.get((before, step[0]))
+                if follows is None:
+                    follows = self._may_follow(before, step[0])
             outcome = step[1 + follows]
             if outcome is None:
                 outcome = step[1 + follows] = self._step(state, byte, follows)

@@ -2,8 +2,9 @@
 
 Fixed cutoffs for symbol shares, repeated lines or word lengths fit one kind
 of text and misjudge another.  Here each (language, source) pair sets its own
-limits: a mergeable quantile sketch of every measure gives the pair's middle
-half, and a document is rejected when a measure lies far outside it.  Sketches
+limits: a mergeable quantile sketch of every measure gives the pair's median and
+upper quartile, and a document is rejected when a measure lies far above them.  Quartiles
+hold even where a tenth or more of a source is junk, which would carry higher quantiles along.  Sketches
 of sources with few documents are merged into one sketch of their language, so
 that a small source does not judge itself by a handful of rows.
 
@@ -29,19 +30,21 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 #: A source with fewer documents than this takes the limits of its language.
 MIN_GROUP_ROWS = 200
-#: Distance from the middle half, in widths of it, at which a measure is an outlier.
-FENCE = 3.0
+#: Distance above the upper quartile, in steps from the median to it, at which a measure is an outlier.
+FENCE = 12.0
 
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 _CAPITALS = np.zeros(256, dtype=bool)
 _CAPITALS[65:91] = True
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines",
+          "n_same_words")
 
-#: Each measure with the least deviation above the upper quartile that can count as
-#: an outlier, so that groups of near-constant documents do not reject small differences.
-MEASURES: dict[str, float] = {"symbols": 0.05, "capitals": 0.3, "dup_lines": 0.3, "word_length": 6.0}
+#: Each measure with its noise: what two symbols, capitals or repeated words add to a text of
+#: ``MIN_WORDS`` words, one repeated line to a text of three, and chance to its mean word length.
+#: It only decides in groups whose own spread is smaller.
+MEASURES: dict[str, float] = {"symbols": 0.02, "capitals": 0.02, "dup_lines": 0.34, "same_words": 0.1, "word_length": 1.0}
 
 
 def _repeated(keys: np.ndarray) -> np.ndarray:
@@ -51,7 +54,8 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
     return np.isin(keys, twice) if len(twice) else np.zeros(len(keys), dtype=bool)
 
 
-def _repeated_lines(texts: Texts, running: np.ndarray, word_starts: np.ndarray) -> np.ndarray:
+def _lines(texts: Texts, running: np.ndarray, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many lines with words each text has, and how many of them repeat an earlier one."""
     breaks = np.flatnonzero(texts.data == 10)
     start = np.sort(np.concatenate((texts.offsets[:-1], breaks + 1)))
     end = np.sort(np.concatenate((breaks, texts.offsets[1:])))
@@ -60,7 +64,8 @@ def _repeated_lines(texts: Texts, running: np.ndarray, word_starts: np.ndarray)
     owner = np.searchsorted(texts.offsets, start, "right") - 1
     keys = range_hashes(running, start, end) ^ mix(owner.astype(np.uint64) + np.uint64(1))
     _, first = np.unique(keys, return_index=True)
-    return np.bincount(owner, minlength=len(texts)) - np.bincount(owner[first], minlength=len(texts))
+    lines = np.bincount(owner, minlength=len(texts))
+    return lines, lines - np.bincount(owner[first], minlength=len(texts))
 
 
 def count_text(texts: Texts) -> dict[str, np.ndarray]:
@@ -70,14 +75,18 @@ def count_text(texts: Texts) -> dict[str, np.ndarray]:
     first, hashes = windows(words, REPEAT_WINDOW)
     again = first[_repeated(hashes ^ mix(words.text[first].astype(np.uint64) + np.uint64(1)))]
     repeats = words.text[covered(len(words.text), again, REPEAT_WINDOW)]
+    same = (words.hash[1:] == words.hash[:-1]) & (words.text[1:] == words.text[:-1])
+    lines, dup_lines = _lines(texts, running, words.start)
     characters = (texts.data & 0xC0) != 0x80
     return {
         "n_words": np.bincount(words.text, minlength=len(texts)),
         "word_chars": texts.per_text(SPACED[texts.data] & characters),
         "n_symbols": texts.per_text(_SYMBOLS[texts.data]),
-        "n_dup_lines": _repeated_lines(texts, running, words.start),
+        "n_dup_lines": dup_lines,
         "n_repeat_words": np.bincount(repeats, minlength=len(texts)),
         "n_capitals": texts.per_text(_CAPITALS[texts.data]),
+        "n_lines": lines,
+        "n_same_words": np.bincount(words.text[1:][same], minlength=len(texts)),
     }
 
 
@@ -110,7 +119,8 @@ def measures(counts: str = "_counts") -> dict[str, Column]:
     per = lambda top, bottom: F.coalesce(F.try_divide(c[top], c[bottom]), F.lit(0.0))
     return {
         "symbols": per("n_symbols", "word_chars"), "capitals": per("n_capitals", "word_chars"),
-        "dup_lines": per("n_dup_lines", "n_words"), "word_length": per("word_chars", "n_words"),
+        "dup_lines": per("n_dup_lines", "n_lines"), "same_words": per("n_same_words", "n_words"),
+        "word_length": per("word_chars", "n_words"),
     }
 
 
@@ -141,8 +151,8 @@ def learn_limits(counted: DataFrame, lang: str = "lang", source: str = "source",
 
     def limit(m: str) -> Column:
         sketch = F.when(F.col("n") >= min_rows, F.col(m)).otherwise(F.col(f"all_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(fence * (high - low), F.lit(MEASURES[m]))).alias(f"limit_{m}")
+        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
+        return (high + F.greatest(fence * (high - middle), F.lit(MEASURES[m]))).alias(f"limit_{m}")
 
     return both.select("_lang", "_source", *[limit(m) for m in MEASURES])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -48,6 +49,20 @@ def test_good_documents_keep_their_columns_and_junk_goes(docs):
     assert quality.keep_good_documents(docs.limit(0)).count() == 0
 
 
+def test_limits_follow_each_source_and_repetition_is_junk(spark):
+    # Made-up texts: prose of varied word lengths, tables in one source, and junk.
+    rng = random.Random(3)
+    prose = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(80)) for _ in range(240)]
+    table = [text.replace(" ", " | ", 20 + i % 9) for i, text in enumerate(prose)]
+    stutter = " ".join(f"word{j} " * 6 for j in range(8))
+    lines = "\n".join([*(f"line {i} of ten with some words in it" for i in range(3)), *["menu"] * 7])
+    junk = {"stutter": stutter, "lines": lines, "table": table[0]}
+    rows = [(t, "en", "prose") for t in [*prose, *junk.values()]] + [(t, "en", "tables") for t in table]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    kept = Counter((r["text"], r["source"]) for r in quality.keep_good_documents(docs).collect())
+    assert kept == Counter([(t, "prose") for t in prose] + [(t, "tables") for t in table])
+
+
 def test_benchmark_passages_are_found_word_by_word(spark, docs):
     text = texts()[5]
     passage = re.sub("[a-z]", lambda m: m[0].upper(), " ".join(text.split(" ")[20:34]))

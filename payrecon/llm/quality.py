@@ -2,11 +2,12 @@
 
 Fixed cutoffs for symbol shares, repeated lines or word lengths fit one kind
 of text and misjudge another.  Here each (language, source) pair sets its own
-limits: a mergeable quantile sketch of every measure gives the pair's median and
-upper quartile, and a document is rejected when a measure lies far above them.  Quartiles
-hold even where a tenth or more of a source is junk, which would carry higher quantiles along.  Sketches
-of sources with few documents are merged into one sketch of their language, so
-that a small source does not judge itself by a handful of rows.
+limits: a mergeable quantile sketch of every measure gives the pair's median
+and upper quartile, and a document is rejected when a measure lies far above
+them.  Quartiles hold even where a tenth or more of a source is junk, which
+would carry higher quantiles along.  The limits of a pair are blended with those
+of its language, which weigh more the fewer documents the pair has, so that a
+small source does not judge itself by a handful of rows.
 
 A document below the base rules (too few words, or too many words in repeated
 windows) is rejected whatever its source.
@@ -28,8 +29,8 @@ from payrecon.llm.words import SPACED, Texts, covered, find_words, mix, range_ha
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
-#: A source with fewer documents than this takes the limits of its language.
-MIN_GROUP_ROWS = 200
+#: Number of documents at which a source's own limits weigh as much as its language's.
+EVEN_ROWS = 50
 #: Distance above the upper quartile, in steps from the median to it, at which a measure is an outlier.
 FENCE = 12.0
 
@@ -131,7 +132,7 @@ def base_failed(counts: str = "_counts") -> Column:
 
 
 def learn_limits(counted: DataFrame, lang: str = "lang", source: str = "source",
-                 min_rows: int = MIN_GROUP_ROWS, fence: float = FENCE) -> DataFrame:
+                 even_rows: int = EVEN_ROWS, fence: float = FENCE) -> DataFrame:
     """Upper limits of every measure for each (language, source).
 
     One pass builds a quantile sketch per pair, partly in each task, so a
@@ -149,12 +150,14 @@ def learn_limits(counted: DataFrame, lang: str = "lang", source: str = "source",
         *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
     both = sketches.join(languages, F.col("_lang").eqNullSafe(F.col("_of")))
 
-    def limit(m: str) -> Column:
-        sketch = F.when(F.col("n") >= min_rows, F.col(m)).otherwise(F.col(f"all_{m}"))
+    def limit(m: str, sketch: str) -> Column:
         middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return (high + F.greatest(fence * (high - middle), F.lit(MEASURES[m]))).alias(f"limit_{m}")
+        return high + F.greatest(fence * (high - middle), F.lit(MEASURES[m]))
 
-    return both.select("_lang", "_source", *[limit(m) for m in MEASURES])
+    # Blended by ratio: a language of very different sources has wide limits, which would swamp a sum.
+    own = F.col("n") / (F.col("n") + even_rows)
+    return both.select("_lang", "_source", *[
+        (F.pow(limit(m, m), own) * F.pow(limit(m, f"all_{m}"), 1 - own)).alias(f"limit_{m}") for m in MEASURES])
 
 
 def judge(counted: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:

@@ -63,6 +63,16 @@ def test_limits_follow_each_source_and_repetition_is_junk(spark):
     assert kept == Counter([(t, "prose") for t in prose] + [(t, "tables") for t in table])
 
 
+def test_limits_change_smoothly_as_a_source_grows(spark):
+    # Made-up texts: plain ones, and two sources of tables that differ by two documents.
+    plain = " ".join(f"word{j}" for j in range(40))
+    tables = [plain.replace(" ", " | ", 20 + i % 9) for i in range(201)]
+    rows = [(plain, "en", "plain")] * 1500 + [(t, "en", "a") for t in tables[:199]] + [(t, "en", "b") for t in tables]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    limits = {r["_source"]: r["limit_symbols"] for r in quality.learn_limits(quality.with_counts(docs)).collect()}
+    assert limits["a"] == pytest.approx(limits["b"], rel=0.02) and limits["plain"] < limits["a"]
+
+
 def test_benchmark_passages_are_found_word_by_word(spark, docs):
     text = texts()[5]
     passage = re.sub("[a-z]", lambda m: m[0].upper(), " ".join(text.split(" ")[20:34]))

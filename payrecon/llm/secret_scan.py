@@ -1,9 +1,11 @@
 """Finding credentials in texts, with a random forest against false positives.
 
 A pattern proposes long strings with digits: keys and tokens, but also card
-numbers, identifiers and checksums.  A random forest tells them apart by length,
-changes between kinds of characters, how much of the string consists of ordinary
-words, whether it is part of a path, and the words around it.
+numbers, identifiers and checksums.  It also proposes what is assigned to a name
+such as ``password``, however short, and keys with a known prefix.  A random forest
+tells them apart by length, changes between kinds of characters, how much of the
+string consists of ordinary words, whether it is part of a path, and the words
+around it.  Where a name or prefix makes the case clear, that decides.
 
 The forest learns from labelled findings.  Where no reviewed ones are given, those
 that clear rules decide are taken from the corpus itself: values assigned to a name
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 from payrecon.llm.spans import let, matches
 from payrecon.llm.tables import read_table, stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+=*+"
 #: Labelled findings that the forest is fitted on, at most.
 MAX_LABELLED = 20_000
 TREES, DEPTH = 20, 5
@@ -35,10 +36,28 @@ DICTIONARY = (
     "client", "public", "static", "class", "value", "number", "order", "group", "state", "start", "event",
 )
 _WORDS = "(?:" + "|".join(DICTIONARY) + ")"
-_SECRET_NAME = r"(?i)(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|auth|credential|private[_-]?key)s?"
+_PASSWORD_NAME = r"(?i:secret(?:[_-]?key)?|passw(?:or)?d|passphrase|pwd)s?"
+_SECRET_NAME = rf"(?:{_PASSWORD_NAME}|(?i:token|api[_-]?key|access[_-]?key|auth|credential|private[_-]?key)s?)"
 _PLAIN_NAME = r"(?i)\b(?:sha-?[0-9]+|md5|checksum|digest|commit|revision|uuid|isbn|order|invoice|card|iban)\b"
-_ASSIGNED = r"\s{0,3}[=:]\s{0,3}[\"']?$"
-_KNOWN_PREFIX = r"^(?:AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abp]-|sk_live_|rk_live_)"
+_ASSIGNMENT = r"[\"']?\s{0,3}[=:]{1,2}>?\s{0,3}"
+_ASSIGNED = _ASSIGNMENT + "[\"']?$"
+_KNOWN_KEY = (r"(?:A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])"
+              r"|(?:gh[opsur]_|github_pat_|glpat-|xox[abp]-|[sr]k_live_)[A-Za-z0-9_-]{10,}+)")
+#: Stand-ins for a value: variables, markers, masks and words such as ``none``.
+_STAND_IN = (r"^(?:\$[{(].*|\{\{.*|<.*>|%\w+%|[xX*.]+|(?i:none|null|true|false|undefined|string|required|optional"
+             r"|bearer|basic|oauth2?|changeme|your[_-].*))$")
+#: Ordinary words, attributes of objects, and amounts.
+_ORDINARY = r"^(?:[A-Za-z_.-]{1,15}|(?!eyJ)[A-Za-z_]\w*(?:\.[A-Za-z_]\w*){1,5}|[0-9][0-9.,:/-]*[A-Za-z%]{0,3})$"
+
+#: Values in either kind of quotes and bare ones after a secret-like name, known keys, and long
+#: strings with a digit.  The short lookbehinds come first, as they rule out most places cheaply.
+CANDIDATE = "(?<![A-Za-z0-9])(?:" + "|".join((
+    rf"""(?<=")(?<={_SECRET_NAME}{_ASSIGNMENT}")[^\s"]{{4,}}+(?=")""",
+    rf"""(?<=')(?<={_SECRET_NAME}{_ASSIGNMENT}')[^\s']{{4,}}+(?=')""",
+    rf"""(?<=[=:> \t])(?<=[=:>]\s{{0,3}})(?<={_SECRET_NAME}{_ASSIGNMENT})(?![\w.]*+[(\[])[^\s"'<>,;&(){{}}\[\]=:][^\s"'<>,;&(){{}}\[\]]{{3,}}(?<![.:!?])""",
+    _KNOWN_KEY,
+    rf"(?<![+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{{16,}}+(?!(?<={_SECRET_NAME}){_ASSIGNMENT})=*+",
+)) + ")"
 
 FEATURES = ("length", "changes", "digits", "words", "path", "secret_name", "plain_name", "assigned")
 
@@ -60,11 +79,24 @@ def features(found: Column) -> Column:
     return F.struct(*[measures[name].alias(name) for name in FEATURES])
 
 
+def named_label(found: Column) -> Column:
+    """:func:`rule_label` where a known key or a secret-like name decides, else null.
+
+    A quoted word or number is a secret after ``password`` or ``secret``, but not after
+    ``token`` or ``auth``, which also name ordinary things.
+    """
+    value, before = found["value"], found["before"]
+    quoted_password = before.rlike(_PASSWORD_NAME + _ASSIGNMENT + "[\"']$")
+    ordinary = value.rlike(_STAND_IN) | (~quoted_password & value.rlike(_ORDINARY))
+    clear = before.rlike("[\"']$") | value.rlike("[0-9]")
+    return (F.when(value.rlike("^" + _KNOWN_KEY), 1.0)
+            .when(before.rlike(_SECRET_NAME + _ASSIGNED), F.when(ordinary, 0.0).when(clear, 1.0)))
+
+
 def rule_label(found: Column) -> Column:
     """1.0 for a clear secret, 0.0 for a clear false alarm, else null."""
     value, before = found["value"], found["before"]
-    return (F.when(value.rlike(_KNOWN_PREFIX) | (before.rlike(_SECRET_NAME + _ASSIGNED) & value.rlike("[A-Za-z]")), 1.0)
-            .when(~value.rlike("[A-Za-z]") | before.rlike(_PLAIN_NAME), 0.0))
+    return F.coalesce(named_label(found), F.when(~value.rlike("[A-Za-z]") | before.rlike(_PLAIN_NAME), 0.0))
 
 
 def labelled_findings(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -110,13 +142,15 @@ def secret_test(docs: DataFrame, labelled: DataFrame | None = None, text_column:
     """A function from a match to whether it is a secret, learnt from findings.
 
     ``labelled`` holds reviewed findings (:data:`FEATURES` and ``label``); without
-    it, findings of ``docs`` that rules decide are used.  When one of the labels
+    it, findings of ``docs`` that rules decide are used, and :func:`named_label` goes
+    before the forest.  When one of the labels
     does not occur, there is nothing to learn and the rules alone decide.
     """
     model = fit_forest(stored(labelled_findings(docs, text_column), "labelled-findings") if labelled is None else labelled)
     if model is None:
         return lambda found: F.coalesce(rule_label(found) == 1.0, F.lit(False))
-    return lambda found: let(features(found), lambda f: forest_score(model, f)) >= 0.5
+    judged = lambda found: let(features(found), lambda f: forest_score(model, f)) >= 0.5
+    return judged if labelled is not None else lambda found: F.coalesce(named_label(found) == 1.0, judged(found))
 
 
 def find_secrets(text: Column, is_secret) -> Column:

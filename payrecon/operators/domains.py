@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrecon.functions.pricing import RATE_COLUMNS
@@ -73,7 +73,7 @@ def staging_domain_violations(bookings: DataFrame, financials: DataFrame,
 
 def validate_domains(violations: DataFrame, sample: int = 20) -> None:
     """Raise :class:`DomainViolation` if ``violations`` has any row."""
-    rows = violations.withColumn("values", F.count("*").over(Window.partitionBy())).orderBy(F.desc("rows")).limit(sample).collect()
+    rows = violations.orderBy(F.desc("rows")).limit(sample).collect()
     if rows:
         listed = "; ".join(f"{r['table_name']}.{r['column_name']}={r['value']!r} ({r['rows']} rows)" for r in rows)
-        raise DomainViolation(f"{rows[0]['values']} values outside their closed domains, the most frequent: {listed}")
+        raise DomainViolation(f"{violations.count()} values outside their closed domains, the most frequent: {listed}")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrecon import jobs
-from payrecon.operators.domains import DomainViolation
+from payrecon.operators.domains import DomainViolation, validate_domains
 from payrecon.operators.sampling import sample_rows
 from payrecon.plans.quality import row_digest
 from payrecon.sources.paysheets import csv_cells, split_records
@@ -74,3 +74,12 @@ def test_database_slices_take_text_bounds(low, high):
 
     given = JdbcStaging("jdbc:x", partition_columns={"t": "c"}).read(Reader(), "t")
     assert (given["lowerBound"], given["upperBound"], given["partitionColumn"]) == (str(low), str(high), "c")
+
+
+def test_wrong_labels_are_counted_without_gathering_them_in_one_task(spark, monkeypatch):
+    found = spark.range(1, 501).selectExpr("'t' AS table_name", "'c' AS column_name", "concat('v', id) AS value", "id AS rows")
+    plans, collect = [], type(found).collect
+    monkeypatch.setattr(type(found), "collect", lambda df: plans.append(df._jdf.queryExecution().toString()) or collect(df))
+    with pytest.raises(DomainViolation, match=r"^500 values .*: t\.c='v500' \(500 rows\); .*'v481' \(481 rows\)$"):
+        validate_domains(found)
+    assert plans and not any("Window" in plan or "SinglePartition" in plan for plan in plans)

@@ -25,12 +25,11 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from payrecon.llm.chunks import CACHED_CHUNKS, ChunkEncoder, text_slices
-from payrecon.llm.tables import read_table
+from payrecon.llm.tables import free_name, per_text, read_table
 
 #: How byte-level vocabularies of this kind cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -251,27 +250,22 @@ def rank_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-def with_tokens(docs: DataFrame, path: str, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``_tokens`` and ``_decoded_sha256``.
+def text_tokens(text: Column, path: str) -> Column:
+    """A struct of ``tokens`` and ``decoded_sha256`` for each text.
 
     The first holds the text's token ids as little-endian 32-bit integers, the
     second a digest of the bytes that they decode to, for checking the round
-    trip.  A null or empty text has no tokens.  Other columns stay as they are.
+    trip.  A null or empty text has no tokens.
     """
-    at = docs.columns.index(text_column)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(column: pa.Array) -> pa.Array:
         encoding = load_encoding(path)
-        for batch in batches:
-            for start, texts in text_slices(batch.column(at)):
-                part = batch.slice(start, len(texts))
-                ids = encoding.encode(texts)
-                digests = [_decoded_digest(encoding, i) for i in ids]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary()), pa.array(digests, pa.string())],
-                                                 [*part.schema.names, "_tokens", "_decoded_sha256"])
+        ids = [i for _, texts in text_slices(column) for i in encoding.encode(texts)]
+        digests = [_decoded_digest(encoding, i) for i in ids]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(digests, pa.string())],
+                                          names=["tokens", "decoded_sha256"])
 
-    return docs.mapInArrow(run, T.StructType(
-        [*docs.schema, T.StructField("_tokens", T.BinaryType()), T.StructField("_decoded_sha256", T.StringType())]))
+    return per_text(encode, "tokens binary, decoded_sha256 string")(text)
 
 
 def _decoded_digest(encoding: Encoding, ids: bytes) -> str:
@@ -281,9 +275,22 @@ def _decoded_digest(encoding: Encoding, ids: bytes) -> str:
     return digest.hexdigest()
 
 
+def encode_documents(docs: DataFrame, path: str, text_column: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
+    """``docs`` with their texts replaced by ``tokens``, ``n_tokens`` and ``decoded_sha256``.
+
+    Other columns stay, except those named in ``drop``.  Where one of them has the
+    name of a new column, the new one takes underscores until its name is free.
+    """
+    kept = [c for c in docs.columns if c not in (text_column, *drop)]
+    held = free_name("encoded", kept)
+    new = {"tokens": F.col(f"{held}.tokens"), "n_tokens": (F.octet_length(f"{held}.tokens") / 4).cast("long"),
+           "decoded_sha256": F.col(f"{held}.decoded_sha256")}
+    return docs.select(*kept, text_tokens(F.col(text_column), path).alias(held)).select(
+        *kept, *[value.alias(free_name(name, kept)) for name, value in new.items()])
+
+
 def encoded_documents(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of both."""
-    encoded = with_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), path or rank_path())
-    return encoded.select(
-        "doc_id", (F.octet_length("_tokens") / 4).cast("long").alias("n_tokens"),
-        F.sha2("_tokens", 256).alias("ids_sha256"), F.col("_decoded_sha256").alias("decoded_sha256"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = encode_documents(docs, path or rank_path())
+    return encoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), "decoded_sha256")

@@ -12,8 +12,11 @@ import gc
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 
+from payrecon.llm.words import Texts
+
 #: Chunks a worker remembers; beyond it the cache starts afresh.
 CACHED_CHUNKS = 400_000
 #: Characters of text handled at a time.
@@ -70,6 +73,67 @@ class ChunkEncoder:
         return [[self._first[f], *map(value, p)] for f, p in zip(firsts, parts, strict=True)]
 
 
+_VISIBLE = np.ones(256, dtype=bool)
+_VISIBLE[:33] = _VISIBLE[127] = False
+#: First bytes of the characters beyond ASCII that may be white space.
+_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+
+
+def chunk_starts(texts: Texts) -> np.ndarray:
+    """Where texts can be cut: at their starts, and at single spaces before a visible character."""
+    data = texts.data
+    cut = data == 32
+    cut[1:] &= ~(data[:-1] == 32)
+    cut[:-1] &= _VISIBLE[data[1:]]
+    cut[-1:] = False
+    cut[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
+    return np.flatnonzero(cut)
+
+
+def gather(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The places ``start[i]`` to ``start[i] + length[i]`` of all ``i``, one after another."""
+    ahead = np.cumsum(length) - length
+    return np.arange(length.sum()) + np.repeat(start - ahead, length)
+
+
+class ChunkIds:
+    """Token ids of many texts as one array, with each distinct chunk encoded once.
+
+    ``encode`` maps chunks, with the space before them, to their ids as
+    little-endian 32-bit integers.  Chunks are found and put back together with
+    numpy; those met lately are remembered, up to ``limit`` of them.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 2 * CACHED_CHUNKS):
+        self.encode, self.half = encode, limit // 2
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+
+    def _values(self, chunks: list[bytes]) -> list[bytes]:
+        if len(self._recent) + len(chunks) > self.half:
+            self._older, self._recent = self._recent, {}
+        recent, older = self._recent.get, self._older.get
+        values = [recent(c) or older(c) for c in chunks]
+        new = [c for c, value in zip(chunks, values, strict=True) if value is None]
+        encoded = iter(self.encode([c.decode() for c in new]) if new else ())
+        values = [next(encoded) if value is None else value for value in values]
+        self._recent.update(zip(chunks, values, strict=True))
+        return values
+
+    @paused_cycle_search()
+    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many of them each text has."""
+        start = chunk_starts(texts)
+        end = np.append(start[1:], len(texts.data))[: len(start)]
+        _, first, which = np.unique(texts.range_hashes(start, end), return_index=True, return_inverse=True)
+        raw = texts.data.tobytes()
+        values = self._values([raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)])
+        length = np.array([len(value) // 4 for value in values], np.int64)
+        ids = np.frombuffer(b"".join(values), "<u4")[gather((np.cumsum(length) - length)[which], length[which])]
+        owner = np.searchsorted(texts.offsets, start, "right") - 1
+        return ids, np.bincount(owner, length[which], len(texts)).astype(np.int64)
+
+
 def _rejoined(parts: list[str]) -> list[str]:
     out = parts[:1]
     for part in parts[1:]:

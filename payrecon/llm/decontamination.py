@@ -12,7 +12,6 @@ one window of its own length; an item without words never occurs.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.llm.tables import read_table
+from payrecon.llm.tables import per_text, read_table
 from payrecon.llm.words import ALPHANUMERIC, Texts, Words, covered, find_words, text_runs, windows
 
 WINDOW_WORDS = 10
@@ -64,7 +63,7 @@ class BenchmarkWindows:
 
 
 def _words(texts: Texts) -> Words:
-    return find_words(texts, ALPHANUMERIC, texts.running_hash(ignore_case=True))
+    return find_words(texts, ALPHANUMERIC, ignore_case=True)
 
 
 def _passage(texts: Texts, words: Words, first: int, size: int) -> bytes:
@@ -116,17 +115,16 @@ def find_contamination(docs: DataFrame, known: Broadcast, id_column: str = "doc_
     A null or empty text has no words and no hits.  Repeated documents give
     repeated rows; other columns are ignored.
     """
-    source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    kind = "n_words long, n_hit long, items array<string>"
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = scan_texts(known.value, batch.column(1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found["n_words"], pa.int64()), pa.array(found["n_hit"], pa.int64()),
-                 pa.array(found["items"], pa.list_(pa.string()))], ["doc_id", "n_words", "n_hit", "items"])
+    def scan(column: pa.Array) -> pa.Array:
+        found = scan_texts(known.value, column)
+        return pa.StructArray.from_arrays(
+            [pa.array(found["n_words"], pa.int64()), pa.array(found["n_hit"], pa.int64()),
+             pa.array(found["items"], pa.list_(pa.string()))], names=["n_words", "n_hit", "items"])
 
-    kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(scan, f"doc_id {kind}, n_words long, n_hit long, items array<string>")
+    return docs.select(F.col(id_column).alias("doc_id"), per_text(scan, kind)(F.col(text_column)).alias("found")) \
+        .select("doc_id", "found.*")
 
 
 def remove_contaminated(docs: DataFrame, known: Broadcast, text_column: str = "text") -> DataFrame:
@@ -134,14 +132,11 @@ def remove_contaminated(docs: DataFrame, known: Broadcast, text_column: str = "t
 
     Documents stay in the task that read them.  Null and empty texts are kept.
     """
-    at = docs.columns.index(text_column)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = scan_texts(known.value, batch.column(at))
-            yield batch.filter(pa.array([n == 0 for n in found["n_hit"]], pa.bool_()))
+    def clean(column: pa.Array) -> pa.Array:
+        return pa.array([n == 0 for n in scan_texts(known.value, column)["n_hit"]], pa.bool_())
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(per_text(clean, "boolean")(F.col(text_column)))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,7 @@ RARE = 128
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Owning text and hash of every shingle; repeats are included."""
-    words = find_words(texts, SPACED, texts.running_hash())
+    words = find_words(texts, SPACED)
     first, hashes = windows(words, SHINGLE_WORDS)
     counts = np.bincount(words.text, minlength=len(texts))
     owner = words.text[first]
@@ -285,15 +285,15 @@ def keep_one_per_class(docs: DataFrame, id_column: str = "doc_id", text_column:
     marked = counted.join(best, same, "left").select(counted["id"], counted["node"], "rows", "stays")
     out = stored(marked.where(F.col("stays").isNull() | (F.col("rows") > 1)), "removed-documents")
 
-    keyed = docs.withColumns({"_id": F.col(id_column), "_node": F.unhex(F.md5(text_column))})
+    keyed = docs.select(F.struct("*").alias("document"), F.col(id_column).alias("_id"), F.unhex(F.md5(text_column)).alias("_node"))
     match = keyed["_id"].eqNullSafe(out["id"]) & keyed["_node"].eqNullSafe(out["node"])
     single = keyed.join(out, match, "left_anti")
     # Rows repeated with all values: one of them stays.
     again = out.where("stays")
     if again.isEmpty():
-        return single.select(*docs.columns)
+        return single.select("document.*")
     match = keyed["_id"].eqNullSafe(again["id"]) & keyed["_node"].eqNullSafe(again["node"])
-    return single.union(keyed.join(again, match, "left_semi").dropDuplicates(["_id", "_node"])).select(*docs.columns)
+    return single.union(keyed.join(again, match, "left_semi").dropDuplicates(["_id", "_node"])).select("document.*")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,16 +15,14 @@ windows) is rejected whatever its source.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrecon.llm.tables import read_table, stored
-from payrecon.llm.words import SPACED, Texts, covered, find_words, mix, range_hashes, text_runs, windows
+from payrecon.llm.tables import per_text, read_table, stored
+from payrecon.llm.words import SPACED, Texts, covered, find_words, mix, text_runs, windows
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -55,7 +53,7 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
     return np.isin(keys, twice) if len(twice) else np.zeros(len(keys), dtype=bool)
 
 
-def _lines(texts: Texts, running: np.ndarray, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _lines(texts: Texts, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many lines with words each text has, and how many of them repeat an earlier one."""
     breaks = np.flatnonzero(texts.data == 10)
     start = np.sort(np.concatenate((texts.offsets[:-1], breaks + 1)))
@@ -63,7 +61,7 @@ def _lines(texts: Texts, running: np.ndarray, word_starts: np.ndarray) -> tuple[
     worded = np.searchsorted(word_starts, start) < np.searchsorted(word_starts, end)
     start, end = start[worded], end[worded]
     owner = np.searchsorted(texts.offsets, start, "right") - 1
-    keys = range_hashes(running, start, end) ^ mix(owner.astype(np.uint64) + np.uint64(1))
+    keys = texts.range_hashes(start, end) ^ mix(owner.astype(np.uint64) + np.uint64(1))
     _, first = np.unique(keys, return_index=True)
     lines = np.bincount(owner, minlength=len(texts))
     return lines, lines - np.bincount(owner[first], minlength=len(texts))
@@ -71,13 +69,12 @@ def _lines(texts: Texts, running: np.ndarray, word_starts: np.ndarray) -> tuple[
 
 def count_text(texts: Texts) -> dict[str, np.ndarray]:
     """The counts of :data:`COUNTS` for each text of a run."""
-    running = texts.running_hash()
-    words = find_words(texts, SPACED, running)
+    words = find_words(texts, SPACED)
     first, hashes = windows(words, REPEAT_WINDOW)
     again = first[_repeated(hashes ^ mix(words.text[first].astype(np.uint64) + np.uint64(1)))]
     repeats = words.text[covered(len(words.text), again, REPEAT_WINDOW)]
     same = (words.hash[1:] == words.hash[:-1]) & (words.text[1:] == words.text[:-1])
-    lines, dup_lines = _lines(texts, running, words.start)
+    lines, dup_lines = _lines(texts, words.start)
     characters = (texts.data & 0xC0) != 0x80
     return {
         "n_words": np.bincount(words.text, minlength=len(texts)),
@@ -91,27 +88,27 @@ def count_text(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def with_counts(docs: DataFrame, text_column: str = "text", keep_text: bool = True) -> DataFrame:
-    """``docs`` with one struct column ``_counts`` holding :data:`COUNTS`.
+_COUNTS_TYPE = T.StructType([T.StructField(c, T.LongType()) for c in COUNTS])
+
+
+def _count_column(column: pa.Array) -> pa.Array:
+    runs = [count_text(texts) for texts in text_runs(column)]
+    return pa.StructArray.from_arrays(
+        [pa.array(np.concatenate([r[c] for r in runs]) if runs else [], pa.int64()) for c in COUNTS], names=list(COUNTS))
 
-    A null text counts as empty.  With ``keep_text=False`` the text column is
-    left out of the result, so that only narrow rows travel on.
-    """
-    at = docs.columns.index(text_column)
-    kept = [i for i in range(len(docs.columns)) if keep_text or i != at]
-    struct = pa.struct([(c, pa.int64()) for c in COUNTS])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = [count_text(texts) for texts in text_runs(batch.column(at))]
-            columns = [pa.array(np.concatenate([r[c] for r in runs]) if runs else [], pa.int64()) for c in COUNTS]
-            counts = pa.StructArray.from_arrays(columns, fields=list(struct))
-            names = [batch.schema.names[i] for i in kept]
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), counts], [*names, "_counts"])
+def text_counts(text: Column) -> Column:
+    """A struct of :data:`COUNTS` for each text; a null text counts as empty."""
+    return per_text(_count_column, _COUNTS_TYPE)(text)
 
-    schema = docs.select(*[docs.columns[i] for i in kept]).schema.add(
-        "_counts", T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
-    return docs.mapInArrow(count, schema)
+
+def with_counts(docs: DataFrame, text_column: str = "text", keep_text: bool = True) -> DataFrame:
+    """``docs`` with a column ``_counts`` of :func:`text_counts`.
+
+    With ``keep_text=False`` the text column is left out of the result.
+    """
+    kept = [F.col(c) for c in docs.columns if keep_text or c != text_column]
+    return docs.select(*kept, text_counts(F.col(text_column)).alias("_counts"))
 
 
 def measures(counts: str = "_counts") -> dict[str, Column]:
@@ -175,15 +172,17 @@ def judge(counted: DataFrame, limits: DataFrame, lang: str = "lang", source: str
             .drop(*limits.columns))
 
 
-def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns.
+def keep_good_documents(docs: DataFrame, text_column: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """The documents that pass, with all their columns, whatever these are named.
 
-    Limits come from a first pass that stores only counts; the second pass
-    counts again next to the text instead of moving texts between tasks.
+    A null or empty text has too few words and goes.  Limits come from a first
+    pass that stores only counts; the second pass counts again next to the text
+    instead of moving texts between tasks.
     """
-    narrow = docs.select("text", "lang", "source")
-    limits = learn_limits(with_counts(narrow, keep_text=False))
-    return judge(with_counts(docs), limits).where("kept").select(*docs.columns)
+    keys = [F.col(lang).alias("lang"), F.col(source).alias("source")]
+    counts = text_counts(F.col(text_column)).alias("_counts")
+    limits = learn_limits(docs.select(*keys, counts))
+    return judge(docs.select(F.struct("*").alias("document"), *keys, counts), limits).where("kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

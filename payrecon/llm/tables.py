@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import payrecon
 from payrecon.sources.sinks import fresh_folder
@@ -46,3 +50,20 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def per_text(values: Callable[[pa.Array], pa.Array], returns: T.DataType | str) -> Callable[[Column], Column]:
+    """A column function that ``values`` works out from batches of texts in Python.
+
+    Only the text is sent to Python; the other columns wait in the JVM.  Marked as
+    nondeterministic so that a filter on the result does not work it out again.
+    """
+    return F.arrow_udf(values, returns).asNondeterministic()
+
+
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with underscores added until it clashes with none of ``taken``, whatever the case."""
+    known = {t.lower() for t in taken}
+    while name.lower() in known:
+        name += "_"
+    return name

@@ -10,6 +10,7 @@ order; ``doc_ids`` and ``lengths`` index the documents within a segment.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -20,9 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrecon.llm.chunks import CACHED_CHUNKS, ChunkEncoder, text_slices
+from payrecon.llm.chunks import ChunkIds
 from payrecon.llm.integer_blocks import PARTS, pack, unpack
 from payrecon.llm.tables import read_table
+from payrecon.llm.words import text_runs
 from payrecon.sources.sinks import fresh_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -33,17 +35,21 @@ SCHEMA = ("file int, segment int, n_ids bigint, doc_ids array<bigint>, lengths a
           + ", ".join(f"{part} binary" for part in PARTS))
 
 
+#: Bytes of text in one segment, more only where a single text is longer.
+SEGMENT_BYTES = 2 << 20
+
+
 @cache
-def _encoder(path: str) -> ChunkEncoder:
+def _encoder(path: str) -> ChunkIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return ChunkEncoder(lambda chunks: [
-        np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)],
-        limit=2 * CACHED_CHUNKS)
+    return ChunkIds(lambda chunks: [
+        struct.pack(f"<{len(ids)}I", *ids)
+        for ids in (e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))])
 
 
 def write_token_files(docs: DataFrame, folder: str, path: str, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -52,16 +58,15 @@ def write_token_files(docs: DataFrame, folder: str, path: str, id_column: str =
     A null text counts as empty and holds the end id alone.  Documents of equal
     id follow one another, ordered by a digest of their text; null ids come first.
     """
-    end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, segment = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start, texts in text_slices(batch.column(1)):
-                ids = [b"".join((*values, end)) for values in _encoder(path)(texts)]
-                parts = pack(np.frombuffer(b"".join(ids), "<u4"))
-                lengths = [len(i) // 4 for i in ids]
-                row = [file, segment, sum(lengths), batch.column(0).slice(start, len(texts)).to_pylist(), lengths,
+            for texts in text_runs(batch.column(1), SEGMENT_BYTES):
+                ids, lengths = _encoder(path)(texts)
+                parts = pack(np.insert(ids, np.cumsum(lengths), END_ID))
+                lengths += 1
+                row = [file, segment, int(lengths.sum()), batch.column(0).slice(texts.first, len(texts)).to_pylist(), lengths.tolist(),
                        *(part.tobytes() for part in parts.values())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([value], kind) for value, kind in zip(row, kinds, strict=True)], names)

@@ -3,13 +3,16 @@
 A batch of texts is one array of UTF-8 bytes with offsets.  A running
 polynomial hash over the bytes gives the 64-bit hash of any byte range in
 constant time, so the cost per text is a few passes over its bytes and does
-not depend on how many words or windows are hashed.
+not depend on how many words or windows are hashed.  The running hash is worked
+out block by block and kept only where ranges start and end, so a very long text
+takes memory for its words, not for each of its bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,7 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 5  # odd, so that it has an inverse modulo 2**64
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -40,17 +44,22 @@ SPACED[[32, 9, 10, 11, 12, 13]] = False
 ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[65:91] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+#: Bytes whose running hash is held at a time.
+_BLOCK = 1 << 20
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, for positions up to ``n``."""
-    if len(_powers[0]) <= n:
-        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(n + 1, base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[0], _powers[1]
+@cache
+def _powers(base: int) -> np.ndarray:
+    """Powers of ``base`` for the positions of a block."""
+    steps = np.full(_BLOCK, base, dtype=np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+def _scales(base: int, n: int) -> np.ndarray:
+    """Powers of ``base`` at the starts of ``n`` blocks."""
+    step = pow(base, _BLOCK, 1 << 64)
+    return np.cumprod(np.array([1] + [step] * (n - 1), dtype=np.uint64), dtype=np.uint64)
 
 
 @dataclass
@@ -66,20 +75,29 @@ class Texts:
 
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """How many of the bytes flagged each text holds."""
-        total = np.concatenate(([0], np.cumsum(flags, dtype=np.int64)))
-        return np.diff(total[self.offsets])
-
-    def running_hash(self, ignore_case: bool = False) -> np.ndarray:
-        powers, _ = _power_tables(len(self.data))
-        values = (_LOWER_VALUES if ignore_case else _BYTE_VALUES)[self.data]
-        values *= powers[: len(values)]
-        return np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
-
-
-def range_hashes(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hashes of the byte ranges; equal bytes have equal hashes wherever they stand."""
-    _, inverse = _power_tables(len(running) - 1)
-    return mix((running[end] - running[start]) * inverse[start])
+        out = np.zeros(len(self), np.int64)
+        filled = np.flatnonzero(np.diff(self.offsets))
+        if len(filled):
+            out[filled] = np.add.reduceat(flags, self.offsets[filled], dtype=np.int64)
+        return out
+
+    def range_hashes(self, start: np.ndarray, end: np.ndarray, ignore_case: bool = False) -> np.ndarray:
+        """Hashes of byte ranges that follow one another; equal bytes have equal hashes wherever they stand."""
+        values = _LOWER_VALUES if ignore_case else _BYTE_VALUES
+        places = np.stack((start, end), axis=1).reshape(-1)
+        scales = _scales(_BASE, len(self.data) // _BLOCK + 1)
+        running = np.zeros(len(places), np.uint64)
+        before = np.zeros(1, np.uint64)
+        for block, scale in enumerate(scales):
+            first = block * _BLOCK
+            part = values[self.data[first : first + _BLOCK]]
+            part *= _powers(_BASE)[: len(part)]
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(part, dtype=np.uint64))) * scale + before
+            a, b = np.searchsorted(places, (first, first + _BLOCK))
+            running[a:b] = sums[places[a:b] - first]
+            before = sums[-1:]
+        inverse = _scales(_INVERSE, len(scales))[start // _BLOCK] * _powers(_INVERSE)[start % _BLOCK]
+        return mix((running[1::2] - running[::2]) * inverse)
 
 
 def text_runs(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:
@@ -112,7 +130,7 @@ class Words:
     hash: np.ndarray
 
 
-def find_words(texts: Texts, kind: np.ndarray, running: np.ndarray) -> Words:
+def find_words(texts: Texts, kind: np.ndarray, ignore_case: bool = False) -> Words:
     """Longest runs of the bytes that ``kind`` marks, never across two texts."""
     inside = kind[texts.data]
     begins, ends = inside.copy(), inside.copy()
@@ -123,7 +141,7 @@ def find_words(texts: Texts, kind: np.ndarray, running: np.ndarray) -> Words:
     begins[first], ends[last] = inside[first], inside[last]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     counts = np.diff(np.searchsorted(start, texts.offsets))
-    return Words(np.repeat(np.arange(len(texts)), counts), start, end, range_hashes(running, start, end))
+    return Words(np.repeat(np.arange(len(texts)), counts), start, end, texts.range_hashes(start, end, ignore_case))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -92,10 +92,10 @@ def test_byte_bpe_equals_the_library_and_decodes_back(docs):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = bpe.read_ranks(bpe.rank_path())
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    for r in bpe.with_tokens(docs, bpe.rank_path()).collect():
+    for r in docs.select("text", bpe.text_tokens(F.col("text"), bpe.rank_path()).alias("encoded")).collect():
         text = r["text"] or ""
-        assert np.frombuffer(r["_tokens"], "<u4").tolist() == library.encode_ordinary(text)
-        assert r["_decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+        assert np.frombuffer(r["encoded"]["tokens"], "<u4").tolist() == library.encode_ordinary(text)
+        assert r["encoded"]["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
 def test_decoder_waits_for_the_rest_of_a_character():

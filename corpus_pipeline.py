@@ -13,7 +13,6 @@ columns of ``documents``.  Empty tables pass through all stages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payrecon.llm import bpe, decontamination, near_duplicates, quality, secret_scan
 from payrecon.llm.tables import read_table, send_code, stored
@@ -45,9 +44,7 @@ def secret_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def encoding_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents as token ids, with their number and a digest of the decoded text."""
     send_code(spark)
-    encoded = bpe.with_tokens(docs, bpe.rank_path()).drop("text", "n_chars")
-    return encoded.withColumnsRenamed({"_tokens": "tokens", "_decoded_sha256": "decoded_sha256"}).withColumn(
-        "n_tokens", (F.octet_length("tokens") / 4).cast("long"))
+    return bpe.encode_documents(docs, bpe.rank_path(), drop=("n_chars",))
 
 
 STAGES = [

@@ -90,26 +90,19 @@ def chunk_starts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def gather(start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The places ``start[i]`` to ``start[i] + length[i]`` of all ``i``, one after another."""
-    ahead = np.cumsum(length) - length
-    return np.arange(length.sum()) + np.repeat(start - ahead, length)
+class ChunkTable:
+    """What ``encode`` gives for the chunks of many texts, each distinct chunk encoded once.
 
-
-class ChunkIds:
-    """Token ids of many texts as one array, with each distinct chunk encoded once.
-
-    ``encode`` maps chunks, with the space before them, to their ids as
-    little-endian 32-bit integers.  Chunks are found and put back together with
-    numpy; those met lately are remembered, up to ``limit`` of them.
+    ``encode`` maps chunks, with the space before them, to values.  Chunks are found and
+    told apart with numpy; those met lately are remembered, up to ``limit`` of them.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 2 * CACHED_CHUNKS):
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = 2 * CACHED_CHUNKS):
         self.encode, self.half = encode, limit // 2
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._recent: dict[bytes, object] = {}
+        self._older: dict[bytes, object] = {}
 
-    def _values(self, chunks: list[bytes]) -> list[bytes]:
+    def _values(self, chunks: list[bytes]) -> list:
         if len(self._recent) + len(chunks) > self.half:
             self._older, self._recent = self._recent, {}
         recent, older = self._recent.get, self._older.get
@@ -121,17 +114,29 @@ class ChunkIds:
         return values
 
     @paused_cycle_search()
-    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and how many of them each text has."""
+    def __call__(self, texts: Texts) -> tuple[list, np.ndarray, np.ndarray]:
+        """Values of the distinct chunks, and for each chunk in turn its value's number and its text."""
         start = chunk_starts(texts)
         end = np.append(start[1:], len(texts.data))[: len(start)]
         _, first, which = np.unique(texts.range_hashes(start, end), return_index=True, return_inverse=True)
         raw = texts.data.tobytes()
         values = self._values([raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)])
-        length = np.array([len(value) // 4 for value in values], np.int64)
-        ids = np.frombuffer(b"".join(values), "<u4")[gather((np.cumsum(length) - length)[which], length[which])]
-        owner = np.searchsorted(texts.offsets, start, "right") - 1
-        return ids, np.bincount(owner, length[which], len(texts)).astype(np.int64)
+        return values, which, np.searchsorted(texts.offsets, start, "right") - 1
+
+
+def runs(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``start``, one after another."""
+    return values[np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)]
+
+
+def joined_ids(values: list[bytes], which: np.ndarray, owner: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all chunks, one after another, and how many of them each text has.
+
+    ``values`` holds ids as little-endian 32-bit integers; see :class:`ChunkTable`.
+    """
+    length = np.array(list(map(len, values)), np.int64) // 4
+    start, length = (np.cumsum(length) - length)[which], length[which]
+    return runs(np.frombuffer(b"".join(values), "<u4"), start, length), np.bincount(owner, length, n_texts).astype(np.int64)
 
 
 def _rejoined(parts: list[str]) -> list[str]:

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cache, cached_property
 
 import numpy as np
@@ -26,16 +27,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.llm.chunks import ChunkIds
+from payrecon.llm.chunks import ChunkTable, runs
 from payrecon.llm.tables import read_table, stored
 from payrecon.llm.words import Texts, text_runs
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 #: Bytes of text in a block, more only where a single text is longer.
-BLOCK_BYTES = 4 << 20
-#: Stands before the ids of a chunk whose tokens do not spell it.
-_UNFAITHFUL = 0xFFFFFFFF
+BLOCK_BYTES = 1 << 20
 
 BLOCK_SCHEMA = ("doc_ids array<long>, n_a array<int>, n_b array<int>, n_groups array<int>, n_links array<int>, "
                 "groups_sha256 array<string>, pairs array<long>, documents array<int>, places binary")
@@ -49,24 +48,14 @@ def byte_characters() -> dict[str, int]:
 
 
 class Side:
-    """One tokenizer: encodes runs of texts and knows the length of every token in bytes."""
+    """One tokenizer: ``encode`` gives the ids of chunks, ``spelled`` the bytes of each token."""
 
-    def __init__(self, spelled: list[bytes], encode):
-        self.spelled = spelled
+    def __init__(self, spelled: list[bytes], encode: Callable[[list[str]], list[list[int]]]):
+        self.spelled, self.encode = spelled, encode
         self.lengths = np.array([len(s) for s in spelled], np.int64)
         self.names = [str(i) for i in range(len(spelled))]
-        self._encode = encode
-        self.ids = ChunkIds(self._checked)
-
-    def _checked(self, chunks: list[str]) -> list[bytes]:
-        out = []
-        for chunk, ids in zip(chunks, self._encode(chunks), strict=True):
-            faithful = b"".join([self.spelled[i] for i in ids]) == chunk.encode()
-            out.append(np.array(ids if faithful else [_UNFAITHFUL], "<u4").tobytes())
-        return out
 
 
-@cache
 def byte_side(path: str) -> Side:
     """The side of a byte-level BPE tokenizer file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
@@ -82,7 +71,6 @@ def byte_side(path: str) -> Side:
                 lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
 
 
-@cache
 def piece_side(path: str) -> Side:
     """The side of a sentencepiece model file, which puts a space before each text by itself."""
     from sentencepiece import SentencePieceProcessor
@@ -93,20 +81,50 @@ def piece_side(path: str) -> Side:
     return Side(pieces, lambda chunks: model.encode([chunk[1:] for chunk in chunks], num_threads=1))
 
 
+class Pair:
+    """Two tokenizers that encode the same chunks."""
+
+    def __init__(self, a: Side, b: Side):
+        self.sides = (a, b)
+        self.chunks = ChunkTable(self._encode)
+        #: Every id of both sides as text, each with a comma and with the sign that ends its half of a group.
+        self.written = [name + sign for side, signs in ((a, ",|"), (b, ",;")) for sign in signs for name in side.names]
+
+    def _encode(self, chunks: list[str]) -> list[bytes]:
+        """Per chunk the number of the first side's ids, these ids and those of the second side.
+
+        The number alone, and 0, where the tokens of a side do not spell the chunk.
+        """
+        a, b = self.sides
+        out, spelled_a, spelled_b = [], a.spelled.__getitem__, b.spelled.__getitem__
+        for chunk, ids_a, ids_b in zip(map(str.encode, chunks), a.encode(chunks), b.encode(chunks), strict=True):
+            faithful = b"".join(map(spelled_b, ids_b)) == chunk == b"".join(map(spelled_a, ids_a))
+            out.append(array("I", (len(ids_a), *ids_a, *ids_b) if faithful else (0,)).tobytes())
+        return out
+
+
+@cache
+def load_pair(byte_path: str, piece_path: str) -> Pair:
+    """Both tokenizers, read once per worker process."""
+    return Pair(byte_side(byte_path), piece_side(piece_path))
+
+
 class Alignment:
     """Tokens of both sides for a run of texts, each text with a space before it."""
 
-    def __init__(self, a: Side, b: Side, texts: Texts):
-        self.sides = (a, b)
-        self.n_texts = len(texts)
-        found = [side.ids(texts) for side in self.sides]
-        owners = [np.repeat(np.arange(len(texts)), counts) for _, counts in found]
+    def __init__(self, pair: Pair, texts: Texts):
+        self.pair, self.sides, self.n_texts = pair, pair.sides, len(texts)
+        values, which, owner = pair.chunks(texts)
+        size = np.array(list(map(len, values)), np.int64) // 4
+        values = np.frombuffer(b"".join(values), np.uint32)
+        start = np.cumsum(size) - size
+        first = values[start].astype(np.int64)
         odd = np.diff(texts.offsets) <= 1  # a null or empty text
-        for (ids, _), owner in zip(found, owners, strict=True):
-            odd[owner[ids == _UNFAITHFUL]] = True
-        kept = [~odd[owner] for owner in owners]
-        self.ids = [ids[k].astype(np.int64) for (ids, _), k in zip(found, kept, strict=True)]
-        self.owner = [owner[k] for owner, k in zip(owners, kept, strict=True)]
+        odd[owner[(first == 0)[which]]] = True
+        which, owner = which[~odd[owner]], owner[~odd[owner]]
+        spans = ((start + 1)[which], first[which]), ((start + 1 + first)[which], (size - 1 - first)[which])
+        self.ids = [runs(values, *span).astype(np.int64) for span in spans]
+        self.owner = [np.repeat(owner, length) for _, length in spans]
         self.end = [np.cumsum(side.lengths[ids]) for side, ids in zip(self.sides, self.ids, strict=True)]
 
     def counts(self, side: int) -> np.ndarray:
@@ -118,53 +136,64 @@ class Alignment:
         tokens = [pd.DataFrame({
             "document": self.owner[s], "start": self.end[s] - self.sides[s].lengths[self.ids[s]], f"token_{s}": np.arange(len(self.ids[s]))})
             for s in (0, 1)]
-        both = [pd.merge_asof(tokens[s], tokens[1 - s], on="start", by="document")[["token_0", "token_1"]] for s in (0, 1)]
-        keys = np.unique(np.concatenate([t["token_0"].to_numpy(np.int64) << 32 | t["token_1"].to_numpy(np.int64) for t in both]))
-        return keys >> 32, keys & 0xFFFFFFFF
+        keys = []
+        for s in (0, 1):
+            met = pd.merge_asof(tokens[s], tokens[1 - s], on="start", by="document")
+            a, b = met["token_0"].to_numpy(np.int64), met["token_1"].to_numpy(np.int64)
+            if s:  # tokens that start together have met already
+                later = tokens[0]["start"].to_numpy()[a] < met["start"].to_numpy()
+                a, b = a[later], b[later]
+            keys.append(a << 32 | b)
+        both = np.sort(np.concatenate(keys), kind="stable")  # merges the two, which are in order
+        return both >> 32, both & 0xFFFFFFFF
 
     @cached_property
     def group(self) -> list[np.ndarray]:
         """The group of every token, per side; a group ends where tokens of both sides end."""
-        common = np.intersect1d(self.end[0], self.end[1], assume_unique=True)
-        return [np.searchsorted(common, end) for end in self.end]
+        ends = [np.zeros(end[-1] + 1 if len(end) else 1, dtype=bool) for end in self.end]
+        for found, end in zip(ends, self.end, strict=True):
+            found[end] = True
+        common = [ends[1 - s][self.end[s]] for s in (0, 1)]
+        return [np.cumsum(c) - c for c in common]
 
     def written_groups(self) -> list[str]:
         """Per text its groups as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
         words, places = [], []
-        for s, after in ((0, ",|"), (1, ",;")):
-            group, other = self.group[s], self.group[1 - s]
+        sizes = [np.bincount(group) for group in self.group]
+        for s, ahead in ((0, np.cumsum(sizes[1]) - sizes[1]), (1, np.cumsum(sizes[0]))):
+            group = self.group[s]
             last = np.append(group[1:] != group[:-1], True)[: len(group)]
             words.append(self.ids[s] + (s * len(self.sides[0].names) * 2) + last * len(self.sides[s].names))
             # Tokens of side a stand before those of side b in the same group.
-            places.append(np.arange(len(group)) + np.searchsorted(other, group, "right" if s else "left"))
+            places.append(np.arange(len(group)) + ahead[group])
         text = np.empty(len(words[0]) + len(words[1]), np.int64)
         text[places[0]], text[places[1]] = words
-        pieces = list(map(_written(*self.sides).__getitem__, text.tolist()))
+        pieces = list(map(self.pair.written.__getitem__, text.tolist()))
         ends = np.cumsum(self.counts(0) + self.counts(1)).tolist()
         return ["".join(pieces[start:end])[:-1] for start, end in zip([0, *ends], ends, strict=False)]
 
 
-@cache
-def _written(a: Side, b: Side) -> list[str]:
-    """Every id of both sides as text, each with a comma and with the sign that ends its half of a group."""
-    return [name + sign for side, signs in ((a, ",|"), (b, ",;")) for sign in signs for name in side.names]
-
-
-def _block(a: Side, b: Side, texts: Texts, doc_ids: pa.Array) -> dict:
+def _block(pair: Pair, texts: Texts, doc_ids: pa.Array) -> dict:
     """One row of :data:`BLOCK_SCHEMA`: the documents of a run and each pair of ids they link."""
-    found = Alignment(a, b, texts)
+    found = Alignment(pair, texts)
     left, right = found.links
     owner = found.owner[0][left]
-    pairs, place = np.unique(found.ids[0][left] << 32 | found.ids[1][right], return_inverse=True)
+    pairs = found.ids[0][left] << 32 | found.ids[1][right]
+    order = np.argsort(pairs, kind="stable")
+    ordered, held_by = pairs[order], owner[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[: len(order)]
+    number = np.cumsum(new) - 1
+    place = np.empty(len(order), "<u4")
+    place[order] = number
     # A document counts once for a pair, however often it links it.
-    held = np.unique(owner.astype(np.int64) << 32 | place) & 0xFFFFFFFF
+    first = new | np.append(True, held_by[1:] != held_by[:-1])[: len(order)]
     groups = found.group[0]
     n_groups = np.bincount(found.owner[0][np.append(groups[1:] != groups[:-1], True)[: len(groups)]], minlength=len(texts))
     digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in found.written_groups()]
     return {
         "doc_ids": doc_ids.to_pylist(), "n_a": found.counts(0), "n_b": found.counts(1), "n_groups": n_groups,
-        "n_links": np.bincount(owner, minlength=len(texts)), "groups_sha256": digests, "pairs": pairs,
-        "documents": np.bincount(held, minlength=len(pairs)), "places": place.astype("<u4").tobytes()}
+        "n_links": np.bincount(owner, minlength=len(texts)), "groups_sha256": digests, "pairs": ordered[new],
+        "documents": np.bincount(number[first]), "places": place.tobytes()}
 
 
 def align_blocks(docs: DataFrame, byte_path: str, piece_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -176,11 +205,11 @@ def align_blocks(docs: DataFrame, byte_path: str, piece_path: str, id_column: st
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = byte_side(byte_path), piece_side(piece_path)
+        pair = load_pair(byte_path, piece_path)
         for batch in batches:
             spaced = pc.binary_join_element_wise(" ", pc.fill_null(batch.column(1), ""), "")
             for texts in text_runs(spaced, BLOCK_BYTES):
-                row = _block(a, b, texts, batch.column(0).slice(texts.first, len(texts)))
+                row = _block(pair, texts, batch.column(0).slice(texts.first, len(texts)))
                 yield pa.RecordBatch.from_pydict({name: [value] for name, value in row.items()}, schema)
 
     kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}

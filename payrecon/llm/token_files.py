@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrecon.llm.chunks import ChunkIds
+from payrecon.llm.chunks import ChunkTable, joined_ids
 from payrecon.llm.integer_blocks import PARTS, pack, unpack
 from payrecon.llm.tables import read_table
 from payrecon.llm.words import text_runs
@@ -40,14 +40,14 @@ SEGMENT_BYTES = 2 << 20
 
 
 @cache
-def _encoder(path: str) -> ChunkIds:
+def _encoder(path: str) -> ChunkTable:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return ChunkIds(lambda chunks: [
+    return ChunkTable(lambda chunks: [
         struct.pack(f"<{len(ids)}I", *ids)
         for ids in (e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))])
 
@@ -63,7 +63,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, id_column: str =
         file, segment = TaskContext.get().partitionId(), 0
         for batch in batches:
             for texts in text_runs(batch.column(1), SEGMENT_BYTES):
-                ids, lengths = _encoder(path)(texts)
+                ids, lengths = joined_ids(*_encoder(path)(texts), len(texts))
                 parts = pack(np.insert(ids, np.cumsum(lengths), END_ID))
                 lengths += 1
                 row = [file, segment, int(lengths.sum()), batch.column(0).slice(texts.first, len(texts)).to_pylist(), lengths.tolist(),

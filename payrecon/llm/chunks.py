@@ -11,6 +11,7 @@ from __future__ import annotations
 import gc
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from payrecon.llm.words import Texts
 
 #: Chunks a worker remembers; beyond it the cache starts afresh.
 CACHED_CHUNKS = 400_000
+#: Chunks given to a tokenizer at a time, as its results take far more memory than their ids.
+_ENCODED = 1 << 12
 #: Characters of text handled at a time.
 SLICE_CHARS = 1 << 20
 
@@ -77,66 +80,98 @@ _VISIBLE = np.ones(256, dtype=bool)
 _VISIBLE[:33] = _VISIBLE[127] = False
 #: First bytes of the characters beyond ASCII that may be white space.
 _VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_ASCII = np.zeros(256, dtype=bool)
+_ASCII[33:127] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_STOP = np.zeros(256, dtype=bool)
+_STOP[[ord(c) for c in ".,;:!?)"]] = True
 
 
-def chunk_starts(texts: Texts) -> np.ndarray:
-    """Where texts can be cut: at their starts, and at single spaces before a visible character."""
+def chunk_starts(texts: Texts, split_stops: bool = False) -> np.ndarray:
+    """Where texts can be cut: at their starts, and at single spaces before a visible character.
+
+    ``split_stops`` also cuts between a letter and a stop, and around a single line break.
+    Byte-level tokenizers split there before they merge, so words recur more often.
+    """
     data = texts.data
     cut = data == 32
     cut[1:] &= ~(data[:-1] == 32)
     cut[:-1] &= _VISIBLE[data[1:]]
     cut[-1:] = False
+    if split_stops:
+        cut[1:] |= _LETTER[data[:-1]] & _STOP[data[1:]]
+        line = (data[1:-1] == 10) & _ASCII[data[:-2]] & _VISIBLE[data[2:]]
+        cut[1:-1] |= line
+        cut[2:] |= line
     cut[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
     return np.flatnonzero(cut)
 
 
-class ChunkTable:
-    """What ``encode`` gives for the chunks of many texts, each distinct chunk encoded once.
+def runs(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``start``, one after another."""
+    return values[np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)]
 
-    ``encode`` maps chunks, with the space before them, to values.  Chunks are found and
-    told apart with numpy; those met lately are remembered, up to ``limit`` of them.
-    """
 
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = 2 * CACHED_CHUNKS):
-        self.encode, self.half = encode, limit // 2
-        self._recent: dict[bytes, object] = {}
-        self._older: dict[bytes, object] = {}
-
-    def _values(self, chunks: list[bytes]) -> list:
-        if len(self._recent) + len(chunks) > self.half:
-            self._older, self._recent = self._recent, {}
-        recent, older = self._recent.get, self._older.get
-        values = [recent(c) or older(c) for c in chunks]
-        new = [c for c, value in zip(chunks, values, strict=True) if value is None]
-        encoded = iter(self.encode([c.decode() for c in new]) if new else ())
-        values = [next(encoded) if value is None else value for value in values]
-        self._recent.update(zip(chunks, values, strict=True))
-        return values
+class _Known:
+    """Values by the hash of their chunk: ``values[start[i]:start[i] + length[i]]`` for ``hashes[i]``, in order."""
 
-    @paused_cycle_search()
-    def __call__(self, texts: Texts) -> tuple[list, np.ndarray, np.ndarray]:
-        """Values of the distinct chunks, and for each chunk in turn its value's number and its text."""
-        start = chunk_starts(texts)
-        end = np.append(start[1:], len(texts.data))[: len(start)]
-        _, first, which = np.unique(texts.range_hashes(start, end), return_index=True, return_inverse=True)
-        raw = texts.data.tobytes()
-        values = self._values([raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)])
-        return values, which, np.searchsorted(texts.offsets, start, "right") - 1
+    def __init__(self) -> None:
+        self.hashes, self.values = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.start = self.length = np.zeros(0, np.int64)
 
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each hash, and whether it is known at all."""
+        place = np.searchsorted(self.hashes, hashes)
+        known = place < len(self.hashes)
+        known[known] = self.hashes[place[known]] == hashes[known]
+        return place, known
 
-def runs(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The runs of ``values`` that begin at ``start``, one after another."""
-    return values[np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)]
+    def add(self, hashes: np.ndarray, length: np.ndarray, values: np.ndarray) -> None:
+        """Add new hashes, given in ascending order."""
+        place = np.searchsorted(self.hashes, hashes)
+        start = len(self.values) + np.cumsum(length) - length
+        self.hashes, self.start, self.length = (
+            np.insert(old, place, new) for old, new in ((self.hashes, hashes), (self.start, start), (self.length, length)))
+        self.values = np.concatenate((self.values, values))
 
 
-def joined_ids(values: list[bytes], which: np.ndarray, owner: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all chunks, one after another, and how many of them each text has.
+class ChunkTable:
+    """The numbers that ``encode`` gives for the chunks of many texts, each distinct chunk encoded once.
 
-    ``values`` holds ids as little-endian 32-bit integers; see :class:`ChunkTable`.
+    ``encode`` maps chunks, with the space before them, to lists of numbers.  All are kept in
+    a few arrays, found by a 64-bit hash; chunks met lately are remembered, up to ``limit``.
     """
-    length = np.array(list(map(len, values)), np.int64) // 4
-    start, length = (np.cumsum(length) - length)[which], length[which]
-    return runs(np.frombuffer(b"".join(values), "<u4"), start, length), np.bincount(owner, length, n_texts).astype(np.int64)
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], split_stops: bool = False, limit: int = 2 * CACHED_CHUNKS):
+        self.encode, self.split_stops, self.half = encode, split_stops, limit // 2
+        self._recent, self._older = _Known(), _Known()
+
+    @paused_cycle_search()
+    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """An array of values, and for each chunk in turn its first place and length there, and its text."""
+        start = chunk_starts(texts, self.split_stops)
+        end = np.append(start[1:], len(texts.data))[: len(start)]
+        hashes, first, which = np.unique(texts.range_hashes(start, end), return_index=True, return_inverse=True)
+        if len(self._recent.hashes) + len(hashes) > self.half:
+            self._older, self._recent = self._recent, _Known()
+        recent, older = self._recent, self._older
+
+        new = np.flatnonzero(~recent.find(hashes)[1])
+        place, known = older.find(hashes[new])
+        again = place[known]
+        recent.add(hashes[new[known]], older.length[again], runs(older.values, older.start[again], older.length[again]))
+        new, raw = new[~known], texts.data.tobytes()
+        lengths, values = [], []
+        for at in range(0, len(new), _ENCODED):
+            spans = (side[first[new[at : at + _ENCODED]]].tolist() for side in (start, end))
+            found = self.encode([raw[a:b].decode() for a, b in zip(*spans, strict=True)])
+            lengths += map(len, found)
+            values.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        if values:
+            recent.add(hashes[new], np.array(lengths, np.int64), np.concatenate(values))
+        place = recent.find(hashes)[0][which]
+        return recent.values, recent.start[place], recent.length[place], np.searchsorted(texts.offsets, start, "right") - 1
 
 
 def _rejoined(parts: list[str]) -> list[str]:

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from array import array
 from collections.abc import Callable, Iterator
 from functools import cache, cached_property
 
@@ -33,8 +32,10 @@ from payrecon.llm.words import Texts, text_runs
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
-#: Bytes of text in a block, more only where a single text is longer.
-BLOCK_BYTES = 1 << 20
+#: Bytes of text aligned at a time, more only where a single text is longer.
+RUN_BYTES = 1 << 18
+#: Bytes of text in a block, about.  Larger blocks list fewer pairs in all.
+BLOCK_BYTES = 2 << 20
 
 BLOCK_SCHEMA = ("doc_ids array<long>, n_a array<int>, n_b array<int>, n_groups array<int>, n_links array<int>, "
                 "groups_sha256 array<string>, pairs array<long>, documents array<int>, places binary")
@@ -90,7 +91,7 @@ class Pair:
         #: Every id of both sides as text, each with a comma and with the sign that ends its half of a group.
         self.written = [name + sign for side, signs in ((a, ",|"), (b, ",;")) for sign in signs for name in side.names]
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
+    def _encode(self, chunks: list[str]) -> list[tuple[int, ...]]:
         """Per chunk the number of the first side's ids, these ids and those of the second side.
 
         The number alone, and 0, where the tokens of a side do not spell the chunk.
@@ -99,7 +100,7 @@ class Pair:
         out, spelled_a, spelled_b = [], a.spelled.__getitem__, b.spelled.__getitem__
         for chunk, ids_a, ids_b in zip(map(str.encode, chunks), a.encode(chunks), b.encode(chunks), strict=True):
             faithful = b"".join(map(spelled_b, ids_b)) == chunk == b"".join(map(spelled_a, ids_a))
-            out.append(array("I", (len(ids_a), *ids_a, *ids_b) if faithful else (0,)).tobytes())
+            out.append((len(ids_a), *ids_a, *ids_b) if faithful else (0,))
         return out
 
 
@@ -114,15 +115,12 @@ class Alignment:
 
     def __init__(self, pair: Pair, texts: Texts):
         self.pair, self.sides, self.n_texts = pair, pair.sides, len(texts)
-        values, which, owner = pair.chunks(texts)
-        size = np.array(list(map(len, values)), np.int64) // 4
-        values = np.frombuffer(b"".join(values), np.uint32)
-        start = np.cumsum(size) - size
+        values, start, size, owner = pair.chunks(texts)
         first = values[start].astype(np.int64)
         odd = np.diff(texts.offsets) <= 1  # a null or empty text
-        odd[owner[(first == 0)[which]]] = True
-        which, owner = which[~odd[owner]], owner[~odd[owner]]
-        spans = ((start + 1)[which], first[which]), ((start + 1 + first)[which], (size - 1 - first)[which])
+        odd[owner[first == 0]] = True
+        start, size, first, owner = (column[~odd[owner]] for column in (start, size, first, owner))
+        spans = (start + 1, first), (start + 1 + first, size - 1 - first)
         self.ids = [runs(values, *span).astype(np.int64) for span in spans]
         self.owner = [np.repeat(owner, length) for _, length in spans]
         self.end = [np.cumsum(side.lengths[ids]) for side, ids in zip(self.sides, self.ids, strict=True)]
@@ -173,34 +171,39 @@ class Alignment:
         return ["".join(pieces[start:end])[:-1] for start, end in zip([0, *ends], ends, strict=False)]
 
 
-def _block(pair: Pair, texts: Texts, doc_ids: pa.Array) -> dict:
-    """One row of :data:`BLOCK_SCHEMA`: the documents of a run and each pair of ids they link."""
+def _aligned(pair: Pair, texts: Texts) -> tuple[np.ndarray, ...]:
+    """Per text the tokens of both sides, the groups, the links and the groups' digest; then each link's pair of ids."""
     found = Alignment(pair, texts)
     left, right = found.links
-    owner = found.owner[0][left]
-    pairs = found.ids[0][left] << 32 | found.ids[1][right]
+    group = found.group[0]
+    last = np.append(group[1:] != group[:-1], True)[: len(group)]
+    count = lambda owner: np.bincount(owner, minlength=len(texts))
+    digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in found.written_groups()]
+    return (found.counts(0), found.counts(1), count(found.owner[0][last]), count(found.owner[0][left]), np.array(digests, object),
+            found.ids[0][left] << 32 | found.ids[1][right])
+
+
+def _block(parts: list[tuple[np.ndarray, ...]], doc_ids: pa.Array) -> dict:
+    """One row of :data:`BLOCK_SCHEMA`: the documents of some runs and each pair of ids they link."""
+    n_a, n_b, n_groups, n_links, digests, pairs = map(np.concatenate, zip(*parts, strict=True))
     order = np.argsort(pairs, kind="stable")
-    ordered, held_by = pairs[order], owner[order]
+    ordered, held_by = pairs[order], np.repeat(np.arange(len(n_links)), n_links)[order]
     new = np.append(True, ordered[1:] != ordered[:-1])[: len(order)]
     number = np.cumsum(new) - 1
-    place = np.empty(len(order), "<u4")
+    place = np.empty(len(order), np.min_scalar_type(len(order) and number[-1]))
     place[order] = number
     # A document counts once for a pair, however often it links it.
     first = new | np.append(True, held_by[1:] != held_by[:-1])[: len(order)]
-    groups = found.group[0]
-    n_groups = np.bincount(found.owner[0][np.append(groups[1:] != groups[:-1], True)[: len(groups)]], minlength=len(texts))
-    digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in found.written_groups()]
     return {
-        "doc_ids": doc_ids.to_pylist(), "n_a": found.counts(0), "n_b": found.counts(1), "n_groups": n_groups,
-        "n_links": np.bincount(owner, minlength=len(texts)), "groups_sha256": digests, "pairs": ordered[new],
-        "documents": np.bincount(number[first]), "places": place.tobytes()}
+        "doc_ids": doc_ids.to_pylist(), "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "groups_sha256": digests,
+        "pairs": ordered[new], "documents": np.bincount(number[first]), "places": place.tobytes()}
 
 
 def align_blocks(docs: DataFrame, byte_path: str, piece_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents aligned and kept in blocks: :data:`BLOCK_SCHEMA` and a number ``block``.
 
     ``places`` tells for each link, in document order, which of the block's ``pairs``
-    it is; ``documents`` counts the block's documents that hold a pair.  A pair is
+    it is, in as many bytes as their number needs; ``documents`` counts the block's documents that hold a pair.  A pair is
     the first side's id times 2**32 plus the second's.
     """
 
@@ -208,9 +211,14 @@ def align_blocks(docs: DataFrame, byte_path: str, piece_path: str, id_column: st
         pair = load_pair(byte_path, piece_path)
         for batch in batches:
             spaced = pc.binary_join_element_wise(" ", pc.fill_null(batch.column(1), ""), "")
-            for texts in text_runs(spaced, BLOCK_BYTES):
-                row = _block(pair, texts, batch.column(0).slice(texts.first, len(texts)))
-                yield pa.RecordBatch.from_pydict({name: [value] for name, value in row.items()}, schema)
+            parts, size, first = [], 0, 0
+            for texts in text_runs(spaced, RUN_BYTES):
+                parts.append(_aligned(pair, texts))
+                size, end = size + len(texts.data), texts.first + len(texts)
+                if size >= BLOCK_BYTES or end == len(spaced):
+                    row = _block(parts, batch.column(0).slice(first, end - first))
+                    yield pa.RecordBatch.from_pydict({name: [value] for name, value in row.items()}, schema)
+                    parts, size, first = [], 0, end
 
     kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
     fields = [field.split() for field in BLOCK_SCHEMA.split(", ")]
@@ -227,8 +235,9 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = value["known"].values
             order = np.argsort(known.field("place").to_numpy())
             count, best = (known.field(name).to_numpy(zero_copy_only=False)[order] for name in ("count", "best"))
-            place = np.frombuffer(value["places"].as_py(), "<u4")
             n_links = value["n_links"].values.to_numpy()
+            places = value["places"].as_py()
+            place = np.frombuffer(places, f"<u{len(places) // max(1, n_links.sum())}" if places else "u1")
             owner = np.repeat(np.arange(len(n_links)), n_links)
             total = lambda weights: np.concatenate(([0], np.cumsum(weights[place], dtype=np.int64)))[
                 np.append(0, np.cumsum(n_links))]

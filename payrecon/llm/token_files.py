@@ -10,7 +10,6 @@ order; ``doc_ids`` and ``lengths`` index the documents within a segment.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -21,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrecon.llm.chunks import ChunkTable, joined_ids
+from payrecon.llm.chunks import ChunkTable, runs
 from payrecon.llm.integer_blocks import PARTS, pack, unpack
 from payrecon.llm.tables import read_table
 from payrecon.llm.words import text_runs
@@ -47,9 +46,7 @@ def _encoder(path: str) -> ChunkTable:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return ChunkTable(lambda chunks: [
-        struct.pack(f"<{len(ids)}I", *ids)
-        for ids in (e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))])
+    return ChunkTable(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)], split_stops=True)
 
 
 def write_token_files(docs: DataFrame, folder: str, path: str, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -63,8 +60,9 @@ def write_token_files(docs: DataFrame, folder: str, path: str, id_column: str =
         file, segment = TaskContext.get().partitionId(), 0
         for batch in batches:
             for texts in text_runs(batch.column(1), SEGMENT_BYTES):
-                ids, lengths = joined_ids(*_encoder(path)(texts), len(texts))
-                parts = pack(np.insert(ids, np.cumsum(lengths), END_ID))
+                values, start, length, owner = _encoder(path)(texts)
+                lengths = np.bincount(owner, length, len(texts)).astype(np.int64)
+                parts = pack(np.insert(runs(values, start, length), np.cumsum(lengths), END_ID))
                 lengths += 1
                 row = [file, segment, int(lengths.sum()), batch.column(0).slice(texts.first, len(texts)).to_pylist(), lengths.tolist(),
                        *(part.tobytes() for part in parts.values())]

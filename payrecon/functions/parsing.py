@@ -58,7 +58,8 @@ def lenient_double(col) -> Column:
     """
     c = as_column(col)
     text = c.cast("string")
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    # Spark's cast knows "nan" in any case only without a sign.
+    return F.when(text.rlike(NUMBER_PATTERN), F.coalesce(text.try_cast("double"), F.lit(float("nan"))))
 
 
 def _clock_parts(c: Column) -> tuple[Column, Column]:

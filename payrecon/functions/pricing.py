@@ -31,18 +31,18 @@ RATE_COLUMNS: tuple[str, ...] = (
 )
 
 
+def stated_rate(position="job_position", rates: Mapping[str, str] = ROLE_RATE_COLUMNS) -> Column:
+    """The hourly rate as the rate card gives it for the booking's position, NULL without one."""
+    pos = as_column(position)
+    return F.coalesce(F.lit(None).cast("double"), *[F.when(pos == F.lit(role), F.col(rate)) for role, rate in rates.items()])
+
+
 def role_rate(position="job_position", rates: Mapping[str, str] = ROLE_RATE_COLUMNS) -> Column:
     """The hourly rate of the booking's position, 0.0 when none applies.
 
     NULL and NaN rates count as 0.0 as well.
     """
-    pos = as_column(position)
-    expr = None
-    for role, rate_col in rates.items():
-        cond = pos == F.lit(role)
-        expr = F.when(cond, F.col(rate_col)) if expr is None else expr.when(cond, F.col(rate_col))
-    expr = F.lit(0.0) if expr is None else expr.otherwise(F.lit(0.0))
-    return zero_fill(expr)
+    return zero_fill(stated_rate(position, rates))
 
 
 def pay_formula(rate, duration, bonuses, deductions) -> Column:

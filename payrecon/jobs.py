@@ -11,6 +11,8 @@ directly; these wrappers are the same composition over Parquet.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +20,16 @@ from pyspark.sql import functions as F
 from payrecon.operators import paysheets as sheets
 from payrecon.operators.domains import (
     FINANCIAL_DOMAINS,
-    PRICING_COLUMNS,
     domain_violations,
-    require_columns,
     staging_domain_violations,
     validate_domains,
 )
 from payrecon.operators.joins import HotKeys, find_hot_keys
 from payrecon.operators.sampling import DEFAULT_SAMPLE_ROWS, DEFAULT_SEED, sample_rows
-from payrecon.plans import quality, reconciliation, reports
+from payrecon.plans import keys, payments, quality, reconciliation, reports, shifts
 from payrecon.plans.inputs import Inputs
 from payrecon.plans.reconciliation import SEASON_END, SEASON_START
-from payrecon.sources.sinks import fresh_folder, materialize, write_parquet
+from payrecon.sources.sinks import checkpoint_folder, materialize, publish
 from payrecon.sources.staging import BOOKINGS, FINANCIALS, JOBS, STAGING_TABLES, read_staging_table
 
 OUTPUTS: tuple[str, ...] = ("bookings", "stocktake_summary", "booking_detail")
@@ -78,16 +78,9 @@ def _hot_invoices(inputs: Inputs, totals: DataFrame) -> HotKeys:
     return find_hot_keys(totals, "invoice_number", inputs.skew)
 
 
-def _check_inputs(inputs: Inputs) -> None:
-    """Fail before any work if a pricing column is missing or a label is outside its domain."""
-    present = {*inputs.stored_bookings.columns, *inputs.financials.columns}
-    require_columns(present, PRICING_COLUMNS)
-    validate_domains(staging_domain_violations(inputs.stored_bookings, inputs.financials))
-
-
-def _validated_priced(inputs: Inputs) -> DataFrame:
-    _check_inputs(inputs)
-    return inputs.priced()
+def _default_output(spark: SparkSession, folder: str) -> str:
+    """Where outputs of the inputs in ``folder`` are kept unless the caller names a place."""
+    return f"{checkpoint_folder(spark)}/outputs-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def _checked_totals(inputs: Inputs) -> DataFrame:
@@ -105,20 +98,15 @@ def priced_bookings(spark: SparkSession, folder: str, output: str | None = None)
     """Every booking priced against its job's rate card.
 
     Fails before anything is written if a label is outside its domain or a
-    pricing column is missing.  With ``output`` the rows are written there
-    as Parquet, replacing the previous version, and read back.
+    pricing column is missing.  The rows are written as the output ``bookings`` of the
+    folder ``output``, replacing the previous version, and read back.
     """
-    priced = _validated_priced(_inputs(spark, folder))
-    if output is None:
-        return priced
-    write_parquet(priced, output)
-    return spark.read.parquet(output)
+    return publish(_inputs(spark, folder).priced(), output or _default_output(spark, folder), "bookings")
 
 
 def job_pay_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Computed pay per job, in descending job number order."""
-    priced = _validated_priced(_inputs(spark, folder))
-    return reconciliation.order_jobs_descending(reconciliation.job_pay_totals(priced))
+    return reconciliation.order_jobs_descending(reconciliation.job_pay_totals(_inputs(spark, folder).priced()))
 
 
 def job_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,33 +126,30 @@ def windowed_jobs(spark: SparkSession, folder: str, start: dt.date = SEASON_STAR
 def stocktake_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each reconciled job row beside its invoice's total in every paysheet file.
 
-    Fails if any paysheet file lacks a needed header.  With ``output`` the
-    rows are written there as Parquet, replacing the previous version.
+    Fails if any paysheet file lacks a needed header.  The rows are written as the output
+    ``stocktake_summary`` of the folder ``output``, replacing the previous version.
     """
     inputs = _inputs(spark, folder)
-    _check_inputs(inputs)
+    inputs.check()
     totals = _checked_totals(inputs)
     rows = reconciliation.job_rows(inputs.priced(), inputs.clean_financials, inputs.clean_jobs)
     summary = reconciliation.stocktake_summary(rows, totals, _hot_invoices(inputs, totals))
-    if output is None:
-        return summary
-    write_parquet(summary, output)
-    return spark.read.parquet(output)
+    return publish(summary, output or _default_output(spark, folder), "stocktake_summary")
 
 
 def booking_detail(spark: SparkSession, folder: str, output: str | None = None,
                    start: dt.date = SEASON_START, end: dt.date = SEASON_END) -> DataFrame:
-    """Priced bookings of known workers on jobs inside the window, with job totals."""
+    """Priced bookings of known workers on jobs inside the window, with job totals.
+
+    Written as the output ``booking_detail`` of the folder ``output``, replacing the previous version.
+    """
     inputs = _inputs(spark, folder)
     # Priced once for both the job totals and the detail.
-    priced = materialize(_validated_priced(inputs))
+    priced = materialize(inputs.priced())
     rows = materialize(reconciliation.job_rows(priced, inputs.clean_financials, inputs.clean_jobs))
     detail = reconciliation.booking_detail(priced, inputs.workers, rows, start, end,
                                            inputs.hot_workers, inputs.hot_jobs)
-    if output is None:
-        return detail
-    write_parquet(detail, output)
-    return spark.read.parquet(output)
+    return publish(detail, output or _default_output(spark, folder), "booking_detail")
 
 
 def bookings_with_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,42 +163,33 @@ def run_reconciliation(inputs: Inputs, output: str, start: dt.date = SEASON_STAR
                        end: dt.date = SEASON_END) -> DataFrame:
     """Build and write ``bookings``, ``stocktake_summary`` and ``booking_detail``.
 
-    Every check (label domains, pricing columns, paysheet headers) runs
-    before the first write.  Each output replaces its previous version, so a
-    rerun after a failure leaves exactly the outputs of an uninterrupted run.
-    Downstream outputs read the written bookings back instead of pricing
-    again, and the small shared intermediates are checkpointed, so no input
-    is priced or parsed twice.  Returns the row count of each output.
+    Every source is read once, and every check (label domains, pricing columns,
+    paysheet headers) runs before the first output is written.  Each output
+    replaces its previous version, so a rerun after a failure leaves exactly the
+    outputs of an uninterrupted run.  Downstream outputs read the written bookings
+    back instead of pricing again.  Returns the row count of each output.
     """
     spark = inputs.spark
-    out = output.rstrip("/")
-    _check_inputs(inputs)
+    inputs = inputs.snapshot()
+    inputs.check()
     totals = _checked_totals(inputs)
     financials = materialize(inputs.clean_financials)
-    priced = inputs.priced_with(financials)
 
-    write_parquet(priced, f"{out}/bookings")
-    written = spark.read.parquet(f"{out}/bookings")
+    written = publish(inputs.priced_with(financials), output, "bookings")
     rows = materialize(reconciliation.job_rows(written, financials, inputs.clean_jobs))
-
-    summary = reconciliation.stocktake_summary(rows, totals, _hot_invoices(inputs, totals))
-    write_parquet(summary, f"{out}/stocktake_summary")
-    detail = reconciliation.booking_detail(written, inputs.workers, rows, start, end,
-                                           inputs.hot_workers, inputs.hot_jobs)
-    write_parquet(detail, f"{out}/booking_detail")
-
-    counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in OUTPUTS]
+    summary = publish(reconciliation.stocktake_summary(rows, totals, _hot_invoices(inputs, totals)), output, "stocktake_summary")
+    detail = publish(reconciliation.booking_detail(written, inputs.workers, rows, start, end, inputs.hot_workers, inputs.hot_jobs),
+                     output, "booking_detail")
+    counts = [(name, df.count()) for name, df in zip(OUTPUTS, (written, summary, detail), strict=True)]
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 
 def reconciliation_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all three outputs from one reading of the inputs; return row counts.
 
-    Without ``output`` the outputs go to a new folder under the shared
-    checkpoint folder of the session.
+    Without ``output`` they are kept in the session's shared work folder, one version for each ``folder``.
     """
-    target = output or fresh_folder(spark, "reconciliation")
-    return run_reconciliation(_inputs(spark, folder), target)
+    return run_reconciliation(_inputs(spark, folder), output or _default_output(spark, folder))
 
 
 # --- Paysheets -------------------------------------------------------------
@@ -384,3 +360,72 @@ def late_bookings(spark: SparkSession, folder: str, days: int = reports.DEFAULT_
     """Per job and month, bookings that reached staging more than ``days`` days after the job."""
     inputs = _inputs(spark, folder)
     return reports.late_bookings(inputs.priced(), inputs.clean_jobs, days)
+
+
+def zero_rate_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Worked hours that pricing pays at zero for want of a role or a rate."""
+    return reports.zero_rate_hours(_inputs(spark, folder).priced())
+
+
+def hours_beyond_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings paid for more hours than their clock times span."""
+    return shifts.hours_beyond_clock(_inputs(spark, folder).priced())
+
+
+def overlapping_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Workers booked on two different jobs at the same time."""
+    inputs = _inputs(spark, folder)
+    return shifts.overlapping_shifts(shifts.shifts(inputs.clean_bookings, inputs.clean_jobs, inputs.hot_jobs), inputs.skew)
+
+
+def near_miss_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Job, worker and invoice codes that match nothing only for stray spaces or letter case."""
+    inputs = _inputs(spark, folder)
+    booked_jobs = materialize(keys.value_counts(inputs.stored_bookings, "job_number"))
+    workers = keys.value_counts(inputs.stored_bookings, "student_number")
+    invoices = keys.value_counts(paysheet_payments(spark, folder), "invoice_number")
+    found = [
+        keys.near_misses("booking-financials", booked_jobs, inputs.financials, "job_number"),
+        keys.near_misses("booking-job", booked_jobs, inputs.jobs, "job_number"),
+        keys.near_misses("booking-worker", workers, inputs.workers, "staff_number"),
+        keys.near_misses("paysheet-financials", invoices, inputs.financials, "invoice_number"),
+    ]
+    return reduce(DataFrame.union, found)
+
+
+# --- Payments per worker -------------------------------------------------------
+
+
+def _worker_lines(inputs: Inputs, *keep: str) -> DataFrame:
+    """Payment lines with their worker and hours, parsed once and stored.
+
+    Fails if a file lacks the header of the invoice, the amount or the worker.
+    """
+    files = inputs.paysheet_files
+    sheets.validate_headers(sheets.header_problems(files, headers=(*sheets.PAYMENT_HEADERS, sheets.WORKER_HEADER)))
+    files = files.withColumn("digest", F.sha2("content", 256))
+    records = sheets.data_records(files, cells=sheets.WORKER_CELLS, keep=keep)
+    return materialize(sheets.payments(records, (*sheets.WORKER_CELLS, *keep)))
+
+
+def paysheet_worker_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Paysheet lines whose worker was never booked on a job of the line's invoice."""
+    inputs = _inputs(spark, folder)
+    inputs.check()
+    return payments.worker_mismatches(_worker_lines(inputs), inputs.stored_bookings, inputs.financials, inputs.hot_jobs, inputs.skew)
+
+
+def repeated_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments made again in another paysheet that is no copy of the first."""
+    return payments.repeated_payments(_worker_lines(_inputs(spark, folder), "digest", "received_at"))
+
+
+def worker_invoice_reconciliation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each worker's computed pay for an invoice's jobs beside what paysheets paid for it.
+
+    Written as the output ``worker_invoice_reconciliation`` of the folder ``output``,
+    replacing the previous version.
+    """
+    inputs = _inputs(spark, folder)
+    compared = payments.worker_invoices(inputs.priced(), inputs.financials, _worker_lines(inputs), inputs.hot_jobs)
+    return publish(compared, output or _default_output(spark, folder), "worker_invoice_reconciliation")

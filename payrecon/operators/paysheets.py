@@ -9,6 +9,8 @@ leaves its task and no Python runs per record.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,27 +19,27 @@ from payrecon.sources.paysheets import DEFAULT_PREAMBLE_RECORDS, csv_cells, head
 
 INVOICE_HEADER = "INVOICE NO."
 AMOUNT_HEADER = "AMOUNT PAID"
+WORKER_HEADER = "STUDENT NO."
+HOURS_HEADER = "HOURS"
+#: Headers without which no payment can be read.
+PAYMENT_HEADERS: tuple[str, ...] = (INVOICE_HEADER, AMOUNT_HEADER)
+#: Further raw cells that tell who a payment went to and for how long.
+WORKER_CELLS: dict[str, str] = {"student_number": WORKER_HEADER, "hours": HOURS_HEADER}
 
 
 class PaysheetHeaderError(ValueError):
     """A paysheet file lacks a header the reconciliation needs."""
 
 
-def header_problems(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECORDS) -> DataFrame:
-    """Files whose header lacks ``INVOICE NO.`` or ``AMOUNT PAID``.
+def header_problems(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECORDS,
+                    headers: Sequence[str] = PAYMENT_HEADERS) -> DataFrame:
+    """Files whose header record lacks one of ``headers``.
 
     ``missing`` lists the missing names in that order, comma separated.
     """
-    heads = _header_positions(files, preamble)
-    missing = F.concat_ws(
-        ", ",
-        F.when(F.col("invoice_pos") == 0, F.lit(INVOICE_HEADER)),
-        F.when(F.col("amount_pos") == 0, F.lit(AMOUNT_HEADER)),
-    )
-    return (
-        heads.where((F.col("invoice_pos") == 0) | (F.col("amount_pos") == 0))
-        .select("file_name", missing.alias("missing"))
-    )
+    cells = csv_cells(header_record(F.col("content"), preamble))
+    missing = F.filter(F.array(*map(F.lit, headers)), lambda name: ~F.coalesce(F.array_contains(cells, name), F.lit(False)))
+    return files.select("file_name", F.array_join(missing, ", ").alias("missing")).where(F.col("missing") != F.lit(""))
 
 
 def validate_headers(problems: DataFrame, sample: int = 20) -> None:
@@ -48,22 +50,16 @@ def validate_headers(problems: DataFrame, sample: int = 20) -> None:
         raise PaysheetHeaderError(f"Paysheet files without the needed headers: {listed}")
 
 
-def _header_positions(files: DataFrame, preamble: int) -> DataFrame:
-    cells = csv_cells(header_record(F.col("content"), preamble))
-    return files.select(
-        "file_name",
-        F.coalesce(F.array_position(cells, INVOICE_HEADER), F.lit(0)).cast("int").alias("invoice_pos"),
-        F.coalesce(F.array_position(cells, AMOUNT_HEADER), F.lit(0)).cast("int").alias("amount_pos"),
-    )
-
-
-def data_records(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECORDS) -> DataFrame:
+def data_records(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECORDS, cells: Mapping[str, str] | None = None,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Every data record of every file with its raw invoice and amount cells.
 
     Columns: ``file_name``, ``record`` (1 for the first data record),
-    ``invoice_number``, ``amount_text``, ``invoice_pos``, ``amount_pos``.
+    ``invoice_number``, ``amount_text``, ``invoice_pos``, ``amount_pos``, then
+    one column for each of ``cells`` (name to header) and the columns ``keep`` of the file.
     A file lacking a header gives NULL cells for it; callers validate first.
     """
+    more = dict(cells or {})
     records = split_records(F.col("content"))
     header = F.get(records, preamble)
     head_cells = F.when(header.isNotNull(), csv_cells(header))
@@ -72,24 +68,28 @@ def data_records(files: DataFrame, preamble: int = DEFAULT_PREAMBLE_RECORDS) ->
         F.slice(records, preamble + 2, F.greatest(F.size(records) - preamble - 1, F.lit(0))).alias("data"),
         F.coalesce(F.array_position(head_cells, INVOICE_HEADER), F.lit(0)).cast("int").alias("invoice_pos"),
         F.coalesce(F.array_position(head_cells, AMOUNT_HEADER), F.lit(0)).cast("int").alias("amount_pos"),
+        F.array(*[F.coalesce(F.array_position(head_cells, header), F.lit(0)).cast("int") for header in more.values()]).alias("places"),
+        *keep,
     )
     exploded = per_file.select(
-        "file_name", "invoice_pos", "amount_pos",
+        "file_name", "invoice_pos", "amount_pos", "places", *keep,
         F.posexplode("data").alias("pos", "text"),
     )
-    cells = csv_cells(F.col("text"))
+    found = csv_cells(F.col("text"))
     return exploded.select(
         "file_name",
         (F.col("pos") + 1).cast("int").alias("record"),
-        F.get(cells, F.col("invoice_pos") - 1).alias("invoice_number"),
-        F.get(cells, F.col("amount_pos") - 1).alias("amount_text"),
+        F.get(found, F.col("invoice_pos") - 1).alias("invoice_number"),
+        F.get(found, F.col("amount_pos") - 1).alias("amount_text"),
         "invoice_pos",
         "amount_pos",
+        *[F.get(found, F.col("places")[i] - 1).alias(name) for i, name in enumerate(more)],
+        *keep,
     )
 
 
-def payments(records: DataFrame) -> DataFrame:
-    """Kept payment lines with their cleaned amount.
+def payments(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Kept payment lines with their cleaned amount and the columns ``keep``.
 
     Records whose amount is NULL or exactly ``*``, or whose invoice is NULL,
     are dropped.  ``amount_paid`` is the amount with every character except
@@ -102,7 +102,7 @@ def payments(records: DataFrame) -> DataFrame:
     )
     return kept.select(
         "file_name", "record", "invoice_number", "amount_text",
-        clean_currency(F.col("amount_text")).alias("amount_paid"),
+        clean_currency(F.col("amount_text")).alias("amount_paid"), *keep,
     )
 
 

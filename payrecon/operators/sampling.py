@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrecon.functions.columns import row_json
+
 DEFAULT_SAMPLE_ROWS = 100
 DEFAULT_SEED = 2025
 
@@ -16,7 +18,7 @@ def sample_rows(df: DataFrame, n: int = DEFAULT_SAMPLE_ROWS, seed: int = DEFAULT
     repeated rows are drawn one by one and the result does not depend on how the
     table is split into files or tasks.  Only digests and counts are shuffled.
     """
-    content = F.xxhash64(F.lit(seed), F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    content = F.xxhash64(F.lit(seed), row_json(df.columns))
     counts = df.groupBy(content.alias("__row")).agg(F.count("*").alias("__copies"))
     copies = counts.select("__row", F.explode(F.sequence(F.lit(1).cast("long"), "__copies")).alias("__copy"))
     drawn = copies.orderBy(F.xxhash64("__row", "__copy"), "__row", "__copy").limit(n).groupBy("__row").agg(F.count("*").alias("__drawn"))

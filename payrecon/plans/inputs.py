@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payrecon.operators.cleaning import clean_bookings, clean_financials, clean_jobs
+from payrecon.operators.domains import PRICING_COLUMNS, require_columns, staging_domain_violations, validate_domains
 from payrecon.operators.joins import HotKeys, SkewPolicy, find_hot_keys
 from payrecon.operators.pricing import price_bookings
 from payrecon.sources.paysheets import paysheet_files_table, read_paysheet_folder, spread_files
+from payrecon.sources.sinks import fresh_folder
 from payrecon.sources.staging import (
     BOOKINGS,
     FINANCIALS,
     JOBS,
     PAYSHEET_FILES,
+    STAGING_TABLES,
     WORKERS,
     ParquetStaging,
     StagingSource,
@@ -38,6 +41,7 @@ class Inputs:
     source: StagingSource
     paysheet_folder: str | None = None
     skew: SkewPolicy | None = field(default_factory=SkewPolicy)
+    _checked: bool = field(default=False, init=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> Inputs:
@@ -79,7 +83,7 @@ class Inputs:
             return spread_files(read_paysheet_folder(self.spark, self.paysheet_folder))
         if isinstance(self.source, ParquetStaging):
             table = paysheet_files_table(self.spark, self.source.path(PAYSHEET_FILES))
-            return spread_files(table.select("file_name", "content"))
+            return spread_files(table.select("file_name", "received_at", "content"))
         raise ValueError("paysheet_folder is required when staging tables come from a database")
 
     @cached_property
@@ -104,10 +108,34 @@ class Inputs:
         """Worker numbers holding more bookings than one task should join."""
         return find_hot_keys(self.stored_bookings, "student_number", self.skew)
 
+    def snapshot(self) -> Inputs:
+        """The same inputs, with every staging table read once and stored in the shared work folder.
+
+        All later passes read the stored rows, so they agree even while the source changes.
+        """
+        folder = fresh_folder(self.spark, "snapshot")
+        stored = ParquetStaging(folder)
+        for name in STAGING_TABLES:
+            self.table(name).write.parquet(stored.path(name))
+        kept = replace(self, source=stored)
+        kept.paysheet_files = self.paysheet_files
+        return kept
+
+    def check(self) -> None:
+        """Fail if a pricing column is missing or a label is outside its domain; looked at once."""
+        if not self._checked:
+            require_columns({*self.stored_bookings.columns, *self.financials.columns}, PRICING_COLUMNS)
+            validate_domains(staging_domain_violations(self.stored_bookings, self.financials))
+            self._checked = True
+
     def priced(self) -> DataFrame:
         """Bookings priced against their job's rate card."""
         return self.priced_with(self.clean_financials)
 
     def priced_with(self, clean_financials: DataFrame) -> DataFrame:
-        """Bookings priced against the given cleaned financials."""
+        """Bookings priced against the given cleaned financials.
+
+        Every pass over priced bookings starts here, so none accepts unknown labels.
+        """
+        self.check()
         return price_bookings(self.clean_bookings, clean_financials, self.hot_jobs)

@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrecon.functions.columns import row_json
 from payrecon.functions.parsing import (
     is_blank,
     lenient_date,
@@ -43,8 +44,7 @@ def row_digest(df: DataFrame):
     The JSON form names every non-NULL field, so two rows share a digest
     only if they agree on every column; times count to the microsecond.
     """
-    whole = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), whole), 256)
+    return F.sha2(row_json(df.columns), 256)
 
 
 def repeated_rows(table_name: str, df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrecon.functions.parsing import zero_fill
+from payrecon.functions.pricing import stated_rate
 from payrecon.operators.joins import NO_HOT_KEYS, HotKeys, join_tables
 
 
@@ -103,6 +104,17 @@ def status_pay_totals(priced: DataFrame) -> DataFrame:
     )
 
 
+def zero_rate_hours(priced: DataFrame) -> DataFrame:
+    """Worked hours that earn nothing: the booking has no role, or its job no readable rate for it.
+
+    A rate of 0 is a rate, so its hours are not listed.
+    """
+    rate = stated_rate()
+    worked = (F.col("duration") > 0) & ~F.isnan("duration")
+    return priced.where(worked & (rate.isNull() | F.isnan(rate))).groupBy("job_number", "job_position").agg(
+        F.count("*").alias("bookings"), F.count_distinct("student_number").alias("workers"), F.sum("duration").alias("hours"))
+
+
 def job_headcount(priced: DataFrame) -> DataFrame:
     """Per job: priced bookings and distinct non-NULL worker numbers."""
     return priced.groupBy("job_number").agg(

@@ -171,22 +171,25 @@ sheet_heads AS (
 sheet_positions AS (
   SELECT file_name, recs,
     coalesce(list_position(head, 'INVOICE NO.'), 0) AS invoice_pos,
-    coalesce(list_position(head, 'AMOUNT PAID'), 0) AS amount_pos
+    coalesce(list_position(head, 'AMOUNT PAID'), 0) AS amount_pos,
+    coalesce(list_position(head, 'STUDENT NO.'), 0) AS worker_pos,
+    coalesce(list_position(head, 'HOURS'), 0) AS hours_pos
   FROM sheet_heads
 ),
 sheet_lines AS (
-  SELECT file_name, invoice_pos, amount_pos, recs, unnest(range(5, len(recs) + 1)) AS i
+  SELECT file_name, invoice_pos, amount_pos, worker_pos, hours_pos, recs, unnest(range(5, len(recs) + 1)) AS i
   FROM sheet_positions
 ),
 sheet_records AS (
   SELECT file_name, CAST(i - 4 AS INTEGER) AS record, cells[invoice_pos] AS invoice_number,
-    cells[amount_pos] AS amount_text
+    cells[amount_pos] AS amount_text, cells[worker_pos] AS student_number, cells[hours_pos] AS hours
   FROM (SELECT *, {_cells('recs[i]')} AS cells FROM sheet_lines)
 ),
 sheet_payments AS (
   SELECT file_name, record, invoice_number, amount_text,
     CASE WHEN regexp_full_match(regexp_replace(amount_text, '[^0-9.\\-]', '', 'g'), '-?(?:\\d+(?:\\.\\d*)?|\\.\\d+)')
-      THEN TRY_CAST(regexp_replace(amount_text, '[^0-9.\\-]', '', 'g') AS DOUBLE) END AS amount_paid
+      THEN TRY_CAST(regexp_replace(amount_text, '[^0-9.\\-]', '', 'g') AS DOUBLE) END AS amount_paid,
+    student_number, hours
   FROM sheet_records
 ),
 file_totals AS (
@@ -240,7 +243,7 @@ SELECT 'booking_detail', count(*)
 FROM priced p {_WORKER_JOIN} JOIN (SELECT * FROM job_rows WHERE {SEASON_WINDOW}) r ON p.job_number = r.job_number"""
 
 PAYSHEET_PAYMENTS_SQL = f"""WITH {PAYSHEET_RECORDS_CTE}
-SELECT * FROM sheet_payments
+SELECT file_name, record, invoice_number, amount_text, amount_paid FROM sheet_payments
 WHERE amount_text IS NOT NULL AND amount_text <> '*' AND invoice_number IS NOT NULL"""
 
 PAYSHEET_FILE_TOTALS_SQL = f"WITH {PAYSHEET_RECORDS_CTE} SELECT * FROM file_totals"
@@ -431,6 +434,91 @@ SELECT r.*, p.paid_files, p.invoice_paid, r.updates_totals - r.updates_amount AS
   r.updates_totals - p.invoice_paid AS computed_minus_paid
 FROM job_rows r LEFT JOIN paid p ON r.invoice_number = p.invoice_number"""
 
+_WORKER_LINES = """worker_lines AS (
+  SELECT file_name, record, student_number, invoice_number, hours, amount_paid FROM sheet_payments
+  WHERE amount_text IS NOT NULL AND amount_text <> '*' AND invoice_number IS NOT NULL
+)"""
+
+ZERO_RATE_HOURS_SQL = f"""WITH {PRICED_CTE}
+SELECT job_number, job_position, count(*) AS bookings, count(DISTINCT student_number) AS workers, sum(duration) AS hours
+FROM (SELECT *, CASE WHEN job_position <> '' THEN {_RATE_OF_ROLE} END AS rate FROM priced)
+WHERE duration > 0 AND NOT isnan(duration) AND (rate IS NULL OR isnan(rate))
+GROUP BY job_number, job_position"""
+
+HOURS_BEYOND_CLOCK_SQL = f"""WITH {PRICED_CTE},
+timed AS (
+  SELECT id, student_number, job_number, job_position, duration, {_zero('(' + _RATE_OF_ROLE + ')')} AS rate,
+    date_diff('minute', arrival_time, finish_time + CASE WHEN finish_time < arrival_time THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END)
+      / 60.0 AS clock_time
+  FROM priced)
+SELECT id, any_value(student_number) AS student_number, any_value(job_number) AS job_number, any_value(job_position) AS job_position,
+  any_value(duration) AS duration, any_value(clock_time)::DOUBLE AS clock_time, any_value(duration - clock_time) AS excess,
+  max((duration - clock_time) * rate) AS excess_pay
+FROM timed WHERE duration > clock_time AND isfinite(duration) GROUP BY id"""
+
+OVERLAPPING_SHIFTS_SQL = f"""WITH {CLEAN_BOOKINGS_CTE},{CLEAN_JOBS_CTE},
+shifts AS (
+  SELECT DISTINCT b.id, b.student_number, b.job_number,
+    j.date_of_job + b.arrival_time::TIME AS starts_at,
+    j.date_of_job + b.finish_time::TIME + CASE WHEN b.finish_time < b.arrival_time THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END
+      AS ends_at
+  FROM clean_bookings b JOIN clean_jobs j ON b.job_number = j.job_number
+  WHERE b.student_number <> '' AND j.date_of_job IS NOT NULL AND b.arrival_time <> b.finish_time)
+SELECT a.student_number, a.id, a.job_number, b.id AS other_id, b.job_number AS other_job_number,
+  greatest(a.starts_at, b.starts_at) AS overlap_from, least(a.ends_at, b.ends_at) AS overlap_to
+FROM shifts a JOIN shifts b ON a.student_number = b.student_number AND a.id < b.id AND a.job_number <> b.job_number
+  AND a.starts_at < b.ends_at AND b.starts_at < a.ends_at"""
+
+
+def _alike(x: str) -> str:
+    trimmed = f"regexp_replace(regexp_replace({x}, '^{BLANK_RE}', ''), '{BLANK_RE}$', '')"
+    return f"translate({trimmed}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def _near_miss(link: str, left: str, column: str, right: str, key: str) -> str:
+    return f"""
+SELECT '{link}' AS link, l.value, r.code AS candidate, l.rows
+FROM (SELECT {column} AS value, count(*) AS rows FROM {left} GROUP BY 1) l
+JOIN (SELECT DISTINCT {key} AS code FROM {right}) r ON {_alike('l.value')} = {_alike('r.code')}
+WHERE {_alike('l.value')} <> '' AND l.value NOT IN (SELECT {key} FROM {right} WHERE {key} IS NOT NULL)"""
+
+
+NEAR_MISS_KEYS_SQL = f"WITH {PAYSHEET_RECORDS_CTE},{_WORKER_LINES}" + " UNION ALL ".join([
+    _near_miss("booking-financials", "staging_booking_tb", "job_number", "staging_financials_tb", "job_number"),
+    _near_miss("booking-job", "staging_booking_tb", "job_number", "staging_jobs_tb", "job_number"),
+    _near_miss("booking-worker", "staging_booking_tb", "student_number", "staging_stocktaker_tb", "staff_number"),
+    _near_miss("paysheet-financials", "worker_lines", "invoice_number", "staging_financials_tb", "invoice_number"),
+])
+
+PAYSHEET_WORKER_MISMATCH_SQL = f"""WITH {PRICED_CTE},{PAYSHEET_RECORDS_CTE},{_WORKER_LINES}
+SELECT * FROM worker_lines l
+WHERE NOT EXISTS (
+  SELECT 1 FROM priced p JOIN staging_financials_tb f ON p.job_number = f.job_number
+  WHERE p.student_number = l.student_number AND f.invoice_number = l.invoice_number)"""
+
+REPEATED_PAYMENTS_SQL = f"""WITH {PAYSHEET_RECORDS_CTE},{_WORKER_LINES},
+first_copies AS (SELECT DISTINCT ON (content) file_name FROM paysheet_files ORDER BY content, received_at, file_name)
+SELECT student_number, invoice_number, amount_paid, list_sort(list(DISTINCT file_name)) AS file_names
+FROM worker_lines SEMI JOIN first_copies USING (file_name)
+WHERE student_number <> '' AND amount_paid IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT file_name) > 1"""
+
+WORKER_INVOICE_RECONCILIATION_SQL = f"""WITH {PRICED_CTE},{PAYSHEET_RECORDS_CTE},{_WORKER_LINES},
+booked AS (
+  SELECT p.student_number, f.invoice_number, count(*) AS bookings, sum({_zero('duration')}) AS booked_hours, sum(amount_paid) AS computed
+  FROM priced p JOIN (SELECT DISTINCT job_number, invoice_number FROM staging_financials_tb WHERE invoice_number IS NOT NULL) f
+    ON p.job_number = f.job_number
+  GROUP BY ALL),
+paid AS (
+  SELECT student_number, invoice_number, count(*) AS payments, sum({_zero(_number('hours'))}) AS paid_hours,
+    sum(coalesce(amount_paid, 0)) AS paid
+  FROM worker_lines GROUP BY ALL)
+SELECT coalesce(b.student_number, p.student_number) AS student_number, coalesce(b.invoice_number, p.invoice_number) AS invoice_number,
+  coalesce(bookings, 0) AS bookings, coalesce(booked_hours, 0) AS booked_hours, coalesce(computed, 0) AS computed,
+  coalesce(payments, 0) AS payments, coalesce(paid_hours, 0) AS paid_hours, coalesce(paid, 0) AS paid
+FROM booked b FULL JOIN paid p ON b.invoice_number = p.invoice_number AND b.student_number IS NOT DISTINCT FROM p.student_number"""
+
+
 # Query name -> SQL stating its rows.  Streams are stated by the batch
 # result they must end with.
 QUERY_SQL: dict[str, str] = {
@@ -473,6 +561,13 @@ QUERY_SQL: dict[str, str] = {
     "parse_failure_counts": PARSE_FAILURE_COUNTS_SQL,
     "repeated_paysheet_files": REPEATED_PAYSHEET_FILES_SQL,
     "job_pay_differences": JOB_PAY_DIFFERENCES_SQL,
+    "zero_rate_hours": ZERO_RATE_HOURS_SQL,
+    "hours_beyond_clock": HOURS_BEYOND_CLOCK_SQL,
+    "overlapping_shifts": OVERLAPPING_SHIFTS_SQL,
+    "near_miss_keys": NEAR_MISS_KEYS_SQL,
+    "paysheet_worker_mismatch": PAYSHEET_WORKER_MISMATCH_SQL,
+    "repeated_payments": REPEATED_PAYMENTS_SQL,
+    "worker_invoice_reconciliation": WORKER_INVOICE_RECONCILIATION_SQL,
     "bookings_stream_pricing": PRICED_BOOKINGS_SQL,
     "job_totals_stream": JOB_PAY_TOTALS_SQL,
     "paysheet_stream_totals": PAYSHEET_FILE_TOTALS_SQL,

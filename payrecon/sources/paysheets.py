@@ -41,9 +41,9 @@ class EmptyPaysheetFolderError(ValueError):
 
 
 def read_paysheet_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder`` as ``(file_name, content)``.
+    """Every file under ``folder`` as ``(file_name, received_at, content)``.
 
-    ``file_name`` is the path relative to ``folder``.  Spark skips hidden
+    ``file_name`` is the path relative to ``folder``, ``received_at`` the time of its last change.  Spark skips hidden
     files and names starting with ``_`` or ``.``; when no file is left the
     read raises :class:`EmptyPaysheetFolderError`, since a reconciliation
     against no paysheets would silently report nothing as paid.  The check
@@ -52,11 +52,12 @@ def read_paysheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     root = folder.rstrip("/")
     files = (
         spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"),
+                F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"))
     )
     if files.select("path").limit(1).count() == 0:
         raise EmptyPaysheetFolderError(f"No paysheet file under {folder}")
-    return _relative_names(files, root)
+    return _relative_names(files, root, "received_at")
 
 
 def read_paysheet_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -83,14 +84,14 @@ def _root_prefix(root: str) -> str:
     return os.path.abspath(root)
 
 
-def _relative_names(files: DataFrame, root: str) -> DataFrame:
+def _relative_names(files: DataFrame, root: str, *keep: str) -> DataFrame:
     prefix = _root_prefix(root).rstrip("/") + "/"
     path = F.col("path")
     at = F.locate(prefix, path)
     name = F.when(at > 0, path.substr(at + F.lit(len(prefix)), F.length(path))).otherwise(
         F.substring_index(path, "/", -1)
     )
-    return files.select(name.alias("file_name"), "content")
+    return files.select(name.alias("file_name"), *keep, "content")
 
 
 def paysheet_files_table(spark: SparkSession, path: str) -> DataFrame:

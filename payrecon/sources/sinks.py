@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+OUTPUT_COLUMN = "output"
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -12,6 +15,26 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def output_path(folder: str, name: str) -> str:
+    """Where :func:`publish` keeps the rows of the output ``name``."""
+    return f"{folder.rstrip('/')}/{OUTPUT_COLUMN}={name}"
+
+
+def publish(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as the output ``name`` of ``folder``, replacing its previous version, and read it back.
+
+    Each output is a partition of the folder.  Spark writes the new rows aside and puts them
+    in place of the old ones once all tasks are done, so a failed run leaves the old version.
+    """
+    spark, path = df.sparkSession, output_path(folder, name)
+    written = Observation()
+    rows = df.observe(written, F.count(F.lit(1)).alias("rows")).withColumn(OUTPUT_COLUMN, F.lit(name))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(OUTPUT_COLUMN).parquet(folder)
+    if not written.get["rows"]:  # no rows, no partition: nothing was replaced yet
+        write_parquet(df.limit(0), path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -136,13 +136,14 @@ def test_unknown_workers_count_in_totals_only(spark, tables):
 def test_reconciliation_run_writes_three_outputs_and_reruns(spark, tables, tmp_path):
     from payrecon.jobs import run_reconciliation
     from payrecon.plans.inputs import Inputs
+    from payrecon.sources.sinks import output_path
 
     out = str(tmp_path / "outputs")
     first = {r.output: r.row_count for r in run_reconciliation(Inputs.from_folder(spark, tables), out).collect()}
     assert first == {"bookings": 5, "stocktake_summary": 4, "booking_detail": 2}
     again = {r.output: r.row_count for r in run_reconciliation(Inputs.from_folder(spark, tables), out).collect()}
     assert again == first
-    assert spark.read.parquet(f"{out}/bookings").count() == 5
+    assert spark.read.parquet(output_path(out, "bookings")).count() == 5
 
 
 def test_value_outside_domain_fails_pricing(spark, tmp_path):

@@ -20,7 +20,6 @@ import hashlib
 import os
 import struct
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 
 from payrecon.llm.chunks import CACHED_CHUNKS, ChunkEncoder, text_slices
 from payrecon.llm.tables import free_name, per_text, read_table
+from payrecon.llm.workers import kept_in_worker
 
 #: How byte-level vocabularies of this kind cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -239,9 +239,9 @@ class Encoding:
         yield decoder.feed((), final=True)
 
 
-@cache
+@kept_in_worker
 def load_encoding(path: str) -> Encoding:
-    """The encoding of a rank file, built once per worker process."""
+    """The encoding of a rank file, built once per worker process and stage."""
     return Encoding(read_ranks(path))
 
 

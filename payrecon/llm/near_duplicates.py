@@ -41,6 +41,7 @@ from payrecon.llm.darts import dart_signatures
 from payrecon.llm.graphs import components
 from payrecon.llm.tables import read_table, stored
 from payrecon.llm.words import SPACED, Texts, find_words, mix, text_runs, window_hashes, windows
+from payrecon.llm.workers import release_kept
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -93,6 +94,7 @@ def _per_text(rows: DataFrame, name: str, values) -> DataFrame:
     """``rows`` (text last) with the text replaced by the arrays ``values`` gives for it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_kept()
         for batch in batches:
             for texts in text_runs(batch.column(batch.num_columns - 1)):
                 part = batch.slice(texts.first, len(texts))
@@ -106,6 +108,7 @@ def _long_bands(sets: DataFrame) -> DataFrame:
     """``node`` and long ``bands`` of stored shingle sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_kept()
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 part = batch.slice(at, 100)

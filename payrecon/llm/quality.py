@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from payrecon.llm.tables import per_text, read_table, stored
 from payrecon.llm.words import SPACED, Texts, covered, find_words, mix, text_runs, windows
+from payrecon.llm.workers import release_kept
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -92,6 +93,7 @@ _COUNTS_TYPE = T.StructType([T.StructField(c, T.LongType()) for c in COUNTS])
 
 
 def _count_column(column: pa.Array) -> pa.Array:
+    release_kept()
     runs = [count_text(texts) for texts in text_runs(column)]
     return pa.StructArray.from_arrays(
         [pa.array(np.concatenate([r[c] for r in runs]) if runs else [], pa.int64()) for c in COUNTS], names=list(COUNTS))

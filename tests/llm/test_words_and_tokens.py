@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from payrecon.llm import bpe, decontamination, integer_blocks, quality, token_counts, token_files
 from payrecon.llm.tables import send_code
+from payrecon.llm.workers import release_kept
 from payrecon.sources.sinks import fresh_folder
 
 
@@ -140,3 +141,12 @@ def test_token_counts_are_cached_by_content(spark, docs):
     assert cached == docs.select(F.md5(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))).distinct().count()
     assert Counter(map(tuple, token_counts.count_tokens(docs, folder, path).collect())) == want
     assert spark.read.parquet(folder).count() == cached
+
+
+def test_workers_keep_encoders_until_released(tmp_path):
+    path = tmp_path / "ranks"
+    path.write_text("YQ== 0\nYg== 1\nYWI= 2\n")
+    first = bpe.load_encoding(str(path))
+    assert bpe.load_encoding(str(path)) is first
+    release_kept()
+    assert bpe.load_encoding(str(path)) is not first

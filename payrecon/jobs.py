@@ -26,7 +26,7 @@ from payrecon.operators.domains import (
 )
 from payrecon.operators.joins import HotKeys, find_hot_keys
 from payrecon.operators.sampling import DEFAULT_SAMPLE_ROWS, DEFAULT_SEED, sample_rows
-from payrecon.plans import keys, payments, quality, reconciliation, reports, shifts
+from payrecon.plans import keys, payments, quality, reconciliation, reports, settlement, shifts
 from payrecon.plans.inputs import Inputs
 from payrecon.plans.reconciliation import SEASON_END, SEASON_START
 from payrecon.sources.sinks import checkpoint_folder, materialize, publish
@@ -429,3 +429,38 @@ def worker_invoice_reconciliation(spark: SparkSession, folder: str, output: str
     inputs = _inputs(spark, folder)
     compared = payments.worker_invoices(inputs.priced(), inputs.financials, _worker_lines(inputs), inputs.hot_jobs)
     return publish(compared, output or _default_output(spark, folder), "worker_invoice_reconciliation")
+
+
+# --- Settling accounts ---------------------------------------------------------
+
+
+def _earned_and_paid(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """Bookings and payments, each counted once and stored; headers are checked first."""
+    lines = _worker_lines(inputs, "digest", "received_at")
+    return materialize(settlement.earned_once(inputs.priced())), materialize(settlement.paid_once(lines))
+
+
+def payment_matching(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each booking beside the paysheet line that pays it, unpaid bookings and unexplained payments.
+
+    Written as the output ``payment_matching`` of the folder ``output``, replacing the previous version.
+    """
+    inputs = _inputs(spark, folder)
+    matched = settlement.match_payments(*_earned_and_paid(inputs), inputs.financials, inputs.hot_jobs)
+    return publish(matched, output or _default_output(spark, folder), "payment_matching")
+
+
+def job_settlement(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each job's computed pay beside its own share of what its invoice was paid.
+
+    Written as the output ``job_settlement`` of the folder ``output``, replacing the previous version.
+    """
+    inputs = _inputs(spark, folder)
+    settled = settlement.settle_jobs(*_earned_and_paid(inputs), inputs.financials, inputs.skew)
+    return publish(settled, output or _default_output(spark, folder), "job_settlement")
+
+
+def worker_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each worker's pay earned, payments and balance owed, by day."""
+    inputs = _inputs(spark, folder)
+    return settlement.worker_statements(*_earned_and_paid(inputs), inputs.clean_jobs, inputs.hot_jobs)

@@ -37,6 +37,11 @@ def _zero(x: str) -> str:
     return f"(CASE WHEN {x} IS NULL OR isnan({x}) THEN 0.0 ELSE {x} END)"
 
 
+def _cents(x: str) -> str:
+    """Rounded to cents on the decimal as written, halves away from zero."""
+    return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 15)), 2) AS DOUBLE)"
+
+
 def _clock_minute(x: str) -> str:
     hour = f"(TRY_CAST(regexp_extract({x}, '{CLOCK_RE}', 1) AS INTEGER) % 12)"
     minute = f"TRY_CAST(regexp_extract({x}, '{CLOCK_RE}', 2) AS INTEGER)"
@@ -519,6 +524,58 @@ SELECT coalesce(b.student_number, p.student_number) AS student_number, coalesce(
 FROM booked b FULL JOIN paid p ON b.invoice_number = p.invoice_number AND b.student_number IS NOT DISTINCT FROM p.student_number"""
 
 
+# Bookings and payments counted once each, with amounts in cents.
+_SETTLEMENT_CTE = f"""{PRICED_CTE},{CLEAN_JOBS_CTE},{PAYSHEET_RECORDS_CTE},{_WORKER_LINES},
+first_copies AS (
+  SELECT DISTINCT ON (content) file_name, received_at FROM paysheet_files ORDER BY content, received_at, file_name),
+job_invoice AS (
+  SELECT job_number, min(nullif(invoice_number, '')) AS invoice_number FROM staging_financials_tb WHERE job_number <> '' GROUP BY 1),
+earned AS (
+  SELECT id, any_value(student_number) AS student_number, any_value(job_number) AS job_number, {_cents('max(amount_paid)')} AS amount
+  FROM priced WHERE isfinite(amount_paid) GROUP BY id HAVING {_cents('max(amount_paid)')} <> 0),
+paid AS (
+  SELECT student_number, invoice_number, {_cents('amount_paid')} AS amount, file_name, record, received_at
+  FROM worker_lines JOIN first_copies USING (file_name)
+  WHERE isfinite(amount_paid) AND {_cents('amount_paid')} <> 0)"""
+
+PAYMENT_MATCHING_SQL = f"""WITH {_SETTLEMENT_CTE},
+b AS (
+  SELECT nullif(student_number, '') AS worker, student_number, invoice_number, amount, id,
+    row_number() OVER (PARTITION BY student_number, invoice_number, amount ORDER BY id) AS k
+  FROM earned LEFT JOIN job_invoice USING (job_number)),
+p AS (
+  SELECT *, row_number() OVER (PARTITION BY student_number, invoice_number, amount ORDER BY file_name, record) AS k FROM paid)
+SELECT coalesce(b.student_number, p.student_number) AS student_number, coalesce(b.invoice_number, p.invoice_number) AS invoice_number,
+  coalesce(b.amount, p.amount) AS amount, b.id, p.file_name, p.record
+FROM b FULL JOIN p ON b.worker = p.student_number AND b.invoice_number = p.invoice_number AND b.amount = p.amount AND b.k = p.k"""
+
+JOB_SETTLEMENT_SQL = f"""WITH {_SETTLEMENT_CTE},
+jobs AS (
+  SELECT job_number, invoice_number, coalesce(sum(amount), 0) AS computed
+  FROM job_invoice LEFT JOIN earned USING (job_number) GROUP BY ALL),
+received AS (SELECT invoice_number, sum(amount) AS received FROM paid GROUP BY 1),
+weighed AS (
+  SELECT *, greatest(computed, 0) AS weight, sum(greatest(computed, 0)) OVER same AS weights, count(*) OVER same AS sharing
+  FROM jobs WINDOW same AS (PARTITION BY invoice_number))
+SELECT job_number, w.invoice_number, computed,
+  coalesce(received * CASE WHEN weights > 0 THEN weight / weights ELSE 1 / sharing END, 0) AS paid
+FROM weighed w LEFT JOIN received r ON w.invoice_number = r.invoice_number
+UNION ALL
+SELECT NULL, invoice_number, 0, received FROM received WHERE invoice_number NOT IN (
+  SELECT invoice_number FROM job_invoice WHERE invoice_number IS NOT NULL)"""
+
+WORKER_STATEMENT_SQL = f"""WITH {_SETTLEMENT_CTE},
+entries AS (
+  SELECT student_number, (SELECT min(date_of_job) FROM clean_jobs j WHERE j.job_number = e.job_number) AS day, amount AS earned, 0 AS paid
+  FROM earned e WHERE student_number <> ''
+  UNION ALL
+  SELECT student_number, received_at::DATE, 0, amount FROM paid WHERE student_number <> ''),
+days AS (SELECT student_number, day, sum(earned) AS earned, sum(paid) AS paid FROM entries GROUP BY ALL)
+SELECT student_number, day, round(earned, 2) AS earned, round(paid, 2) AS paid,
+  round(sum(earned - paid) OVER (PARTITION BY student_number ORDER BY day NULLS FIRST), 2) AS balance
+FROM days"""
+
+
 # Query name -> SQL stating its rows.  Streams are stated by the batch
 # result they must end with.
 QUERY_SQL: dict[str, str] = {
@@ -568,6 +625,9 @@ QUERY_SQL: dict[str, str] = {
     "paysheet_worker_mismatch": PAYSHEET_WORKER_MISMATCH_SQL,
     "repeated_payments": REPEATED_PAYMENTS_SQL,
     "worker_invoice_reconciliation": WORKER_INVOICE_RECONCILIATION_SQL,
+    "payment_matching": PAYMENT_MATCHING_SQL,
+    "job_settlement": JOB_SETTLEMENT_SQL,
+    "worker_statement": WORKER_STATEMENT_SQL,
     "bookings_stream_pricing": PRICED_BOOKINGS_SQL,
     "job_totals_stream": JOB_PAY_TOTALS_SQL,
     "paysheet_stream_totals": PAYSHEET_FILE_TOTALS_SQL,

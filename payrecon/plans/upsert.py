@@ -41,9 +41,19 @@ def _add_version(path: str, rows: DataFrame, ranges: DataFrame) -> None:
     ranges.withColumn(VERSION_COLUMN, F.lit(version)).coalesce(1).write.mode("append").parquet(f"{path}/versions")
 
 
-def _current_rows(spark: SparkSession, path: str) -> DataFrame:
+def _current_rows(spark: SparkSession, path: str, ranges: DataFrame | None = None) -> DataFrame:
+    """The rows that count, of the given ranges or of all.
+
+    The given ranges are listed on the driver, two numbers for each million bookings, so
+    that Spark opens only their folders.
+    """
     newest = spark.read.parquet(f"{path}/versions").groupBy(RANGE_COLUMN).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
     rows = spark.read.parquet(f"{path}/rows")
+    if ranges is not None:
+        newest = newest.join(ranges, RANGE_COLUMN, "left_semi")
+        listed = newest.collect()
+        for column in (RANGE_COLUMN, VERSION_COLUMN):
+            rows = rows.where(F.col(column).isin({r[column] for r in listed}))
     return rows.join(newest, [RANGE_COLUMN, VERSION_COLUMN], "left_semi").drop(VERSION_COLUMN)
 
 
@@ -67,5 +77,5 @@ def upsert_priced_bookings(spark: SparkSession, path: str, loaded: DataFrame, pr
     """
     ids = loaded.select("id").distinct()
     ranges = ids.select(id_range(ids_per_range)).distinct()
-    kept = _current_rows(spark, path).join(ranges, RANGE_COLUMN, "left_semi").join(ids, "id", "left_anti")
+    kept = _current_rows(spark, path, ranges).join(ids, "id", "left_anti")
     _add_version(path, kept.unionByName(priced.withColumn(RANGE_COLUMN, id_range(ids_per_range))), ranges)

@@ -54,3 +54,14 @@ def test_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         upsert_priced_bookings(spark, stored, loaded, broken)
     assert sorted(read_priced_table(spark, stored).collect()) == before
+
+
+def test_a_merge_opens_only_the_ranges_it_touches(spark, tmp_path):
+    stored = tmp_path / "priced"
+    rows = [booking(i, "W1", "STK1", "COUNTER", duration="8") for i in range(1, 8)]
+    write_priced_table(load(spark, rows)[1], str(stored), ids_per_range=2)
+    for file in stored.glob("rows/*/id_range=3/*.parquet"):
+        file.write_bytes(b"made up for the test: reading this file fails")
+    upsert_priced_bookings(spark, str(stored), *load(spark, [booking(2, "W1", "STK1", "COUNTER", duration="4")]), ids_per_range=2)
+    newest = spark.read.parquet(str(max((stored / "rows").iterdir())))
+    assert sorted((r.id, r.duration) for r in newest.collect()) == [(2, 4.0), (3, 8.0)]

@@ -3,39 +3,36 @@
 A pattern proposes long strings with digits: keys and tokens, but also card
 numbers, identifiers and checksums.  It also proposes what is assigned to a name
 such as ``password``, however short, and keys with a known prefix.  A random forest
-tells them apart by length, changes between kinds of characters, how much of the
-string consists of ordinary words, whether it is part of a path, and the words
-around it.  Where a name or prefix makes the case clear, that decides.
-
-The forest learns from labelled findings.  Where no reviewed ones are given, those
-that clear rules decide are taken from the corpus itself: values assigned to a name
-such as ``api_key`` are secrets, plain numbers and named checksums are not.  The
-fitted trees are turned into one expression, so scanning stays on the row that
-holds the text: nothing is exploded, joined or shuffled.
+decides on every proposal by its length, changes between kinds of characters, how
+much of it consists of common words of the corpus, whether it is part of a path,
+and the words around it.
+
+The forest learns from labelled findings.  Where no reviewed ones are given, made-up
+credentials and look-alikes are set into texts of the corpus
+(:mod:`.example_findings`).  The fitted trees are turned into one expression, so
+scanning stays on the row that holds the text: nothing is exploded, joined or shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrecon.llm.example_findings import example_texts
 from payrecon.llm.spans import let, matches
 from payrecon.llm.tables import read_table, stored
 
 #: Labelled findings that the forest is fitted on, at most.
 MAX_LABELLED = 20_000
-TREES, DEPTH = 20, 5
+TREES, DEPTH = 24, 8
 PLACEHOLDER = "<SECRET>"
+#: Common words of the corpus that count for the coverage of a finding.
+VOCABULARY = 1000
 
-#: Words common in identifiers, paths and prose.
-DICTIONARY = (
-    "and", "the", "for", "with", "this", "that", "from", "test", "user", "name", "file", "data", "page", "item", "list",
-    "index", "image", "version", "model", "table", "report", "config", "default", "example", "service", "server",
-    "client", "public", "static", "class", "value", "number", "order", "group", "state", "start", "event",
-)
-_WORDS = "(?:" + "|".join(DICTIONARY) + ")"
 _PASSWORD_NAME = r"(?i:secret(?:[_-]?key)?|passw(?:or)?d|passphrase|pwd)s?"
 _SECRET_NAME = rf"(?:{_PASSWORD_NAME}|(?i:token|api[_-]?key|access[_-]?key|auth|credential|private[_-]?key)s?)"
 _PLAIN_NAME = r"(?i)\b(?:sha-?[0-9]+|md5|checksum|digest|commit|revision|uuid|isbn|order|invoice|card|iban)\b"
@@ -59,66 +56,73 @@ CANDIDATE = "(?<![A-Za-z0-9])(?:" + "|".join((
     rf"(?<![+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{{16,}}+(?!(?<={_SECRET_NAME}){_ASSIGNMENT})=*+",
 )) + ")"
 
-FEATURES = ("length", "changes", "digits", "words", "path", "secret_name", "plain_name", "assigned")
+FEATURES = ("length", "changes", "digits", "words", "path", "secret_name", "plain_name", "key_assigned", "password_assigned",
+            "quoted", "known_key", "stand_in", "ordinary")
+
+
+def common_words(docs: DataFrame, text_column: str = "text", n: int = VOCABULARY) -> list[str]:
+    """The ``n`` most frequent words of 4 to 12 letters a-z over all texts.
+
+    Words that could be hexadecimal digits are left out.  Ties go by the word.
+    """
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text_column), F.lit("[a-z]{4,}+"), F.lit(0))).alias("word"))
+    counts = words.where("length(word) <= 12").groupBy("word").count().where(F.col("word").rlike("[g-z]"))
+    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(n).collect()]
+
 
+def features(found: Column, words: Sequence[str]) -> Column:
+    """The measures of :data:`FEATURES` for one match, as a struct of doubles.
 
-def features(found: Column) -> Column:
-    """The measures of :data:`FEATURES` for one match, as a struct of doubles."""
+    ``words`` are the common words whose share of the match is measured.
+    """
     value, before = found["value"], found["before"]
     length = F.length(value).cast("double")
     runs = F.size(F.regexp_extract_all(value, F.lit("[A-Z]+|[a-z]+|[0-9]+|[^A-Za-z0-9]+"), F.lit(0)))
+    # Longer words first, as the first alternative that fits is taken.
+    wordy = "|".join(sorted(words, key=lambda w: (-len(w), w))) or "(?!)"
     flag = lambda condition: condition.cast("double")
     measures = {
         "length": length, "changes": (runs - 1) / length,
         "digits": F.length(F.regexp_replace(value, "[^0-9]", "")) / length,
-        "words": 1 - F.length(F.regexp_replace(F.lower(value), _WORDS, "")) / length,
+        "words": 1 - F.length(F.regexp_replace(F.lower(value), wordy, "")) / length,
         "path": flag(before.rlike(r"[/\\.]$") | found["after"].rlike(r"^[/\\.][A-Za-z0-9]")),
         "secret_name": flag(before.rlike(_SECRET_NAME)), "plain_name": flag(before.rlike(_PLAIN_NAME)),
-        "assigned": flag(before.rlike(_ASSIGNED)),
+        "key_assigned": flag(before.rlike(_SECRET_NAME + _ASSIGNED)), "password_assigned": flag(before.rlike(_PASSWORD_NAME + _ASSIGNED)),
+        "quoted": flag(before.rlike("[\"']$")), "known_key": flag(value.rlike("^" + _KNOWN_KEY)),
+        "stand_in": flag(value.rlike(_STAND_IN)), "ordinary": flag(value.rlike(_ORDINARY)),
     }
     return F.struct(*[measures[name].alias(name) for name in FEATURES])
 
 
-def named_label(found: Column) -> Column:
-    """:func:`rule_label` where a known key or a secret-like name decides, else null.
-
-    A quoted word or number is a secret after ``password`` or ``secret``, but not after
-    ``token`` or ``auth``, which also name ordinary things.
-    """
-    value, before = found["value"], found["before"]
-    quoted_password = before.rlike(_PASSWORD_NAME + _ASSIGNMENT + "[\"']$")
-    ordinary = value.rlike(_STAND_IN) | (~quoted_password & value.rlike(_ORDINARY))
-    clear = before.rlike("[\"']$") | value.rlike("[0-9]")
-    return (F.when(value.rlike("^" + _KNOWN_KEY), 1.0)
-            .when(before.rlike(_SECRET_NAME + _ASSIGNED), F.when(ordinary, 0.0).when(clear, 1.0)))
-
-
-def rule_label(found: Column) -> Column:
-    """1.0 for a clear secret, 0.0 for a clear false alarm, else null."""
-    value, before = found["value"], found["before"]
-    return F.coalesce(named_label(found), F.when(~value.rlike("[A-Za-z]") | before.rlike(_PLAIN_NAME), 0.0))
-
-
-def labelled_findings(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Findings of ``docs`` that clear rules decide: :data:`FEATURES` and ``label``."""
-    found = docs.select(F.explode(matches(F.col(text_column), CANDIDATE)).alias("found"))
-    return found.select(features(F.col("found")).alias("f"), rule_label(F.col("found")).alias("label")) \
-        .where("label is not null").select("f.*", "label")
+def example_findings(docs: DataFrame, words: Sequence[str], text_column: str = "text") -> DataFrame:
+    """Findings in texts with made-up examples: :data:`FEATURES` and ``label``."""
+    texts = example_texts(docs, words, text_column)
+    found = texts.select("value", "from", "to", "label", F.explode(matches(F.col("text"), CANDIDATE)).alias("found"))
+    planted = found.where((F.col("found.start") >= F.col("from")) & (F.col("found.end") <= F.col("to")))
+    # Only the credential itself is one, not what else the pattern finds beside it.
+    planted = planted.where((F.col("label") == 0.0) | (F.col("found.value") == F.col("value")))
+    return planted.select(features(F.col("found"), words).alias("f"), "label").select("f.*", "label")
 
 
 def fit_forest(labelled: DataFrame, max_rows: int = MAX_LABELLED, seed: int = 7):
-    """A random forest over :data:`FEATURES`, or None unless both labels occur.
+    """A random forest over :data:`FEATURES`.
 
-    Each label gives at most about ``max_rows / 2`` rows, drawn by hash.
+    Findings with equal measures and label become one row that weighs as much.  At most
+    about ``max_rows`` such rows are used, drawn by hash, and both labels weigh the same in
+    total.  Raises ValueError unless both labels occur.
     """
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return None
-    drawn = F.rand(seed)
-    share = F.when(F.col("label") == 1.0, max_rows / 2 / counts[1.0]).otherwise(max_rows / 2 / counts[0.0])
-    sample = labelled.where(drawn < share)
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample).select("features", "label")
-    return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=seed).fit(rows)
+    rows = stored(labelled.groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("weight")), "labelled-findings")
+    totals = {r["label"]: r["weight"] for r in rows.groupBy("label").agg(F.sum("weight").alias("weight")).collect()}
+    if set(totals) != {0.0, 1.0}:
+        raise ValueError("The forest needs findings that are secrets and findings that are not")
+    share = min(1.0, max_rows / rows.count())
+    drawn = rows.where(F.pmod(F.xxhash64(*FEATURES, "label"), F.lit(1_000_000)) < share * 1_000_000)
+    weight = F.col("weight") / F.when(F.col("label") == 1.0, totals[1.0]).otherwise(totals[0.0]) * max_rows
+    # One sorted part, so that the trees do not depend on how the rows were spread.
+    rows = drawn.withColumn("weight", weight).repartition(1).sortWithinPartitions(*FEATURES, "label")
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).select("features", "label", "weight")
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=seed, weightCol="weight", featureSubsetStrategy="0.5")
+    return forest.fit(rows)
 
 
 def forest_score(model, measures: Column) -> Column:
@@ -139,18 +143,14 @@ def forest_score(model, measures: Column) -> Column:
 
 
 def secret_test(docs: DataFrame, labelled: DataFrame | None = None, text_column: str = "text"):
-    """A function from a match to whether it is a secret, learnt from findings.
+    """A function from a match to whether it is a secret, as the forest judges.
 
-    ``labelled`` holds reviewed findings (:data:`FEATURES` and ``label``); without
-    it, findings of ``docs`` that rules decide are used, and :func:`named_label` goes
-    before the forest.  When one of the labels
-    does not occur, there is nothing to learn and the rules alone decide.
+    ``labelled`` holds reviewed findings (:data:`FEATURES` and ``label``); without it, the
+    forest learns from made-up examples in texts of ``docs``.
     """
-    model = fit_forest(stored(labelled_findings(docs, text_column), "labelled-findings") if labelled is None else labelled)
-    if model is None:
-        return lambda found: F.coalesce(rule_label(found) == 1.0, F.lit(False))
-    judged = lambda found: let(features(found), lambda f: forest_score(model, f)) >= 0.5
-    return judged if labelled is not None else lambda found: F.coalesce(named_label(found) == 1.0, judged(found))
+    words = common_words(docs, text_column)
+    model = fit_forest(example_findings(docs, words, text_column) if labelled is None else labelled)
+    return lambda found: let(features(found, words), lambda f: forest_score(model, f)) >= 0.5
 
 
 def find_secrets(text: Column, is_secret) -> Column:
@@ -159,7 +159,7 @@ def find_secrets(text: Column, is_secret) -> Column:
 
 
 def redact(text: Column, is_secret, placeholder: str = PLACEHOLDER) -> Column:
-    """The text with every secret replaced; a text without candidates is unchanged."""
+    """The text with every secret replaced; a text without candidates, or null, is unchanged."""
 
     def joined(found: Column, gaps: Column) -> Column:
         parts = F.transform(found, lambda m, i: F.concat(

@@ -65,8 +65,8 @@ def common_words(docs: DataFrame, text_column: str = "text", n: int = VOCABULARY
 
     Words that could be hexadecimal digits are left out.  Ties go by the word.
     """
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text_column), F.lit("[a-z]{4,}+"), F.lit(0))).alias("word"))
-    counts = words.where("length(word) <= 12").groupBy("word").count().where(F.col("word").rlike("[g-z]"))
+    words = docs.select(F.explode(F.split(F.lower(text_column), "[^a-z]+")).alias("word"))
+    counts = words.where("length(word) between 4 and 12").groupBy("word").count().where(F.col("word").rlike("[g-z]"))
     return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(n).collect()]
 
 
@@ -96,7 +96,8 @@ def features(found: Column, words: Sequence[str]) -> Column:
 
 def example_findings(docs: DataFrame, words: Sequence[str], text_column: str = "text") -> DataFrame:
     """Findings in texts with made-up examples: :data:`FEATURES` and ``label``."""
-    texts = example_texts(docs, words, text_column)
+    # Stored, as a filter on what is found in a text would otherwise make the text again.
+    texts = stored(example_texts(docs, words, text_column), "example-texts")
     found = texts.select("value", "from", "to", "label", F.explode(matches(F.col("text"), CANDIDATE)).alias("found"))
     planted = found.where((F.col("found.start") >= F.col("from")) & (F.col("found.end") <= F.col("to")))
     # Only the credential itself is one, not what else the pattern finds beside it.

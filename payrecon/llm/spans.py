@@ -45,6 +45,7 @@ def matches(text: Column, pattern: str, gap: Callable[[Column, Column], Column]
             value.alias("value"), (F.get(ends, i) - F.char_length(value)).alias("start"), F.get(ends, i).alias("end"),
             F.right(F.get(gaps, i), F.lit(BEFORE)).alias("before"), F.left(F.get(gaps, i + 1), F.lit(AFTER)).alias("after"))))
 
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     finish = gap or (lambda structs, _: structs)
-    return let(found, lambda f: let(gaps, lambda g: finish(located(f, g), g)))
+    # Most texts have no match, and then the pattern need not run over them again to split them.
+    gaps = lambda found: F.when(F.size(found) > 0, F.split(text, pattern, -1)).otherwise(F.array(text))
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda f: let(gaps(f), lambda g: finish(located(f, g), g)))

@@ -16,6 +16,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrecon.sources.staging import wanted_tasks
+
 # One CSV record: quoted fields may hold commas, quotes and line breaks;
 # records end in LF, CRLF or the end of the text.  A quote opens a field only at
 # the start of a cell and only if another one ends the cell; any other quote, and
@@ -138,11 +140,9 @@ def spread_files(files: DataFrame, parallelism: int | None = None) -> DataFrame:
     A file is the unit of parsing work and may explode into thousands of
     records, while a Parquet row group or a packed text split can hold many
     files, so a small table can land in one task.  Only then are the files
-    hashed by name over ``parallelism`` tasks (the default parallelism);
-    a scan that already has enough partitions is left alone, so large inputs
-    pay no extra shuffle.
+    hashed by name over :func:`~payrecon.sources.staging.wanted_tasks`; a scan
+    that already has enough partitions is left alone, so large inputs pay no
+    extra shuffle.
     """
-    target = parallelism or files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= target:
-        return files
-    return files.repartition(target, "file_name")
+    tasks = wanted_tasks(files, parallelism)
+    return files.repartition(tasks, "file_name") if tasks else files

@@ -19,6 +19,9 @@ JOBS = "staging_jobs_tb"
 WORKERS = "staging_stocktaker_tb"
 PAYSHEET_FILES = "paysheet_files"
 
+#: Tasks at which a scan is never spread further: only tables of a few files are.
+ENOUGH_TASKS = 64
+
 STAGING_TABLES: tuple[str, ...] = (BOOKINGS, FINANCIALS, JOBS, WORKERS)
 
 
@@ -126,17 +129,24 @@ def read_staging_table(spark: SparkSession, table: str, source: StagingSource |
     return df
 
 
+def wanted_tasks(df: DataFrame, parallelism: int | None = None) -> int | None:
+    """The number of tasks to spread a scan over, or None if it has enough.
+
+    That is ``parallelism`` (the default parallelism, but never more than
+    :data:`ENOUGH_TASKS`), so a large table is not shuffled however many cores there are.
+    """
+    target = parallelism or min(df.sparkSession.sparkContext.defaultParallelism, ENOUGH_TASKS)
+    return None if df.rdd.getNumPartitions() >= target else target
+
+
 def spread_narrow_scan(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     """Spread a table over the cluster's cores when its scan gives too few tasks.
 
     A Parquet file is split by row groups, so a small fact table stored as
     one file can arrive in a couple of partitions and leave most cores idle
     through cleaning and pricing.  Only then are the rows dealt round-robin
-    over ``parallelism`` tasks (the default parallelism); a scan that
-    already has enough partitions, as any large table has, is returned
-    unchanged and pays no shuffle.
+    over :func:`wanted_tasks`; a scan that already has enough partitions, as
+    any large table has, is returned unchanged and pays no shuffle.
     """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    tasks = wanted_tasks(df, parallelism)
+    return df.repartition(tasks) if tasks else df

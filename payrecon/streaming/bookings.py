@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payrecon.operators.cleaning import clean_bookings
 from payrecon.operators.domains import BOOKING_DOMAINS, FINANCIAL_DOMAINS, domain_violations, validate_domains
+from payrecon.operators.joins import SkewPolicy, find_hot_keys
 from payrecon.operators.pricing import price_bookings
 from payrecon.streaming.sinks import read_appended, read_latest, write_batch
 
@@ -55,7 +56,8 @@ def _with_known_labels(bookings: DataFrame) -> DataFrame:
 
 def start_booking_pricing(bookings: DataFrame, clean_financials: DataFrame, output: str, checkpoint: str,
                           available_now: bool = False, name: str | None = None,
-                          bookings_table: str = "staging_booking_tb") -> StreamingQuery:
+                          bookings_table: str = "staging_booking_tb",
+                          skew: SkewPolicy | None = SkewPolicy()) -> StreamingQuery:
     """Price a stream of raw staging bookings against cleaned financials.
 
     An unknown ``status`` in the financials fails the call.
@@ -63,14 +65,17 @@ def start_booking_pricing(bookings: DataFrame, clean_financials: DataFrame, outp
     value outside its domain fails the query before the batch is written.
     The batch is then cleaned, paired with every rate card of its job and
     priced exactly as :func:`payrecon.operators.pricing.price_bookings`
-    does, and written to its own folder under ``output``.
+    does, and written to its own folder under ``output``.  Jobs that hold more
+    of a batch's bookings than ``skew`` allows one task are split, as a first
+    batch may bring years of them.
     """
 
     def price_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             validate_domains(domain_violations(bookings_table, batch, BOOKING_DOMAINS))
-            write_batch(price_bookings(clean_bookings(batch), clean_financials), output, batch_id)
+            hot_jobs = find_hot_keys(batch, "job_number", skew)
+            write_batch(price_bookings(clean_bookings(batch), clean_financials, hot_jobs), output, batch_id)
         finally:
             batch.unpersist()
 

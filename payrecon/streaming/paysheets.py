@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from payrecon.operators.joins import SkewPolicy, find_hot_keys
 from payrecon.operators.paysheets import checked_file_totals, validate_headers
 from payrecon.plans.reconciliation import stocktake_summary
 from payrecon.streaming.sinks import read_appended, write_batch
@@ -68,17 +69,20 @@ def start_paysheet_totals(files: DataFrame, output: str, checkpoint: str, availa
 
 
 def start_summary_extension(files: DataFrame, job_rows: DataFrame, output: str, checkpoint: str,
-                            available_now: bool = False, name: str | None = None) -> StreamingQuery:
+                            available_now: bool = False, name: str | None = None,
+                            skew: SkewPolicy | None = SkewPolicy()) -> StreamingQuery:
     """Append the reconciliation summary rows of every arriving paysheet file.
 
     ``job_rows`` are reconciled job rows (see
     :func:`payrecon.plans.reconciliation.job_rows`), computed once from the
     staging tables; materialise them before starting so batches reuse them.
+    Invoices with more totals in a batch than ``skew`` allows one task are split.
     """
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         with checked_batch_totals(batch) as totals:
-            write_batch(stocktake_summary(job_rows, totals), output, batch_id)
+            hot_invoices = find_hot_keys(totals, "invoice_number", skew)
+            write_batch(stocktake_summary(job_rows, totals, hot_invoices), output, batch_id)
 
     return _start(files, checkpoint, available_now, name).foreachBatch(extend).start()
 

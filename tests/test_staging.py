@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from payrecon.sources import staging
 from payrecon.sources.staging import (
     JdbcStaging,
     StagingReadError,
     read_staging_table,
+    spread_narrow_scan,
     with_schema_overrides,
 )
 
@@ -39,3 +41,10 @@ def test_jdbc_options_carry_overrides_and_fetch_size():
     assert props["customSchema"] == "id BIGINT, job_number STRING"
     assert props["user"] == "u" and props["fetchsize"] == "10000"
     assert "customSchema" not in src._props("staging_jobs_tb")
+
+
+def test_only_tables_of_few_tasks_are_spread(spark, monkeypatch):
+    tasks = lambda n: spread_narrow_scan(spark.range(0, 100, 1, n)).rdd.getNumPartitions()
+    assert tasks(1) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(staging, "ENOUGH_TASKS", 2)
+    assert (tasks(1), tasks(2), tasks(3)) == (2, 2, 3)

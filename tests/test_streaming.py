@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from payrecon import jobs
 from payrecon.operators.cleaning import clean_financials
 from payrecon.operators.domains import DomainViolation
+from payrecon.operators.joins import SkewPolicy
 from payrecon.sources.paysheets import read_paysheet_stream
 from payrecon.streaming import bookings as booking_streams
 from payrecon.streaming import paysheets as paysheet_streams
@@ -35,14 +36,15 @@ def land(spark, rows_, folder):
     spark.createDataFrame(rows_, BOOKING_DDL).write.mode("append").parquet(folder)
 
 
-def test_pricing_stream_resumes_after_stop(spark, tmp_path, financials):
+@pytest.mark.parametrize("skew", [SkewPolicy(), SkewPolicy(split_rows=1)])
+def test_pricing_stream_resumes_after_stop(spark, tmp_path, financials, skew):
     landing, out, progress = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "progress")
     land(spark, BOOKINGS[:3], landing)
     schema = spark.read.parquet(landing).schema
 
     def once():
         stream = spark.readStream.schema(schema).parquet(landing)
-        run(booking_streams.start_booking_pricing(stream, financials, out, progress, available_now=True))
+        run(booking_streams.start_booking_pricing(stream, financials, out, progress, available_now=True, skew=skew))
 
     once()
     assert booking_streams.priced_so_far(spark, out).count() == 3
@@ -104,7 +106,8 @@ def test_paysheet_stream_picks_up_each_file_once(spark, tmp_path):
     assert got == [("f1.csv", "INV1", 100.0), ("f1.csv", "INV2", 132.0), ("f2.csv", "INV1", 7.0)]
 
 
-def test_summary_stream_appends_rows_per_file(spark, tmp_path):
+@pytest.mark.parametrize("skew", [SkewPolicy(), SkewPolicy(split_rows=1)])
+def test_summary_stream_appends_rows_per_file(spark, tmp_path, skew):
     folder = write_tables(spark, str(tmp_path / "tables"))
     incoming, out = tmp_path / "incoming", str(tmp_path / "out")
     incoming.mkdir()
@@ -112,7 +115,7 @@ def test_summary_stream_appends_rows_per_file(spark, tmp_path):
         (incoming / name).write_text(content)
     job_rows = jobs.job_reconciliation(spark, folder)
     run(paysheet_streams.start_summary_extension(read_paysheet_stream(spark, str(incoming)), job_rows, out,
-                                                 str(tmp_path / "progress"), available_now=True))
+                                                 str(tmp_path / "progress"), available_now=True, skew=skew))
     got = rows(paysheet_streams.appended_rows(spark, out), "job_number", "stocktake_totals")
     assert got == rows(jobs.stocktake_summary(spark, folder), "job_number", "stocktake_totals")
 

@@ -130,15 +130,18 @@ def _rule_keys(host: Column, path: Column, labels: int, folders: int) -> list[Co
     return [F.when(path.startswith(start), F.concat(domain, start)) for domain in _domains(host, labels) for start in starts]
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], blocked_hosts: Sequence[str],
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], blocked_hosts: Sequence[str] | DataFrame,
                url_column: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
     The longest rule that fits decides; a rule fits its host and all subdomains
     where the path starts with the rule's, which must end at a ``/``.  Where none
     fits, ``blocked_hosts`` and their subdomains are blocked and all others
-    allowed.  A rule given with both actions blocks.  Columns of ``pages`` with
-    one of the new names are replaced.
+    allowed.  They are given in lower case, as a sequence or as a table with a
+    column ``host``; entries that are null or hold a slash are ignored.  A rule
+    given with both actions blocks.  A null URL, or one without ``://``, has an
+    empty host and path, fits no rule and is allowed.  Columns of ``pages`` with one
+    of the new names are replaced.
     """
     for _, rule in rules:
         if "/" not in rule or not rule.endswith("/"):
@@ -148,13 +151,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], blocked_hosts
     host, path = url_host(F.col(url_column)), url_path(F.col(url_column))
     labels = max((r.split("/")[0].count(".") + 1 for _, r in rules), default=0)
     folders = max((r.count("/") for _, r in rules), default=0)
-    host_labels = max((h.count(".") + 1 for h in blocked_hosts), default=0)
+    hosts = blocked_hosts.select(F.col("host").alias("key")) if isinstance(blocked_hosts, DataFrame) else keys(blocked_hosts)
+    hosts = hosts.where(~F.col("key").contains("/"))
+    host_labels = hosts.agg(F.max(F.size(F.split("key", r"\.")))).first()[0] or 0
     parsed = pages.withColumns({"host": host, "path": path})
     rule_keys = _rule_keys(F.col("host"), F.col("path"), labels, folders)
     domains = _domains(F.col("host"), host_labels)
 
     universe = parsed.select("host", "path").select(F.explode(F.array(*rule_keys, *domains, F.lit(None).cast("string"))).alias("key"))
-    listed = build_cascade(keys([r for _, r in rules] + list(blocked_hosts)), universe)
+    listed = build_cascade(keys([r for _, r in rules]).union(hosts), universe)
     blocking = build_cascade(keys([r for action, r in rules if action == "block"]), keys([r for _, r in rules]))
 
     fitting = [F.when(listed.contains(k), F.struct(F.length(k).alias("length"), k.alias("rule"))) for k in rule_keys]

@@ -34,7 +34,8 @@ def test_url_rules_equal_trying_every_rule(spark):
         return host, path, None, "block" if any(under(h) for h in hosts) else "allow"
 
     pages = spark.createDataFrame([(u,) for u in urls], "url string")
-    found = url_filter.judge_urls(pages, rules, hosts).select("url", "host", "path", "rule", "verdict").collect()
+    table = spark.createDataFrame([(h,) for h in [*hosts, *hosts, None, "b/"]], "host string")
+    found = url_filter.judge_urls(pages, rules, table).select("url", "host", "path", "rule", "verdict").collect()
     assert len(found) == len(urls)
     assert {r["url"]: tuple(r)[1:] for r in found} == {u: judge(u) for u in urls}
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payrecon.operators.cleaning import clean_bookings, clean_financials
 from payrecon.operators.pricing import price_bookings
-from payrecon.plans.upsert import read_priced_table, upsert_priced_bookings, write_priced_table
+from payrecon.plans.upsert import _id_bitmaps, _without, read_priced_table, upsert_priced_bookings, write_priced_table
 from test_reconciliation import BOOKING_DDL, BOOKINGS, FIN_DDL, FINANCIALS, booking
 
 
@@ -65,3 +65,17 @@ def test_a_merge_opens_only_the_ranges_it_touches(spark, tmp_path):
     upsert_priced_bookings(spark, str(stored), *load(spark, [booking(2, "W1", "STK1", "COUNTER", duration="4")]), ids_per_range=2)
     newest = spark.read.parquet(str(max((stored / "rows").iterdir())))
     assert sorted((r.id, r.duration) for r in newest.collect()) == [(2, 4.0), (3, 8.0)]
+
+
+def test_a_merge_shuffles_no_stored_rows(spark, tmp_path):
+    stored = str(tmp_path / "priced")
+    rows = [booking(i, "W1", "STK1", "COUNTER", duration="8") for i in (-70000, -1, 0, 7, 8, 32767, 32768, 32769, 100000, None)]
+    write_priced_table(load(spark, rows)[1], stored)
+    changed = [booking(i, "W1", "STK1", "COUNTER", duration="4") for i in (-1, 8, 32768, 32769, None)]
+    upsert_priced_bookings(spark, stored, *load(spark, changed))
+    got = sorted((r.id is None, r.id or 0, r.duration) for r in read_priced_table(spark, stored).collect())
+    assert got == [(False, i, 4.0 if i in (-1, 8, 32768, 32769) else 8.0) for i in (-70000, -1, 0, 7, 8, 32767, 32768, 32769, 100000)] + [
+        (True, 0, 4.0), (True, 0, 8.0)]
+    kept = _without(spark.read.parquet(f"{stored}/rows"), _id_bitmaps(spark.range(5)))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning(id" not in plan

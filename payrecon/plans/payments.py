@@ -16,6 +16,13 @@ from payrecon.operators.joins import NO_HOT_KEYS, HotKeys, SkewPolicy, find_hot_
 
 LINE_COLUMNS: tuple[str, ...] = ("file_name", "record", "student_number", "invoice_number", "hours", "amount_paid")
 SIDES: tuple[str, ...] = ("bookings", "booked_hours", "computed", "payments", "paid_hours", "paid")
+#: Rows that one task adds up by worker and invoice; about 200 MB of sums if all differ.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """The number of tasks that gives each about :data:`ROWS_PER_TASK` rows of stored tables."""
+    return 1 + sum(table.count() for table in tables) // ROWS_PER_TASK
 
 
 def job_invoices(financials: DataFrame) -> DataFrame:
@@ -52,19 +59,21 @@ def repeated_payments(lines: DataFrame) -> DataFrame:
     return named.where(F.size("file_names") > 1)
 
 
-def worker_invoices(priced: DataFrame, financials: DataFrame, lines: DataFrame, hot_jobs: HotKeys = NO_HOT_KEYS) -> DataFrame:
+def worker_invoices(priced: DataFrame, financials: DataFrame, lines: DataFrame, hot_jobs: HotKeys = NO_HOT_KEYS,
+                    tasks: int | None = None) -> DataFrame:
     """Per worker and invoice the hours and pay booked on its jobs, beside those on paysheets.
 
-    Workers and invoices found on one side only have zeros on the other.  Bookings are
-    added up per worker and job first, so few rows meet the invoices.  Both sides are then
-    stacked and added up, which keeps the rows without a worker together as one group.
+    Workers and invoices found on one side only have zeros on the other.  Both sides are
+    stacked and added up once, which keeps the rows without a worker together as one group.
+    Nearly every row is a group of its own, so adding up early would only fill memory:
+    the rows are dealt by group over ``tasks`` tasks (see :func:`tasks_for`) and added up there.
     """
-    total = lambda column, name: F.sum(zero_fill(column)).alias(name)
-    per_job = priced.groupBy("student_number", "job_number").agg(
-        F.count("*").alias("bookings"), total("duration", "booked_hours"), total("amount_paid", "computed"))
-    booked = join_tables(per_job, job_invoices(financials), "job_number", hot=hot_jobs)
-    paid = lines.groupBy("student_number", "invoice_number").agg(
-        F.count("*").alias("payments"), total(lenient_double("hours"), "paid_hours"), total("amount_paid", "paid"))
-    both = booked.drop("job_number").unionByName(paid, allowMissingColumns=True)
-    return both.groupBy("student_number", "invoice_number").agg(*[
+    group = ["student_number", "invoice_number"]
+    one, pay = F.lit(1).cast("long"), zero_fill("amount_paid")
+    worked = priced.select("student_number", "job_number", one.alias("bookings"), zero_fill("duration").alias("booked_hours"), pay.alias("computed"))
+    booked = join_tables(worked, job_invoices(financials), "job_number", hot=hot_jobs).drop("job_number")
+    paid = lines.select(*group, one.alias("payments"), zero_fill(lenient_double("hours")).alias("paid_hours"), pay.alias("paid"))
+    both = booked.unionByName(paid, allowMissingColumns=True)
+    dealt = both.repartition(tasks, *group) if tasks else both
+    return dealt.groupBy(*group).agg(*[
         F.coalesce(F.sum(c), F.lit(0)).cast("long" if c in ("bookings", "payments") else "double").alias(c) for c in SIDES])

@@ -14,6 +14,7 @@ from payrecon import jobs
 from payrecon.functions.parsing import lenient_double
 from payrecon.operators.joins import SkewPolicy
 from payrecon.operators.paysheets import PaysheetHeaderError
+from payrecon.plans import payments
 from payrecon.plans.keys import near_misses, value_counts
 from payrecon.plans.shifts import overlapping_shifts
 
@@ -90,3 +91,15 @@ def test_nan_is_a_number_in_any_case_and_with_any_sign(spark):
     texts = ["nan", "NaN", "-nan", "+NAN", "-NaN"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(lenient_double("t"))
     assert all(math.isnan(r[0]) for r in rows.collect())
+
+
+def test_sums_by_worker_and_invoice_are_dealt_over_the_given_tasks(spark):
+    priced = spark.createDataFrame([("W1", "STK1", 2.0, 10.0), (None, "STK1", 1.0, 5.0), (None, "STK1", None, 5.0)],
+                                   "student_number string, job_number string, duration double, amount_paid double")
+    financials = spark.createDataFrame([("STK1", "INV1")], "job_number string, invoice_number string")
+    lines = spark.createDataFrame([("W1", "INV1", "2", 9.0), ("W2", "INV2", "x", None)],
+                                  "student_number string, invoice_number string, hours string, amount_paid double")
+    compared = payments.worker_invoices(priced, financials, lines, tasks=23)
+    assert compared.rdd.getNumPartitions() == 23
+    assert sorted(map(tuple, compared.collect()), key=str) == sorted([
+        ("W1", "INV1", 1, 2.0, 10.0, 1, 2.0, 9.0), (None, "INV1", 2, 1.0, 10.0, 0, 0.0, 0.0), ("W2", "INV2", 0, 0.0, 0.0, 1, 0.0, 0.0)], key=str)

@@ -71,13 +71,14 @@ def start_booking_pricing(bookings: DataFrame, clean_financials: DataFrame, outp
     """
 
     def price_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Checks read a few short columns; keeping whole bookings would fill the memory that pricing needs.
+        keys = batch.select("job_number", *BOOKING_DOMAINS).persist()
         try:
-            validate_domains(domain_violations(bookings_table, batch, BOOKING_DOMAINS))
-            hot_jobs = find_hot_keys(batch, "job_number", skew)
-            write_batch(price_bookings(clean_bookings(batch), clean_financials, hot_jobs), output, batch_id)
+            validate_domains(domain_violations(bookings_table, keys, BOOKING_DOMAINS))
+            hot_jobs = find_hot_keys(keys, "job_number", skew)
         finally:
-            batch.unpersist()
+            keys.unpersist()
+        write_batch(price_bookings(clean_bookings(batch), clean_financials, hot_jobs), output, batch_id)
 
     _check_status(clean_financials)
     return _start(bookings, checkpoint, available_now, name).foreachBatch(price_batch).start()

@@ -18,8 +18,8 @@ import base64
 import codecs
 import hashlib
 import os
-import struct
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +27,16 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.llm.chunks import CACHED_CHUNKS, ChunkEncoder, text_slices
+from payrecon.llm.chunks import ChunkTable, runs
 from payrecon.llm.tables import free_name, per_text, read_table
+from payrecon.llm.words import text_runs
 from payrecon.llm.workers import kept_in_worker
 
 #: How byte-level vocabularies of this kind cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: States a transducer keeps; beyond it they are built afresh.
-MAX_STATES = 200_000
+#: States a transducer keeps, about 60 MB; beyond it they are built afresh.
+MAX_STATES = 50_000
 #: Stands for the rank of bytes that are no token.
 NO_RANK = 1 << 40
 
@@ -210,27 +211,22 @@ class Encoding:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.transducer = Transducer(ranks)
         self._split = regex.compile(pattern).findall
-        self._pieces: dict[str, bytes] = {}
-        self._chunks = ChunkEncoder(self._encode_chunks)
-
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        known, out = self._pieces, []
-        if len(known) > CACHED_CHUNKS:
-            known.clear()
-        for chunk in chunks:
-            ids = []
-            for piece in self._split(chunk):
-                if piece not in known:
-                    ids_of = self.transducer.encode(piece.encode())
-                    known[piece] = struct.pack(f"<{len(ids_of)}I", *ids_of)
-                ids.append(known[piece])
-            out.append(b"".join(ids))
+        self._chunks = ChunkTable(self._encode_chunks, split_stops=True)
+
+    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+        encode = self.transducer.encode
+        return [list(chain.from_iterable(encode(piece.encode()) for piece in self._split(chunk))) for chunk in chunks]
+
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
+        out = []
+        for run in text_runs(pa.array(texts, pa.string()) if isinstance(texts, list) else texts):
+            values, start, length, text = self._chunks(run)
+            ids = runs(values, start, length).astype("<u4").tobytes()
+            ends = 4 * np.cumsum(np.bincount(text, length, len(run)).astype(np.int64))
+            out += [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
         return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit integers."""
-        return [b"".join(values) for values in self._chunks(texts)]
-
     def decode(self, ids: bytes, step: int = 4096) -> Iterator[str]:
         """The text of encoded ids, in parts."""
         decoder, numbers = StreamDecoder(self.transducer.tokens), np.frombuffer(ids, "<u4")
@@ -260,7 +256,7 @@ def text_tokens(text: Column, path: str) -> Column:
 
     def encode(column: pa.Array) -> pa.Array:
         encoding = load_encoding(path)
-        ids = [i for _, texts in text_slices(column) for i in encoding.encode(texts)]
+        ids = encoding.encode(column)
         digests = [_decoded_digest(encoding, i) for i in ids]
         return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(digests, pa.string())],
                                           names=["tokens", "decoded_sha256"])

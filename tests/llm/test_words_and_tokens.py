@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -150,3 +151,15 @@ def test_workers_keep_encoders_until_released(tmp_path):
     assert bpe.load_encoding(str(path)) is first
     release_kept()
     assert bpe.load_encoding(str(path)) is not first
+
+
+def test_the_encoder_remembers_chunks_in_few_bytes():
+    encoding = bpe.Encoding({bytes([i]): i for i in range(256)})
+    texts = [" ".join(f"{i:06d}" for i in range(at, at + 20_000)) for at in (0, 20_000)]
+    encoding.encode(texts[:1])
+    tracemalloc.start()
+    ids = encoding.encode([texts[1], None, ""])
+    held = tracemalloc.get_traced_memory()[0] - sum(map(len, ids))
+    tracemalloc.stop()
+    assert ids[1:] == [b"", b""] and ids[0] == b"".join(bytes([b, 0, 0, 0]) for b in texts[1].encode())
+    assert held < 150 * 20_000

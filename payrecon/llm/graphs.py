@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from payrecon.llm.tables import stored
@@ -21,7 +21,7 @@ def _link_to_least(edges: DataFrame, keep: str) -> DataFrame:
         linked = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
         linked = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", "least"))
-    return linked.where("a != b").distinct()
+    return linked.where("a != b")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -35,8 +35,11 @@ def components(edges: DataFrame) -> DataFrame:
     now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     before = None
     while True:
-        now = stored(_link_to_least(_link_to_least(now, "larger"), "smaller"), "components")
-        mark = tuple(now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        written = Observation()
+        total = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        linked = _link_to_least(_link_to_least(now, "larger"), "smaller").distinct()
+        now = stored(linked.observe(written, F.count("*").alias("edges"), total.alias("total")), "components")
+        mark = written.get
         if mark == before:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = mark

@@ -20,7 +20,9 @@ is 0.8 or more, and a class is everything connected by links.
    shingles tell so without comparing them: nodes that share a rare shingle are
    compared, and for all others the shingles that are not rare bound what two
    nodes can have in common.  Only pairs within that bound are left for step 4.
-6. Comparisons use the exact shingle sets, not the signatures.
+6. Comparisons use the exact shingle sets, not the signatures.  A short bitmap
+   of each set bounds what two sets can have in common, so the sets themselves
+   only travel for pairs that are within that bound.
 
 Words are separated by spaces and the ASCII controls 9 to 13.  A text of fewer
 than five words is one shingle.  A null text or one without words is a class of
@@ -55,6 +57,10 @@ SMALL_BUCKET = 12
 CENTRES = 32
 #: Nodes that may hold a shingle for it to count as rare.
 RARE = 128
+#: 64-bit words in the bitmap of a shingle set.
+BITMAP_WORDS = 32
+#: Bits that tell which texts may be among some given ones.
+MARKS = 1 << 25
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -83,25 +89,45 @@ def band_hashes(owner: np.ndarray, elements: np.ndarray, n: int, shape: tuple[in
     return [buckets[i] if filled[i] else None for i in range(n)]
 
 
-def _shingle_sets(texts: Texts) -> list[np.ndarray]:
+def _shingle_sets(texts: Texts) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The set of shingles of every text, and its bitmap."""
     owner, hashes = shingles(texts)
     order = np.argsort(owner, kind="stable")
     parts = np.split(hashes[order].view(np.int64), np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1])
-    return [np.unique(part) for part in parts]
+    bitmaps = np.zeros(len(texts) * BITMAP_WORDS, np.uint64)
+    word = (hashes >> np.uint64(6)) % np.uint64(BITMAP_WORDS)
+    np.bitwise_or.at(bitmaps, owner * BITMAP_WORDS + word.astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
+    return [np.unique(part) for part in parts], list(bitmaps.view(np.int64).reshape(-1, BITMAP_WORDS))
 
 
-def _per_text(rows: DataFrame, name: str, values) -> DataFrame:
-    """``rows`` (text last) with the text replaced by the arrays ``values`` gives for it."""
+def _per_text(rows: DataFrame, names: tuple[str, ...], values) -> DataFrame:
+    """``rows`` (text last) with the text replaced by the columns of arrays that ``values`` gives for it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_kept()
         for batch in batches:
             for texts in text_runs(batch.column(batch.num_columns - 1)):
                 part = batch.slice(texts.first, len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array(values(texts), pa.list_(pa.int64()))], [*part.schema.names[:-1], name])
+                found = [pa.array(column, pa.list_(pa.int64())) for column in values(texts)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *found], [*part.schema.names[:-1], *names])
 
-    return rows.mapInArrow(run, rows.drop("text").schema.add(name, T.ArrayType(T.LongType())))
+    schema = rows.drop("text").schema
+    for name in names:
+        schema = schema.add(name, T.ArrayType(T.LongType()))
+    return rows.mapInArrow(run, schema)
+
+
+def _perhaps_among(rows: DataFrame, nodes: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` whose node may be one of ``nodes``; with ``left_anti``, those whose node is none.
+
+    Every node marks a bit by its hash.  The marks go to all tasks and take at most
+    ``MARKS / 64`` rows, so texts that match nothing need not be shuffled to find that out.
+    """
+    at = lambda node: F.pmod(F.xxhash64(node), F.lit(MARKS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at("node") % 64).cast("int"))
+    marks = nodes.groupBy(F.shiftright(at("node"), 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = (F.shiftright(at(rows["node"]), 6) == marks["word"]) & (F.getbit(marks["bits"], (at(rows["node"]) % 64).cast("int")) == 1)
+    return rows.join(F.broadcast(marks), marked, how)
 
 
 def _long_bands(sets: DataFrame) -> DataFrame:
@@ -140,12 +166,26 @@ class _Links:
         self.sets, self.similarity = sets, similarity
 
     def among(self, pairs: DataFrame) -> DataFrame:
+        pairs = self._possible(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        if pairs.isEmpty():
+            return pairs
         a = self.sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
-        b = self.sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        b = self.sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")).join(pairs.select("b"), "b", "left_semi")
         alike = _alike(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b"), self.similarity)
         return stored(pairs.join(a, "a").join(b, "b").where(alike).select("a", "b"), "links")
 
+    def _possible(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` without those whose bitmaps differ too much.
+
+        Each bit that differs stands for at least one shingle that only one of the two has.
+        """
+        a, b = (self.sets.select(F.col("node").alias(side), F.col("total").alias(f"total_{side}"), F.col("bitmap").alias(f"bitmap_{side}"))
+                for side in "ab")
+        differing = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+        most = (F.col("total_a") + F.col("total_b") - differing) / 2
+        possible = _alike(most, F.col("total_a"), F.col("total_b"), self.similarity)
+        return stored(pairs.join(a, "a").join(b, "b").where(possible).select("a", "b"), "possible-links")
+
 
 def _first_pairs(shared: DataFrame) -> DataFrame:
     """All pairs of small buckets, and the centre with each other node of large ones."""
@@ -167,7 +207,7 @@ def _rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
 
     ``total`` counts all shingles of the node, ``common`` those that are not rare.
     """
-    held = sets.join(nodes, "node").select("node", "root", F.size("shingles").alias("total"), F.explode("shingles").alias("shingle"))
+    held = sets.join(nodes, "node").select("node", "root", "total", F.explode("shingles").alias("shingle"))
     rare = held.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE)
     common = F.col("total") - F.count("*").over(Window.partitionBy("node"))
     return stored(held.join(rare.select("shingle"), "shingle").withColumn("common", common), "rare-shingles")
@@ -200,17 +240,15 @@ def _connect(shared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     small = shared.where(F.col("size") <= SMALL_BUCKET)
     crowded = shared.where(F.col("size") > SMALL_BUCKET).select("node").distinct()
     shared = _buckets(_long_bands(sets.join(crowded, "node", "left_semi")))
-    edges = links.among(_first_pairs(small).union(_first_pairs(shared)))
-    roots = components(edges)
+    roots = components(links.among(_first_pairs(small).union(_first_pairs(shared))))
     rest = _in_mixed_buckets(shared.where((F.col("size") > SMALL_BUCKET) & ~F.col("centre")).select("bucket", "node"), roots)
     if rest.isEmpty():
         return roots
     rare = _rare_shingles(rest.select("node", "root").distinct(), sets)
     found = links.among(_pairs_by_rare_shingles(rare, similarity))
     if not found.isEmpty():
-        edges = edges.union(found)
-        roots = components(edges)
-    sizes = sets.select("node", F.size("shingles").alias("total")).join(rare.select("node", "common").distinct(), "node", "left")
+        roots = components(found.union(roots))
+    sizes = sets.select("node", "total").join(rare.select("node", "common").distinct(), "node", "left")
     rest = rest.drop("root").join(sizes.withColumn("common", F.coalesce("common", "total")), "node")
     rest = _with_possible_partners(rest, similarity)
     possible = _alike(F.least("common", "common_a"), F.col("total"), F.col("total_a"), similarity)
@@ -230,8 +268,7 @@ def _connect(shared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         pairs = centres.join(rest, "bucket").where((F.col("root") != F.col("root_a")) & possible)
         found = links.among(pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")))
         if not found.isEmpty():
-            edges = edges.union(found)
-            roots = components(edges)
+            roots = components(found.union(roots))
         rest = rest.join(centres, (rest["bucket"] == centres["bucket"]) & (rest["node"] == centres["node_a"]), "left_anti") \
             .select("bucket", "node", "total", "common")
 
@@ -246,16 +283,16 @@ def find_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     for all nodes of a class.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.unhex(F.md5(text_column)).alias("node"), F.col(text_column).alias("text"))
-    sketched = stored(_per_text(rows, "bands", lambda texts: band_hashes(*shingles(texts), len(texts), BANDS)), "signatures")
+    sketched = stored(_per_text(rows, ("bands",), lambda texts: (band_hashes(*shingles(texts), len(texts), BANDS),)), "signatures")
     worded = sketched.where(F.col("bands").isNotNull())
     nodes = stored(worded.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands")),
                    "distinct-texts")
 
     shared = _buckets(nodes)
-    wanted = nodes.join(shared.select("node").distinct(), "node", "left_semi").select("id", "node")
+    wanted = stored(nodes.join(shared.select("node").distinct(), "node", "left_semi").select("id", "node"), "compared-texts")
     match = rows["node"].eqNullSafe(wanted["node"]) & rows["id"].eqNullSafe(wanted["id"])
-    texts = rows.join(wanted, match, "left_semi").dropDuplicates(["node"]).select("node", "text")
-    sets = stored(_per_text(texts, "shingles", _shingle_sets), "shingles")
+    texts = _perhaps_among(rows, wanted).join(wanted, match, "left_semi").dropDuplicates(["node"]).select("node", "text")
+    sets = stored(_per_text(texts, ("shingles", "bitmap"), _shingle_sets).withColumn("total", F.size("shingles")), "shingles")
 
     roots = _connect(shared, sets, similarity)
     classes = nodes.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -288,15 +325,16 @@ def keep_one_per_class(docs: DataFrame, id_column: str = "doc_id", text_column:
     marked = counted.join(best, same, "left").select(counted["id"], counted["node"], "rows", "stays")
     out = stored(marked.where(F.col("stays").isNull() | (F.col("rows") > 1)), "removed-documents")
 
-    keyed = docs.select(F.struct("*").alias("document"), F.col(id_column).alias("_id"), F.unhex(F.md5(text_column)).alias("_node"))
-    match = keyed["_id"].eqNullSafe(out["id"]) & keyed["_node"].eqNullSafe(out["node"])
-    single = keyed.join(out, match, "left_anti")
+    keyed = docs.select(F.struct("*").alias("document"), F.col(id_column).alias("id"), F.unhex(F.md5(text_column)).alias("node"))
+    perhaps = _perhaps_among(keyed, out)
+    match = perhaps["id"].eqNullSafe(out["id"]) & perhaps["node"].eqNullSafe(out["node"])
+    kept = _perhaps_among(keyed, out, "left_anti").union(perhaps.join(out, match, "left_anti"))
     # Rows repeated with all values: one of them stays.
     again = out.where("stays")
     if again.isEmpty():
-        return single.select("document.*")
-    match = keyed["_id"].eqNullSafe(again["id"]) & keyed["_node"].eqNullSafe(again["node"])
-    return single.union(keyed.join(again, match, "left_semi").dropDuplicates(["_id", "_node"])).select("document.*")
+        return kept.select("document.*")
+    match = perhaps["id"].eqNullSafe(again["id"]) & perhaps["node"].eqNullSafe(again["node"])
+    return kept.union(perhaps.join(again, match, "left_semi").dropDuplicates(["id", "node"])).select("document.*")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,14 +9,25 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable
-from functools import cache
+from functools import cache, wraps
+
+import pyarrow as pa
 
 _kept: list[Callable] = []
 
 
 def kept_in_worker[**P, R](build: Callable[P, R]) -> Callable[P, R]:
-    """``build``, whose results stay in the worker until :func:`release_kept`."""
-    held = cache(build)
+    """``build``, whose results stay in the worker until :func:`release_kept`.
+
+    Memory that Arrow holds ready since earlier stages is given back first.
+    """
+
+    @cache
+    @wraps(build)
+    def held(*args: P.args, **kwargs: P.kwargs) -> R:
+        pa.default_memory_pool().release_unused()
+        return build(*args, **kwargs)
+
     _kept.append(held)
     return held
 
